@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.events import WIRE_FIELDS, alert_id_from_ip
 from clickguard.operators import detectors as D
-from clickguard.operators.counters import expiring_counters
+from clickguard.operators import counters
 from clickguard.session import new_run_folder
 from clickguard.sources.sinks import alert_lines, write_alert_lines, write_alert_outputs
 from clickguard.sources.tables import read_table
@@ -46,12 +46,12 @@ def rapid_click_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.rapid_click_gap_alerts(_clicks(spark, data_dir), "uid")
 
 
-def expiring_counters_by_uid(spark: SparkSession, data_dir: str) -> DataFrame:
+def expiring_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detectors' shared per-user counters with a one-hour expiry, for every event."""
     rows = (_events(spark, data_dir).where(F.col("uid").isNotNull() & F.col("timestamp").isNotNull())
             .withColumn("key", F.col("uid"))
             .withColumn("_is_display", F.coalesce(F.col("eventType") == "display", F.lit(False))))
-    counted = expiring_counters(rows, ["key"], "timestamp", D.CTR_HORIZON_S, ["seq"], "_is_display")
+    counted = counters.expiring_counters(rows, ["key"], "timestamp", D.CTR_HORIZON_S, ["seq"], "_is_display")
     return counted.select("seq", "key", "reset_no", "n", "displays", "clicks")
 
 
