@@ -49,3 +49,34 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs that run Python on executors (streaming state functions, pandas
+    batch functions) call this once per application: the package is zipped
+    into the shared folder and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = f"{shared_root(spark)}/_pyfiles"
+    os.makedirs(target_dir.removeprefix("file:"), exist_ok=True)
+    target = f"{target_dir.removeprefix('file:')}/clickguard-{app}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("clickguard", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -41,8 +41,8 @@ def read_record_files(spark: SparkSession, path: str, streaming: bool = True,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Records landed as Parquet files with the same columns, as a stream or a batch."""
     if not streaming:
-        return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+        return spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -1,0 +1,206 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Rows reach a state function unsorted and possibly out of order, so each
+function keeps the key's not-yet-final rows in its state and releases them,
+in event-time order, once the watermark has passed them: no row that can
+still arrive may precede a released one. The waiting rows are kept as an
+Arrow IPC buffer; the detector state is a few numbers and, for the
+expiring counters, the distinct pending timer deadlines.
+
+The release step is vectorised with NumPy over the released batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+
+def pack(pdf: pd.DataFrame) -> bytes | None:
+    """Serialise waiting rows to Arrow IPC bytes (None when there are none)."""
+    if pdf is None or len(pdf) == 0:
+        return None
+    table = pa.Table.from_pandas(pdf, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(buf: bytes | None) -> pd.DataFrame | None:
+    if not buf:
+        return None
+    return pa.ipc.open_stream(pa.py_buffer(buf)).read_all().to_pandas()
+
+
+def split_ready(pending: pd.DataFrame, time_ms: pd.Series, watermark_ms: int,
+                order: Sequence[str]) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Rows at or before the watermark, sorted by ``order``; and the rest."""
+    ready_mask = (time_ms <= watermark_ms).to_numpy()
+    ready = pending[ready_mask].sort_values(list(order), kind="mergesort").reset_index(drop=True)
+    return ready, pending[~ready_mask].reset_index(drop=True)
+
+
+def _gather(state, pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    frames = []
+    if state.exists:
+        waiting = unpack(state.get[0])
+        if waiting is not None:
+            frames.append(waiting)
+    frames.extend(p for p in pdfs if len(p))
+    return pd.concat(frames, ignore_index=True) if frames else None
+
+
+def expiring_counter_step(times: np.ndarray, is_display: np.ndarray, deadlines: np.ndarray,
+                          n0: int, d0: int, horizon: int):
+    """Apply the timer rule to events sorted by time.
+
+    ``deadlines`` are the key's pending timers, ``n0``/``d0`` its counters.
+    Every event sets a timer at ``t + horizon``; before an event, any timer
+    due at or before its time fires and zeroes the counters. Returns per-event
+    ``n`` and ``displays`` and the new (deadlines, n, displays).
+    """
+    m = len(times)
+    all_deadlines = np.sort(np.concatenate([deadlines, times + horizon]))
+    fired_upto = np.searchsorted(all_deadlines, times, side="right")
+    # Timers at or before the state's last event were dropped already, so any
+    # timer due at or before the first event fires before it.
+    before = np.concatenate([[0], fired_upto[:-1]]) if m else fired_upto
+    reset = fired_upto > before
+    segment = np.cumsum(reset)
+    idx = np.arange(m)
+    seg_start = np.maximum.accumulate(np.where(reset, idx, 0))
+    carried = segment == 0
+    pos = idx - seg_start + 1
+    n = np.where(carried, n0 + idx + 1, pos)
+    disp_cum = np.cumsum(is_display.astype(np.int64))
+    start_cum = np.where(seg_start > 0, disp_cum[seg_start - 1], 0)
+    disp = np.where(carried, d0 + disp_cum, disp_cum - start_cum)
+    last = times[-1] if m else None
+    remaining = all_deadlines[all_deadlines > last] if m else deadlines
+    new_n = int(n[-1]) if m else n0
+    new_d = int(disp[-1]) if m else d0
+    return n, disp, np.unique(remaining), new_n, new_d
+
+
+def timer_counter_function(horizons: dict[str, int], min_displays: int, max_rate: float,
+                           order: Sequence[str], out_columns: Sequence[str]) -> Callable:
+    """State function for the live detectors keyed by (detector, key_type, key).
+
+    Input rows carry ``timestamp`` (epoch seconds), ``_is_display`` and the
+    ``order`` columns. ``ctr`` alerts when displays >= min_displays and
+    clicks / displays > max_rate; ``rapid_click`` when the count exceeds 1.
+    State: (waiting rows, deadlines, n, displays).
+    """
+    def fn(key, pdfs, state):
+        detector = key[0]
+        horizon = horizons[detector]
+        pending = _gather(state, pdfs)
+        if state.exists:
+            _, deadlines, n0, d0 = state.get
+            deadlines = np.asarray(deadlines or [], dtype=np.int64)
+        else:
+            deadlines, n0, d0 = np.zeros(0, dtype=np.int64), 0, 0
+        wm = state.getCurrentWatermarkMs()
+        out = pd.DataFrame(columns=list(out_columns))
+        waiting = None
+        if pending is not None:
+            ready, waiting = split_ready(pending, pending["timestamp"] * 1000, wm, order)
+            if len(ready):
+                times = ready["timestamp"].to_numpy(dtype=np.int64)
+                # Timers due at or before the first released event fire first.
+                n, disp, deadlines, n0, d0 = expiring_counter_step(
+                    times, ready["_is_display"].to_numpy(dtype=bool), deadlines, n0, d0, horizon)
+                clicks = n - disp
+                if detector == "ctr":
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        hit = (disp >= min_displays) & (clicks / np.maximum(disp, 1) > max_rate)
+                else:
+                    hit = n > 1
+                out = ready[hit].copy()
+                out["detector"], out["key_type"], out["key"] = key[0], key[1], key[2]
+                out = out[list(out_columns)]
+        if waiting is not None and len(waiting):
+            state.update((pack(waiting), deadlines.tolist(), int(n0), int(d0)))
+            state.setTimeoutTimestamp(int(waiting["timestamp"].min()) * 1000)
+        elif len(deadlines) and int(deadlines.max()) * 1000 > wm:
+            state.update((None, deadlines.tolist(), int(n0), int(d0)))
+            state.setTimeoutTimestamp(int(deadlines.max()) * 1000)
+        else:
+            state.remove()
+        yield out
+
+    return fn
+
+
+def lifetime_counter_function(order: Sequence[str], out_columns: Sequence[str],
+                              display_topic: str = "displays") -> Callable:
+    """State function for never-expiring per-user counters over two inputs.
+
+    Emits every released click row with the user's displays before it and
+    clicks up to and including it. State: (waiting rows, displays, clicks),
+    kept for good.
+    """
+    def fn(key, pdfs, state):
+        pending = _gather(state, pdfs)
+        d0, c0 = (state.get[1], state.get[2]) if state.exists else (0, 0)
+        wm = state.getCurrentWatermarkMs()
+        out = pd.DataFrame(columns=list(out_columns))
+        waiting = None
+        if pending is not None:
+            ready, waiting = split_ready(pending, pending["timestamp"] * 1000, wm, order)
+            if len(ready):
+                is_disp = (ready["topic"] == display_topic).to_numpy()
+                disp = d0 + np.cumsum(is_disp)
+                clk = c0 + np.cumsum(~is_disp)
+                ready["displays"], ready["clicks"] = disp, clk
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    ready["rate"] = np.where(disp > 0, clk / np.maximum(disp, 1), np.nan)
+                d0, c0 = int(disp[-1]), int(clk[-1])
+                out = ready[~is_disp][list(out_columns)]
+        state.update((pack(waiting), int(d0), int(c0)))
+        if waiting is not None and len(waiting):
+            state.setTimeoutTimestamp(int(waiting["timestamp"].min()) * 1000)
+        yield out
+
+    return fn
+
+
+def small_then_large_function(order: Sequence[str], out_columns: Sequence[str], small: float,
+                              large: float, horizon_ms: int) -> Callable:
+    """State function for the small-then-large payment rule per account.
+
+    Keeps the account's last released attempt (time, id, amount) for good,
+    so the rule holds across any gap between attempts.
+    """
+    def fn(key, pdfs, state):
+        pending = _gather(state, pdfs)
+        prev = state.get[1:] if state.exists else (None, None, None)
+        wm = state.getCurrentWatermarkMs()
+        out = pd.DataFrame(columns=list(out_columns))
+        waiting = None
+        if pending is not None:
+            ready, waiting = split_ready(pending, pending["ts_ms"], wm, order)
+            if len(ready):
+                p_ts = ready["ts_ms"].shift(1).astype("Float64")
+                p_id = ready["attempt_id"].shift(1).astype("Int64")
+                p_amt = ready["amount"].shift(1).astype("Float64")
+                if prev[0] is not None:
+                    p_ts.iloc[0], p_id.iloc[0], p_amt.iloc[0] = prev
+                amt = ready["amount"].astype("Float64")
+                hit = ((amt > large) & (p_amt < small)
+                       & ((ready["ts_ms"].astype("Float64") - p_ts) < horizon_ms)).fillna(False)
+                ready["small_attempt_id"], ready["small_amount"] = p_id, p_amt
+                out = ready[hit.to_numpy(dtype=bool)][list(out_columns)]
+                last = ready.iloc[-1]
+                prev = (int(last["ts_ms"]), int(last["attempt_id"]),
+                        None if pd.isna(last["amount"]) else float(last["amount"]))
+        state.update((pack(waiting), *prev))
+        if waiting is not None and len(waiting):
+            state.setTimeoutTimestamp(int(waiting["ts_ms"].min()))
+        yield out
+
+    return fn
