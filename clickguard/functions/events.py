@@ -20,8 +20,11 @@ def _c(col: str | Column) -> Column:
 
 
 def is_type(value: str, col: str | Column = "eventType") -> Column:
-    """True when the column equals ``value`` exactly; null counts as false."""
-    return F.coalesce(_c(col) == F.lit(value), F.lit(False))
+    """True when the column equals ``value`` exactly; null counts as false.
+
+    Null-safe equality never yields null and is pushed into Parquet scans.
+    """
+    return _c(col).eqNullSafe(F.lit(value))
 
 
 def event_time(seconds: str | Column = "timestamp") -> Column:

@@ -13,12 +13,14 @@ A plain window partitioned by key would put a hot key (one address can send
 a third of all traffic) in a single task. Since ``reset_no`` depends only on
 the event's time, the work is split instead:
 
-1. one shuffle of the events by (key, time);
-2. per (key, time) counts, a small table bounded by the distinct times of a
-   key, on which the range frame and the run prefix sums are computed;
-3. a join back on (key, time) and a rank within each (key, time) group.
+1. per (key, time) counts, combined map-side before they move: a small table
+   bounded by the distinct times of a key, on which the range frame and the
+   run prefix sums are computed;
+2. a join of the events to that table on (key, time) and a rank within each
+   (key, time) group, which share the events' only shuffle.
 
-Only the small per-(key, time) table is ever grouped by key alone.
+Only the small per-(key, time) table is ever grouped by key alone; the wide
+event rows cross the network once.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def expiring_counters(df: DataFrame, keys: Sequence[str], time: str, horizon: in
     """
     keys = list(keys)
     is_disp = F.col(display).cast("long") if display else F.lit(0).cast("long")
-    rows = df.withColumn("_disp", is_disp).repartition(*keys, time)
+    rows = df.withColumn("_disp", is_disp)
 
     per_time = rows.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("_cnt"),
                                              F.sum("_disp").alias("_dcnt"))

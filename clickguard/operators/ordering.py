@@ -25,7 +25,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], time: str, tiebreak: str,
     """
     keys = list(keys)
     fields = [time, tiebreak, *carry]
-    rows = df.withColumn("_b", F.floor(F.col(time) / F.lit(bucket))).repartition(*keys, "_b")
+    rows = df.withColumn("_b", F.floor(F.col(time) / F.lit(bucket)))
     last = rows.groupBy(*keys, "_b").agg(F.max(F.struct(*fields)).alias("_last"))
     handover = last.select(
         *keys, "_b",
@@ -46,7 +46,7 @@ def running_max_before(df: DataFrame, groups: Sequence[str], order: str, value:
     the small per-block table, then a window inside each block finishes it.
     """
     groups = list(groups)
-    rows = df.withColumn("_blk", F.shiftright(F.col(order), block_bits)).repartition(*groups, "_blk")
+    rows = df.withColumn("_blk", F.shiftright(F.col(order), block_bits))
     blocks = rows.groupBy(*groups, "_blk").agg(F.max(value).alias("_bmax"))
     blocks = blocks.select(*groups, "_blk", F.max("_bmax").over(
         Window.partitionBy(*groups).orderBy("_blk")

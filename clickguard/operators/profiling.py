@@ -29,19 +29,30 @@ def _distinct_with_null(c: str) -> Column:
     return F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
 
 
+def approx_distinct(c: str, lg_k: int = 12) -> Column:
+    """Estimated distinct non-null values: a mergeable HLL sketch (DataSketches).
+
+    Small sets are kept as exact hash lists, so small groups are counted
+    exactly; large ones have a relative standard error of about 1.04 / 2**(lg_k/2).
+    The sketch skips empty strings, so every value gets a one-character
+    prefix first (null stays null and is not counted).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), lg_k))
+
+
 def distinct_counts(events: DataFrame, types: Sequence[str] = ("click", "display"),
                     columns: Sequence[tuple[str, str]] = (("impressions", "impressionId"),
                                                           ("ips", "ip"), ("uids", "uid")),
-                    approx_rsd: float | None = None) -> DataFrame:
+                    approx_lg_k: int | None = None) -> DataFrame:
     """One row per event type: rows and distinct values of each column.
 
-    Null counts as one extra value. With ``approx_rsd`` the distinct counts are
-    HyperLogLog++ estimates with that relative standard deviation.
+    Null counts as one extra value. With ``approx_lg_k`` the distinct counts
+    are HLL sketch estimates of that size.
     """
     def distinct(c: str) -> Column:
-        if approx_rsd is None:
+        if approx_lg_k is None:
             return _distinct_with_null(c)
-        return F.approx_count_distinct(c, approx_rsd) + F.max(F.col(c).isNull().cast("int"))
+        return approx_distinct(c, approx_lg_k) + F.max(F.col(c).isNull().cast("int"))
 
     spark = events.sparkSession
     labels = spark.createDataFrame([(t,) for t in types], "event_type string")
@@ -60,13 +71,17 @@ def count_distribution(df: DataFrame, key: str, column: str, distinct: bool = Fa
 
 
 def per_second(df: DataFrame, columns: Sequence[tuple[str, str]], distinct: bool,
-               approx_rsd: float | None = None) -> DataFrame:
-    """Per timestamp value: (distinct) non-null counts of columns, named as given."""
+               approx_lg_k: int | None = None) -> DataFrame:
+    """Per timestamp value: (distinct) non-null counts of columns, named as given.
+
+    With ``approx_lg_k`` distinct counts are HLL sketch estimates, which merge
+    map-side instead of shuffling every distinct value.
+    """
     def agg(c: str) -> Column:
         if not distinct:
             return F.count(c)
-        if approx_rsd is not None:
-            return F.approx_count_distinct(c, approx_rsd)
+        if approx_lg_k is not None:
+            return approx_distinct(c, approx_lg_k)
         return F.count_distinct(c)
 
     rows = df.where(F.col("timestamp").isNotNull())

@@ -144,8 +144,8 @@ def distinct_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimates of distinct impressions, addresses and users per type."""
-    return P.distinct_counts(_events(spark, data_dir), approx_rsd=0.01)
+    """HLL sketch estimates of distinct impressions, addresses and users per type."""
+    return P.distinct_counts(_events(spark, data_dir), approx_lg_k=14)
 
 
 def clicks_per_uid_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def per_second_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per second: estimated distinct users, addresses and impressions among displays."""
     return P.per_second(A.displays_of(_events(spark, data_dir)), _PER_SECOND, distinct=True,
-                        approx_rsd=0.02)
+                        approx_lg_k=12)
 
 
 def per_second_counts(spark: SparkSession, data_dir: str) -> DataFrame:
