@@ -98,11 +98,13 @@ def fraud_alerts_stream(records: DataFrame, horizons: dict[str, int] | None = No
     out_schema = T.StructType([T.StructField("detector", T.StringType()),
                                T.StructField("key_type", T.StringType()),
                                T.StructField("key", T.StringType()), *_RECORD_SCHEMA, *_WIRE_SCHEMA])
-    state_schema = T.StructType([T.StructField("waiting", T.BinaryType()),
+    columns = [*RECORD_ID, *WIRE_FIELDS, "_record_ms", "_is_display"]
+    state_schema = T.StructType([*S.waiting_fields(rows.schema, columns),
                                  T.StructField("deadlines", T.ArrayType(T.LongType())),
                                  T.StructField("n", T.LongType()),
                                  T.StructField("displays", T.LongType())])
-    fn = S.timer_counter_function(horizons, min_displays, max_rate, RECORD_ORDER, ALERT_COLUMNS)
+    fn = S.timer_counter_function(horizons, min_displays, max_rate, columns, RECORD_ORDER,
+                                  ALERT_COLUMNS)
     return rows.groupBy("detector", "key_type", "key").applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -151,10 +153,11 @@ def lifetime_ctr_stream(records: DataFrame, delay: str = RECORD_DELAY) -> DataFr
                                T.StructField("displays", T.LongType()),
                                T.StructField("clicks", T.LongType()),
                                T.StructField("rate", T.DoubleType())])
-    state_schema = T.StructType([T.StructField("waiting", T.BinaryType()),
+    columns = [*RECORD_ID, "uid", "timestamp", "_record_ms"]
+    state_schema = T.StructType([*S.waiting_fields(rows.schema, columns),
                                  T.StructField("displays", T.LongType()),
                                  T.StructField("clicks", T.LongType())])
-    fn = S.lifetime_counter_function(RECORD_ORDER, LIFETIME_COLUMNS)
+    fn = S.lifetime_counter_function(columns, RECORD_ORDER, LIFETIME_COLUMNS)
     return rows.groupBy("uid").applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -175,11 +178,13 @@ def small_then_large_stream(attempts: DataFrame, small: float = 1.0, large: floa
                                T.StructField("amount", T.DoubleType()),
                                T.StructField("small_attempt_id", T.LongType()),
                                T.StructField("small_amount", T.DoubleType())])
-    state_schema = T.StructType([T.StructField("waiting", T.BinaryType()),
+    columns = ["attempt_id", "account_id", "ts_ms", "amount"]
+    state_schema = T.StructType([*S.waiting_fields(rows.schema, columns),
                                  T.StructField("prev_ts_ms", T.LongType()),
                                  T.StructField("prev_attempt_id", T.LongType()),
                                  T.StructField("prev_amount", T.DoubleType())])
-    fn = S.small_then_large_function(("ts_ms", "attempt_id"), PAYMENT_COLUMNS, small, large, horizon_ms)
+    fn = S.small_then_large_function(columns, ("ts_ms", "attempt_id"), PAYMENT_COLUMNS, small, large,
+                                     horizon_ms)
     return rows.groupBy("account_id").applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 

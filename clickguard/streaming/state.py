@@ -3,55 +3,78 @@
 Rows reach a state function unsorted and possibly out of order, so each
 function keeps the key's not-yet-final rows in its state and releases them,
 in event-time order, once the watermark has passed them: no row that can
-still arrive may precede a released one. The waiting rows are kept as an
-Arrow IPC buffer; the detector state is a few numbers and, for the
+still arrive may precede a released one. Waiting rows are stored column-wise
+as arrays of primitives; the detector state is a few numbers and, for the
 expiring counters, the distinct pending timer deadlines.
 
-The release step is vectorised with NumPy over the released batch.
+Most keys hold a handful of rows, so the functions work on NumPy arrays and
+build a pandas frame only for the rows they emit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-
-
-def pack(pdf: pd.DataFrame) -> bytes | None:
-    """Serialise waiting rows to Arrow IPC bytes (None when there are none)."""
-    if pdf is None or len(pdf) == 0:
-        return None
-    table = pa.Table.from_pandas(pdf, preserve_index=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+from pyspark.sql import types as T
+
+
+def waiting_fields(schema: T.StructType, columns: Sequence[str]) -> list[T.StructField]:
+    """State fields holding waiting rows: one array per input column."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return [T.StructField(f"w_{c}", T.ArrayType(types[c])) for c in columns]
+
+
+class Waiting:
+    """Column arrays of a key's rows: those kept in state plus the new ones."""
+
+    def __init__(self, columns: Sequence[str], stored: tuple | None, frames) -> None:
+        self.columns = list(columns)
+        parts = []
+        if stored is not None and stored[0]:
+            parts.append([np.asarray(v, dtype=object if isinstance(v[0], str) or v[0] is None else None)
+                          for v in stored])
+        for pdf in frames:
+            if len(pdf):
+                parts.append([pdf[c].to_numpy() for c in self.columns])
+        if not parts:
+            self.arrays = None
+        elif len(parts) == 1:
+            self.arrays = dict(zip(self.columns, parts[0]))
+        else:
+            self.arrays = {c: np.concatenate([p[i] for p in parts]) for i, c in enumerate(self.columns)}
 
+    def __len__(self) -> int:
+        return 0 if self.arrays is None else len(self.arrays[self.columns[0]])
 
-def unpack(buf: bytes | None) -> pd.DataFrame | None:
-    if not buf:
-        return None
-    return pa.ipc.open_stream(pa.py_buffer(buf)).read_all().to_pandas()
+    def __getitem__(self, col: str) -> np.ndarray:
+        return self.arrays[col]
 
+    def take(self, idx: np.ndarray) -> dict[str, np.ndarray]:
+        return {c: a[idx] for c, a in self.arrays.items()}
 
-def split_ready(pending: pd.DataFrame, time_ms: pd.Series, watermark_ms: int,
-                order: Sequence[str]) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Rows at or before the watermark, sorted by ``order``; and the rest."""
-    ready_mask = (time_ms <= watermark_ms).to_numpy()
-    ready = pending[ready_mask].sort_values(list(order), kind="mergesort").reset_index(drop=True)
-    return ready, pending[~ready_mask].reset_index(drop=True)
+    @staticmethod
+    def to_state(arrays: dict[str, np.ndarray] | None, columns: Sequence[str]) -> list:
+        if arrays is None or len(arrays[columns[0]]) == 0:
+            return [None] * len(columns)
+        return [arrays[c].tolist() for c in columns]
 
 
-def _gather(state, pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    frames = []
-    if state.exists:
-        waiting = unpack(state.get[0])
-        if waiting is not None:
-            frames.append(waiting)
-    frames.extend(p for p in pdfs if len(p))
-    return pd.concat(frames, ignore_index=True) if frames else None
+def ordered_split(w: Waiting, time_ms: np.ndarray, watermark_ms: int,
+                  order: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of rows at or before the watermark in ``order``; indices of the rest."""
+    ready = np.flatnonzero(time_ms <= watermark_ms)
+    rest = np.flatnonzero(time_ms > watermark_ms)
+    if len(ready) > 1:
+        keys = []
+        for c in reversed(order):  # lexsort: last key is the primary one
+            a = w[c][ready]
+            if a.dtype == object:
+                a = np.unique(a.astype(str), return_inverse=True)[1]
+            keys.append(a)
+        ready = ready[np.lexsort(keys)]
+    return ready, rest
 
 
 def expiring_counter_step(times: np.ndarray, is_display: np.ndarray, deadlines: np.ndarray,
@@ -87,120 +110,133 @@ def expiring_counter_step(times: np.ndarray, is_display: np.ndarray, deadlines:
 
 
 def timer_counter_function(horizons: dict[str, int], min_displays: int, max_rate: float,
-                           order: Sequence[str], out_columns: Sequence[str]) -> Callable:
+                           columns: Sequence[str], order: Sequence[str],
+                           out_columns: Sequence[str]) -> Callable:
     """State function for the live detectors keyed by (detector, key_type, key).
 
-    Input rows carry ``timestamp`` (epoch seconds), ``_is_display`` and the
-    ``order`` columns. ``ctr`` alerts when displays >= min_displays and
-    clicks / displays > max_rate; ``rapid_click`` when the count exceeds 1.
-    State: (waiting rows, deadlines, n, displays).
+    Input rows carry ``columns`` (including ``timestamp`` in epoch seconds,
+    ``_is_display`` and the ``order`` columns). ``ctr`` alerts when displays
+    >= min_displays and clicks / displays > max_rate; ``rapid_click`` when
+    the count exceeds 1. State: waiting rows, deadlines, n, displays.
     """
+    width = len(columns)
+    emitted = [c for c in out_columns if c not in ("detector", "key_type", "key")]
+
     def fn(key, pdfs, state):
-        detector = key[0]
-        horizon = horizons[detector]
-        pending = _gather(state, pdfs)
-        if state.exists:
-            _, deadlines, n0, d0 = state.get
-            deadlines = np.asarray(deadlines or [], dtype=np.int64)
+        horizon = horizons[key[0]]
+        stored = state.get if state.exists else None
+        w = Waiting(columns, stored[:width] if stored else None, pdfs)
+        if stored:
+            deadlines = np.asarray(stored[width] or [], dtype=np.int64)
+            n0, d0 = stored[width + 1], stored[width + 2]
         else:
             deadlines, n0, d0 = np.zeros(0, dtype=np.int64), 0, 0
         wm = state.getCurrentWatermarkMs()
-        out = pd.DataFrame(columns=list(out_columns))
-        waiting = None
-        if pending is not None:
-            ready, waiting = split_ready(pending, pending["timestamp"] * 1000, wm, order)
+        kept = None
+        if len(w):
+            ready, rest = ordered_split(w, w["timestamp"].astype(np.int64) * 1000, wm, order)
+            kept = w.take(rest)
             if len(ready):
-                times = ready["timestamp"].to_numpy(dtype=np.int64)
-                # Timers due at or before the first released event fire first.
+                times = w["timestamp"][ready].astype(np.int64)
                 n, disp, deadlines, n0, d0 = expiring_counter_step(
-                    times, ready["_is_display"].to_numpy(dtype=bool), deadlines, n0, d0, horizon)
-                clicks = n - disp
-                if detector == "ctr":
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        hit = (disp >= min_displays) & (clicks / np.maximum(disp, 1) > max_rate)
+                    times, w["_is_display"][ready].astype(bool), deadlines, n0, d0, horizon)
+                if key[0] == "ctr":
+                    hit = (disp >= min_displays) & ((n - disp) / np.maximum(disp, 1) > max_rate)
                 else:
                     hit = n > 1
-                out = ready[hit].copy()
-                out["detector"], out["key_type"], out["key"] = key[0], key[1], key[2]
-                out = out[list(out_columns)]
-        if waiting is not None and len(waiting):
-            state.update((pack(waiting), deadlines.tolist(), int(n0), int(d0)))
-            state.setTimeoutTimestamp(int(waiting["timestamp"].min()) * 1000)
+                if hit.any():
+                    sel = ready[hit]
+                    out = pd.DataFrame({c: w[c][sel] for c in emitted})
+                    out["detector"], out["key_type"], out["key"] = key[0], key[1], key[2]
+                    yield out[list(out_columns)]
+        if kept is not None and len(kept[columns[0]]):
+            state.update((*Waiting.to_state(kept, columns), deadlines.tolist(), int(n0), int(d0)))
+            state.setTimeoutTimestamp(int(kept["timestamp"].min()) * 1000)
         elif len(deadlines) and int(deadlines.max()) * 1000 > wm:
-            state.update((None, deadlines.tolist(), int(n0), int(d0)))
+            state.update((*Waiting.to_state(None, columns), deadlines.tolist(), int(n0), int(d0)))
             state.setTimeoutTimestamp(int(deadlines.max()) * 1000)
         else:
             state.remove()
-        yield out
 
     return fn
 
 
-def lifetime_counter_function(order: Sequence[str], out_columns: Sequence[str],
-                              display_topic: str = "displays") -> Callable:
+def lifetime_counter_function(columns: Sequence[str], order: Sequence[str],
+                              out_columns: Sequence[str], display_topic: str = "displays") -> Callable:
     """State function for never-expiring per-user counters over two inputs.
 
     Emits every released click row with the user's displays before it and
-    clicks up to and including it. State: (waiting rows, displays, clicks),
+    clicks up to and including it. State: waiting rows, displays, clicks,
     kept for good.
     """
+    width = len(columns)
+
     def fn(key, pdfs, state):
-        pending = _gather(state, pdfs)
-        d0, c0 = (state.get[1], state.get[2]) if state.exists else (0, 0)
+        stored = state.get if state.exists else None
+        w = Waiting(columns, stored[:width] if stored else None, pdfs)
+        d0, c0 = (stored[width], stored[width + 1]) if stored else (0, 0)
         wm = state.getCurrentWatermarkMs()
-        out = pd.DataFrame(columns=list(out_columns))
-        waiting = None
-        if pending is not None:
-            ready, waiting = split_ready(pending, pending["timestamp"] * 1000, wm, order)
+        kept = None
+        if len(w):
+            ready, rest = ordered_split(w, w["timestamp"].astype(np.int64) * 1000, wm, order)
+            kept = w.take(rest)
             if len(ready):
-                is_disp = (ready["topic"] == display_topic).to_numpy()
+                is_disp = w["topic"][ready] == display_topic
                 disp = d0 + np.cumsum(is_disp)
                 clk = c0 + np.cumsum(~is_disp)
-                ready["displays"], ready["clicks"] = disp, clk
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    ready["rate"] = np.where(disp > 0, clk / np.maximum(disp, 1), np.nan)
                 d0, c0 = int(disp[-1]), int(clk[-1])
-                out = ready[~is_disp][list(out_columns)]
-        state.update((pack(waiting), int(d0), int(c0)))
-        if waiting is not None and len(waiting):
-            state.setTimeoutTimestamp(int(waiting["timestamp"].min()) * 1000)
-        yield out
+                if (~is_disp).any():
+                    sel = ready[~is_disp]
+                    out = pd.DataFrame({c: w[c][sel] for c in out_columns if c in columns})
+                    out["displays"], out["clicks"] = disp[~is_disp], clk[~is_disp]
+                    dd = disp[~is_disp].astype(float)
+                    out["rate"] = np.where(dd > 0, clk[~is_disp] / np.maximum(dd, 1), np.nan)
+                    yield out[list(out_columns)]
+        state.update((*Waiting.to_state(kept, columns), int(d0), int(c0)))
+        if kept is not None and len(kept[columns[0]]):
+            state.setTimeoutTimestamp(int(kept["timestamp"].min()) * 1000)
 
     return fn
 
 
-def small_then_large_function(order: Sequence[str], out_columns: Sequence[str], small: float,
-                              large: float, horizon_ms: int) -> Callable:
+def small_then_large_function(columns: Sequence[str], order: Sequence[str],
+                              out_columns: Sequence[str], small: float, large: float,
+                              horizon_ms: int) -> Callable:
     """State function for the small-then-large payment rule per account.
 
     Keeps the account's last released attempt (time, id, amount) for good,
     so the rule holds across any gap between attempts.
     """
+    width = len(columns)
+
     def fn(key, pdfs, state):
-        pending = _gather(state, pdfs)
-        prev = state.get[1:] if state.exists else (None, None, None)
+        stored = state.get if state.exists else None
+        w = Waiting(columns, stored[:width] if stored else None, pdfs)
+        prev = tuple(stored[width:width + 3]) if stored else (None, None, None)
         wm = state.getCurrentWatermarkMs()
-        out = pd.DataFrame(columns=list(out_columns))
-        waiting = None
-        if pending is not None:
-            ready, waiting = split_ready(pending, pending["ts_ms"], wm, order)
+        kept = None
+        if len(w):
+            ready, rest = ordered_split(w, w["ts_ms"].astype(np.int64), wm, order)
+            kept = w.take(rest)
             if len(ready):
-                p_ts = ready["ts_ms"].shift(1).astype("Float64")
-                p_id = ready["attempt_id"].shift(1).astype("Int64")
-                p_amt = ready["amount"].shift(1).astype("Float64")
-                if prev[0] is not None:
-                    p_ts.iloc[0], p_id.iloc[0], p_amt.iloc[0] = prev
-                amt = ready["amount"].astype("Float64")
-                hit = ((amt > large) & (p_amt < small)
-                       & ((ready["ts_ms"].astype("Float64") - p_ts) < horizon_ms)).fillna(False)
-                ready["small_attempt_id"], ready["small_amount"] = p_id, p_amt
-                out = ready[hit.to_numpy(dtype=bool)][list(out_columns)]
-                last = ready.iloc[-1]
-                prev = (int(last["ts_ms"]), int(last["attempt_id"]),
-                        None if pd.isna(last["amount"]) else float(last["amount"]))
-        state.update((pack(waiting), *prev))
-        if waiting is not None and len(waiting):
-            state.setTimeoutTimestamp(int(waiting["ts_ms"].min()))
-        yield out
+                ts = w["ts_ms"][ready].astype(np.float64)
+                ids = w["attempt_id"][ready]
+                amt = np.array([np.nan if a is None else a for a in w["amount"][ready]], dtype=np.float64)
+                p_ts = np.concatenate([[np.nan if prev[0] is None else prev[0]], ts[:-1]])
+                p_amt = np.concatenate([[np.nan if prev[2] is None else prev[2]], amt[:-1]])
+                p_id = [prev[1], *ids[:-1].tolist()]
+                with np.errstate(invalid="ignore"):
+                    hit = (amt > large) & (p_amt < small) & (ts - p_ts < horizon_ms)
+                if hit.any():
+                    sel = np.flatnonzero(hit)
+                    out = pd.DataFrame({c: w[c][ready][sel] for c in columns if c in out_columns})
+                    out["small_attempt_id"] = [p_id[i] for i in sel]
+                    out["small_amount"] = p_amt[sel]
+                    yield out[list(out_columns)]
+                last_amt = amt[-1]
+                prev = (int(ts[-1]), int(ids[-1]), None if np.isnan(last_amt) else float(last_amt))
+        state.update((*Waiting.to_state(kept, columns), *prev))
+        if kept is not None and len(kept[columns[0]]):
+            state.setTimeoutTimestamp(int(kept["ts_ms"].min()))
 
     return fn
