@@ -203,15 +203,42 @@ def column_info(df: DataFrame) -> DataFrame:
         "column", "type", "non_null", F.col("_rows").alias("rows"))
 
 
+def exact_quantiles(values: DataFrame, column: str, probabilities: Sequence[float],
+                    names: Sequence[str]) -> DataFrame:
+    """Linear-interpolation quantiles at 0-based position (n - 1) * q, in one row.
+
+    The values are ranked by a distributed sort; only the (at most two per
+    quantile) rows at the needed positions are then aggregated, so no task
+    holds more than its share of the values.
+    """
+    x = F.col(column)
+    vals = values.select(x.cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    n = vals.agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_rank(vals, [F.asc("_x")], "_rank").crossJoin(F.broadcast(n))
+    pos = [(F.col("_n") - 1) * F.lit(q) for q in probabilities]
+    lo = [F.floor(h) + 1 for h in pos]
+    hi = [F.ceil(h) + 1 for h in pos]
+    wanted = F.lit(False)
+    for a, b in zip(lo, hi):
+        wanted = wanted | (F.col("_rank") == a) | (F.col("_rank") == b)
+    picked = ranked.where(wanted)
+    aggs = []
+    for i, h in enumerate(pos):
+        aggs += [F.max(F.when(F.col("_rank") == lo[i], F.col("_x"))).alias(f"_lo{i}"),
+                 F.max(F.when(F.col("_rank") == hi[i], F.col("_x"))).alias(f"_hi{i}"),
+                 F.first(h - F.floor(h)).alias(f"_f{i}")]
+    got = picked.agg(*aggs)
+    return got.select(*[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm)
+                        for i, nm in enumerate(names)])
+
+
 def summary_stats(values: DataFrame, column: str) -> DataFrame:
     """count, mean, sample std, min, linear-interpolation quartiles and max in one row."""
     x = F.col(column)
-    q = F.percentile(x, [0.25, 0.5, 0.75])
-    return values.agg(F.count(x).alias("count"), F.avg(x).alias("mean"),
-                      F.stddev_samp(x).alias("std"), F.min(x).alias("min"), q.alias("_q"),
-                      F.max(x).alias("max")).select(
-        "count", "mean", "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"), "max")
+    moments = values.agg(F.count(x).alias("count"), F.avg(x).alias("mean"),
+                         F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max"))
+    quartiles = exact_quantiles(values, column, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    return moments.crossJoin(quartiles).select("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def approx_quantiles(values: DataFrame, column: str,
