@@ -22,3 +22,9 @@ def test_job_matches_reference_sql(spark, sf001, name):
     actual = spark_rows(JOBS[name](spark, sf001))
     expected = duck(sf001, SQL[name])
     assert_same(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The same check on a copy of the tables with nulls, repeated rows and repeated keys."""
+    assert_same(spark_rows(JOBS[name](spark, odd)), duck(odd, SQL[name]))
