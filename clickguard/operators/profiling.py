@@ -249,3 +249,23 @@ def approx_quantiles(values: DataFrame, column: str,
     q = F.percentile_approx(F.col(column), list(probabilities), accuracy)
     return values.agg(F.count(column).alias("count"), q.alias("_q")).select(
         "count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def hot_key_share(events: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+    """Per UTC day and key column: non-null rows, the busiest key (ties to the smallest) and its share.
+
+    Rows are counted per (day, column, key) with map-side combining, then
+    folded per (day, column); neither step groups a hot key's rows in one task.
+    """
+    from clickguard.functions.events import utc_day
+
+    cells = [F.struct(F.lit(c).alias("key_type"), F.col(c).cast("string").alias("key")) for c in key_columns]
+    long = (events.where(F.col("timestamp").isNotNull())
+            .select(utc_day("timestamp").alias("day"), F.explode(F.array(*cells)).alias("_c"))
+            .select("day", "_c.key_type", "_c.key").where(F.col("key").isNotNull()))
+    per_key = long.groupBy("day", "key_type", "key").agg(F.count(F.lit(1)).alias("_n"))
+    top = F.struct((-F.col("_n")).alias("n"), F.col("key"))
+    return (per_key.groupBy("day", "key_type")
+            .agg(F.sum("_n").alias("rows"), F.min_by("key", top).alias("top_key"),
+                 F.max("_n").alias("top_rows"))
+            .withColumn("share", F.col("top_rows") / F.col("rows")))

@@ -244,6 +244,15 @@ def approx_uid_ctr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_quantiles(_uid_rates(spark, data_dir), "rate")
 
 
+def hot_key_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and key type (ip, uid, impressionId): the busiest key and its share of rows.
+
+    Watches the skew the jobs are built to absorb: one address or user can
+    hold a large share of a day's traffic.
+    """
+    return P.hot_key_share(_events(spark, data_dir), ["ip", "uid", "impressionId"])
+
+
 # -- histograms -----------------------------------------------------------------
 
 def minute_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,3 +117,26 @@ def lifetime_ctr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_then_large_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large payment attempts directly after a tiny one on the same account within a minute."""
     return D.small_then_large_alerts(read_table(spark, data_dir, "payment_attempts"))
+
+
+def blocked_uid_alert_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector and key type: replayed alerts, and how many come from block-listed users.
+
+    Shows what the analysts' block list already covers. A uid is listed when
+    it equals a blocked_uids entry exactly; the list is deduplicated and
+    joined as a flag, so each alert counts once.
+    """
+    alerts = D.fraud_alerts(_events(spark, data_dir))
+    listed = (read_table(spark, data_dir, "blocked_uids").select("uid").distinct()
+              .withColumn("_listed", F.lit(True)))
+    flagged = alerts.join(listed, "uid", "left")
+    return (flagged.groupBy("detector", "key_type")
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.count_if(F.coalesce(F.col("_listed"), F.lit(False))).alias("blocked_alerts"))
+            .withColumn("blocked_share", F.col("blocked_alerts") / F.col("alerts")))
+
+
+def payment_attempts_per_account_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts make exactly n payment attempts (sizes the card-testing rule)."""
+    from clickguard.operators.profiling import count_distribution
+    return count_distribution(read_table(spark, data_dir, "payment_attempts"), "account_id", "attempt_id")
