@@ -79,11 +79,16 @@ def fraud_alert_replay(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def alert_text_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Every replayed alert as its text line; one text output per detector and key type."""
-    alerts = D.fraud_alerts(_events(spark, data_dir))
+    """Every replayed alert as its text line; one text output per detector and key type.
+
+    The alerts are computed once and written as rows (``alerts``); the text
+    outputs (``lines``) and the returned lines are rendered from that table.
+    """
     out = output or new_run_folder(spark, "alert_text_lines")
-    write_alert_lines(alerts, out)
-    return alert_lines(alerts)
+    write_alert_outputs(D.fraud_alerts(_events(spark, data_dir)), f"{out}/alerts")
+    written = spark.read.parquet(f"{out}/alerts")
+    write_alert_lines(written, f"{out}/lines")
+    return alert_lines(written)
 
 
 def alert_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:

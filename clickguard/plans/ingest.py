@@ -16,15 +16,15 @@ DECODED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "status", *WIRE_F
 def decode_topic_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed events from raw payloads; valid events and rejects written as two outputs.
 
+    One pass decodes every record and writes ``status=ok`` (events) and
+    ``status=reject`` (quarantine, with the raw text) as separate folders.
     Returns both outputs read back, one row per record with its status.
     """
     decoded = records.decode_records(read_table(spark, data_dir, "topic_records"))
     out = output or new_run_folder(spark, "decode_topic_records")
-    decoded.where(F.col("status") == "ok").select(*DECODED_COLUMNS).write.mode("overwrite").parquet(
-        f"{out}/events")
-    decoded.where(F.col("status") == "reject").select(*DECODED_COLUMNS).write.mode("overwrite").parquet(
-        f"{out}/rejects")
-    return spark.read.parquet(f"{out}/events").unionByName(spark.read.parquet(f"{out}/rejects"))
+    (decoded.select(*DECODED_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(out))
+    return spark.read.parquet(out).select(*DECODED_COLUMNS)
 
 
 def reject_counts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def test_reject_counts_add_up(spark, sf001):
 def test_decode_writes_two_outputs(spark, sf001):
     out = tempfile.mkdtemp(prefix="decoded-")
     total = ingest.decode_topic_records(spark, sf001, out).count()
-    events = spark.read.parquet(f"{out}/events")
-    rejects = spark.read.parquet(f"{out}/rejects")
-    assert events.where("status <> 'ok'").count() == 0 and rejects.where("status <> 'reject'").count() == 0
+    events = spark.read.parquet(f"{out}/status=ok")
+    rejects = spark.read.parquet(f"{out}/status=reject")
+    assert rejects.where("eventType IS NOT NULL OR timestamp IS NOT NULL").count() == 0
     assert events.count() + rejects.count() == total
