@@ -59,8 +59,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (streaming state functions, pandas
     batch functions) call this once per application: the package is zipped
-    into the shared folder and added with ``addPyFile``.
+    in memory, written to the shared folder through Hadoop's FileSystem API
+    (so any cluster file system works) and added with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -69,14 +71,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = f"{shared_root(spark)}/_pyfiles"
-    os.makedirs(target_dir.removeprefix("file:"), exist_ok=True)
-    target = f"{target_dir.removeprefix('file:')}/clickguard-{app}.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("clickguard", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(target)
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/_pyfiles/clickguard-{app}.zip")
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target.toString())
     _SHIPPED.add(app)
