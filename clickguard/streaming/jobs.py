@@ -72,60 +72,126 @@ def start_quarantine(records: DataFrame, output: str, checkpoint: str,
 ALERT_COLUMNS = ["detector", "key_type", "key", *RECORD_ID, *WIRE_FIELDS]
 
 
-def fraud_alerts_stream(records: DataFrame, horizons: dict[str, int] | None = None,
-                        min_displays: int = 10, max_rate: float = 0.1,
-                        delay: str = RECORD_DELAY) -> DataFrame:
-    """Streaming alerts of both detectors keyed by ip and by uid, in one stateful operator.
-
-    Each event is expanded into the (detector, key type, key) groups it feeds
-    (rapid_click only takes the 'clicks' topic) and one state function runs
-    the timer rule per group, ordered by (timestamp, arrival, topic,
-    partition, offset).
-    """
-    ship_package(records.sparkSession)
-    horizons = horizons or {"ctr": 3600, "rapid_click": 2}
-    events = events_with_time(records, delay)
+PREFIX_SCHEMA = T.StructType([T.StructField("detector", T.StringType()),
+                             T.StructField("key_type", T.StringType()),
+                             T.StructField("key", T.StringType()),
+                             T.StructField("second", T.LongType()),
+                             T.StructField("n_before", T.LongType()),
+                             T.StructField("d_before", T.LongType())])
+
+
+def _detector_rows(records: DataFrame) -> DataFrame:
+    """Valid events expanded into the (detector, key_type, key) groups they feed, no watermark."""
+    events = (valid_events(decode_records(records)).where(F.col("timestamp").isNotNull())
+              .withColumn("event_time", event_time("timestamp"))
+              .withColumn("_record_ms", F.unix_millis("record_ts")))
     branches = []
     for kt in ("ip", "uid"):
         branches.append(F.struct(F.lit("ctr").alias("detector"), F.lit(kt).alias("key_type"),
                                  F.col(kt).alias("key")))
         branches.append(F.when(F.col("topic") == "clicks", F.struct(
             F.lit("rapid_click").alias("detector"), F.lit(kt).alias("key_type"), F.col(kt).alias("key"))))
-    rows = (events.select("*", F.explode(F.array(*branches)).alias("_br"))
+    return (events.select("*", F.explode(F.array(*branches)).alias("_br"))
             .where(F.col("_br").isNotNull() & F.col("_br.key").isNotNull())
             .select("_br.detector", "_br.key_type", "_br.key", *RECORD_ID, *WIRE_FIELDS,
                     "_record_ms", is_type("display").alias("_is_display"), "event_time"))
+
+
+def timer_prefix_stream(records: DataFrame, horizons: dict[str, int] | None = None,
+                        delay: str = RECORD_DELAY) -> DataFrame:
+    """Per (detector, key_type, key) and final second: the counters before that second.
+
+    The state function folds rows into per-second counts as they arrive, so
+    a key's state is bounded by the seconds within the watermark delay and
+    the timers within the horizon, however much traffic the key sends.
+    """
+    ship_package(records.sparkSession)
+    horizons = horizons or {"ctr": 3600, "rapid_click": 2}
+    rows = (_detector_rows(records).withWatermark("event_time", delay)
+            .select("detector", "key_type", "key", "timestamp", "_is_display", "event_time"))
+    state_schema = T.StructType([T.StructField("seconds", T.ArrayType(T.LongType())),
+                                 T.StructField("counts", T.ArrayType(T.LongType())),
+                                 T.StructField("displays", T.ArrayType(T.LongType())),
+                                 T.StructField("deadlines", T.ArrayType(T.LongType())),
+                                 T.StructField("n", T.LongType()),
+                                 T.StructField("d", T.LongType())])
+    return rows.groupBy("detector", "key_type", "key").applyInPandasWithState(
+        S.second_prefix_function(horizons), PREFIX_SCHEMA, state_schema, "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def bucketed_alerts_stream(records: DataFrame, prefixes: DataFrame, min_displays: int = 10,
+                           max_rate: float = 0.1, minute_salts: int = 64,
+                           delay: str = RECORD_DELAY) -> DataFrame:
+    """Alert rows from raw events and the per-second prefix counters.
+
+    Events and prefix rows are grouped by (detector, key_type, key, salt)
+    with salt = (minute of the event) mod ``minute_salts``: a burst of an
+    ordinary key stays in one group, while a busy key's waiting events are
+    spread over ``minute_salts`` groups. A group holds its events until each
+    second is final and its prefix is known, then ranks them within the
+    second (by timestamp, arrival, topic, partition, offset) and applies the
+    rule.
+    """
+    ship_package(records.sparkSession)
+    columns = [*RECORD_ID, *WIRE_FIELDS, "_record_ms", "_is_display"]
+    events = _detector_rows(records).select(
+        F.lit("event").alias("_kind"), "detector", "key_type", "key", *columns,
+        F.col("timestamp").alias("second"), F.lit(None).cast("long").alias("n_before"),
+        F.lit(None).cast("long").alias("d_before"), "event_time")
+    pref = prefixes.select(
+        F.lit("prefix").alias("_kind"), "detector", "key_type", "key",
+        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in columns],
+        "second", "n_before", "d_before", F.lit(None).cast("timestamp").alias("event_time"))
+    rows = (events.unionByName(pref).withWatermark("event_time", delay)
+            .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))
     out_schema = T.StructType([T.StructField("detector", T.StringType()),
                                T.StructField("key_type", T.StringType()),
                                T.StructField("key", T.StringType()), *_RECORD_SCHEMA, *_WIRE_SCHEMA])
-    columns = [*RECORD_ID, *WIRE_FIELDS, "_record_ms", "_is_display"]
     state_schema = T.StructType([*S.waiting_fields(rows.schema, columns),
-                                 T.StructField("deadlines", T.ArrayType(T.LongType())),
-                                 T.StructField("n", T.LongType()),
-                                 T.StructField("displays", T.LongType())])
-    fn = S.timer_counter_function(horizons, min_displays, max_rate, columns, RECORD_ORDER,
-                                  ALERT_COLUMNS)
-    return rows.groupBy("detector", "key_type", "key").applyInPandasWithState(
+                                 T.StructField("p_seconds", T.ArrayType(T.LongType())),
+                                 T.StructField("p_n", T.ArrayType(T.LongType())),
+                                 T.StructField("p_d", T.ArrayType(T.LongType()))])
+    integer_columns = {"kafka_partition": "int32", "kafka_offset": "int64", "timestamp": "int64",
+                       "_record_ms": "int64", "_is_display": "bool"}
+    fn = S.bucket_alert_function(min_displays, max_rate, columns, RECORD_ORDER, ALERT_COLUMNS,
+                                 integer_columns)
+    return rows.groupBy("detector", "key_type", "key", "_bucket").applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_fraud_alert_stream(records: DataFrame, output: str, checkpoint: str,
                              trigger: dict | None = None,
                              delay: str = RECORD_DELAY) -> list[StreamingQuery]:
-    """Start the live job: alert rows and rejects, each through an exactly-once sink.
+    """Start the live job's first stage: per-second timer counters, and the reject quarantine.
 
-    ``output/alerts`` holds one folder per (detector, key_type);
-    ``output/rejects`` the quarantined records. Run ``start_alert_lines``
-    on the alert folder to render the text outputs.
+    ``output/prefixes`` receives the per-(key, second) counters and
+    ``output/rejects`` the records that do not decode. ``start_fraud_alerts``
+    turns the counters and the events into alerts; ``start_alert_lines``
+    renders them as text. The stages can run side by side: the alert stage
+    waits for each second's counters.
     """
-    alerts = fraud_alerts_stream(records, delay=delay)
     return [
-        _start(alerts, "parquet", f"{output}/alerts", f"{checkpoint}/alerts", trigger,
-               partition_by=("detector", "key_type")),
+        _start(timer_prefix_stream(records, delay=delay), "parquet", f"{output}/prefixes",
+               f"{checkpoint}/prefixes", trigger),
         start_quarantine(records, f"{output}/rejects", f"{checkpoint}/rejects", trigger),
     ]
 
 
+def start_fraud_alerts(records: DataFrame, output: str, checkpoint: str,
+                       trigger: dict | None = None, delay: str = RECORD_DELAY,
+                       minute_salts: int = 64) -> StreamingQuery:
+    """Start the live job's alert stage: one alert folder per (detector, key_type)."""
+    spark = records.sparkSession
+    prefix_path = f"{output}/prefixes"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(prefix_path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+    prefixes = spark.readStream.schema(PREFIX_SCHEMA).parquet(prefix_path)
+    alerts = bucketed_alerts_stream(records, prefixes, minute_salts=minute_salts, delay=delay)
+    return _start(alerts, "parquet", f"{output}/alerts", f"{checkpoint}/alerts", trigger,
+                  partition_by=("detector", "key_type"))
+
+
 def start_alert_lines(spark, alerts_path: str, output: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Render alert rows from an alert sink as 'Alert : {...}' text, one output per detector and key type."""

@@ -77,90 +77,6 @@ def ordered_split(w: Waiting, time_ms: np.ndarray, watermark_ms: int,
     return ready, rest
 
 
-def expiring_counter_step(times: np.ndarray, is_display: np.ndarray, deadlines: np.ndarray,
-                          n0: int, d0: int, horizon: int):
-    """Apply the timer rule to events sorted by time.
-
-    ``deadlines`` are the key's pending timers, ``n0``/``d0`` its counters.
-    Every event sets a timer at ``t + horizon``; before an event, any timer
-    due at or before its time fires and zeroes the counters. Returns per-event
-    ``n`` and ``displays`` and the new (deadlines, n, displays).
-    """
-    m = len(times)
-    all_deadlines = np.sort(np.concatenate([deadlines, times + horizon]))
-    fired_upto = np.searchsorted(all_deadlines, times, side="right")
-    # Timers at or before the state's last event were dropped already, so any
-    # timer due at or before the first event fires before it.
-    before = np.concatenate([[0], fired_upto[:-1]]) if m else fired_upto
-    reset = fired_upto > before
-    segment = np.cumsum(reset)
-    idx = np.arange(m)
-    seg_start = np.maximum.accumulate(np.where(reset, idx, 0))
-    carried = segment == 0
-    pos = idx - seg_start + 1
-    n = np.where(carried, n0 + idx + 1, pos)
-    disp_cum = np.cumsum(is_display.astype(np.int64))
-    start_cum = np.where(seg_start > 0, disp_cum[seg_start - 1], 0)
-    disp = np.where(carried, d0 + disp_cum, disp_cum - start_cum)
-    last = times[-1] if m else None
-    remaining = all_deadlines[all_deadlines > last] if m else deadlines
-    new_n = int(n[-1]) if m else n0
-    new_d = int(disp[-1]) if m else d0
-    return n, disp, np.unique(remaining), new_n, new_d
-
-
-def timer_counter_function(horizons: dict[str, int], min_displays: int, max_rate: float,
-                           columns: Sequence[str], order: Sequence[str],
-                           out_columns: Sequence[str]) -> Callable:
-    """State function for the live detectors keyed by (detector, key_type, key).
-
-    Input rows carry ``columns`` (including ``timestamp`` in epoch seconds,
-    ``_is_display`` and the ``order`` columns). ``ctr`` alerts when displays
-    >= min_displays and clicks / displays > max_rate; ``rapid_click`` when
-    the count exceeds 1. State: waiting rows, deadlines, n, displays.
-    """
-    width = len(columns)
-    emitted = [c for c in out_columns if c not in ("detector", "key_type", "key")]
-
-    def fn(key, pdfs, state):
-        horizon = horizons[key[0]]
-        stored = state.get if state.exists else None
-        w = Waiting(columns, stored[:width] if stored else None, pdfs)
-        if stored:
-            deadlines = np.asarray(stored[width] or [], dtype=np.int64)
-            n0, d0 = stored[width + 1], stored[width + 2]
-        else:
-            deadlines, n0, d0 = np.zeros(0, dtype=np.int64), 0, 0
-        wm = state.getCurrentWatermarkMs()
-        kept = None
-        if len(w):
-            ready, rest = ordered_split(w, w["timestamp"].astype(np.int64) * 1000, wm, order)
-            kept = w.take(rest)
-            if len(ready):
-                times = w["timestamp"][ready].astype(np.int64)
-                n, disp, deadlines, n0, d0 = expiring_counter_step(
-                    times, w["_is_display"][ready].astype(bool), deadlines, n0, d0, horizon)
-                if key[0] == "ctr":
-                    hit = (disp >= min_displays) & ((n - disp) / np.maximum(disp, 1) > max_rate)
-                else:
-                    hit = n > 1
-                if hit.any():
-                    sel = ready[hit]
-                    out = pd.DataFrame({c: w[c][sel] for c in emitted})
-                    out["detector"], out["key_type"], out["key"] = key[0], key[1], key[2]
-                    yield out[list(out_columns)]
-        if kept is not None and len(kept[columns[0]]):
-            state.update((*Waiting.to_state(kept, columns), deadlines.tolist(), int(n0), int(d0)))
-            state.setTimeoutTimestamp(int(kept["timestamp"].min()) * 1000)
-        elif len(deadlines) and int(deadlines.max()) * 1000 > wm:
-            state.update((*Waiting.to_state(None, columns), deadlines.tolist(), int(n0), int(d0)))
-            state.setTimeoutTimestamp(int(deadlines.max()) * 1000)
-        else:
-            state.remove()
-
-    return fn
-
-
 def lifetime_counter_function(columns: Sequence[str], order: Sequence[str],
                               out_columns: Sequence[str], display_topic: str = "displays") -> Callable:
     """State function for never-expiring per-user counters over two inputs.
@@ -240,3 +156,168 @@ def small_then_large_function(columns: Sequence[str], order: Sequence[str],
             state.setTimeoutTimestamp(int(kept["ts_ms"].min()))
 
     return fn
+
+
+def second_prefix_step(seconds: np.ndarray, counts: np.ndarray, disp_counts: np.ndarray,
+                       deadlines: np.ndarray, n0: int, d0: int, horizon: int):
+    """The timer rule over final seconds in ascending order, weighted by their event counts.
+
+    All events of one second share their timers' effect, so the rule can run
+    per second: before second ``s`` every timer due at or before ``s`` fires;
+    each second then sets one timer at ``s + horizon``. Returns, per second,
+    the counters before its first event (``n_before``, ``d_before``) and the
+    key's new (deadlines, n, displays).
+    """
+    m = len(seconds)
+    all_deadlines = np.sort(np.concatenate([deadlines, seconds + horizon]))
+    fired_upto = np.searchsorted(all_deadlines, seconds, side="right")
+    before = np.concatenate([[0], fired_upto[:-1]])
+    reset = fired_upto > before
+    idx = np.arange(m)
+    seg_start = np.maximum.accumulate(np.where(reset, idx, 0))
+    carried = np.cumsum(reset) == 0
+    c_excl = np.cumsum(counts) - counts
+    d_excl = np.cumsum(disp_counts) - disp_counts
+    n_before = np.where(carried, n0 + c_excl, c_excl - c_excl[seg_start])
+    d_before = np.where(carried, d0 + d_excl, d_excl - d_excl[seg_start])
+    new_n = int(n_before[-1] + counts[-1])
+    new_d = int(d_before[-1] + disp_counts[-1])
+    remaining = np.unique(all_deadlines[all_deadlines > seconds[-1]])
+    return n_before, d_before, remaining, new_n, new_d
+
+
+def second_prefix_function(horizons: dict[str, int]) -> Callable:
+    """State function keyed by (detector, key_type, key): per-second prefix counters.
+
+    Input rows carry ``timestamp`` (epoch seconds) and ``_is_display``; they
+    are folded into per-second counts at once, so the state holds only the
+    pending seconds (bounded by the watermark delay), the pending timers
+    (bounded by the horizon) and two counters, whatever the key's traffic.
+    Once the watermark passes a second, one row (second, n_before, d_before)
+    is emitted for it.
+    """
+    def fn(key, pdfs, state):
+        horizon = horizons[key[0]]
+        if state.exists:
+            p_sec, p_cnt, p_disp, deadlines, n0, d0 = state.get
+            secs = [np.asarray(p_sec or [], dtype=np.int64)]
+            cnts = [np.asarray(p_cnt or [], dtype=np.int64)]
+            disps = [np.asarray(p_disp or [], dtype=np.int64)]
+            deadlines = np.asarray(deadlines or [], dtype=np.int64)
+        else:
+            secs, cnts, disps = [], [], []
+            deadlines, n0, d0 = np.zeros(0, dtype=np.int64), 0, 0
+        for pdf in pdfs:
+            if len(pdf):
+                u, inv = np.unique(pdf["timestamp"].to_numpy(dtype=np.int64), return_inverse=True)
+                secs.append(u)
+                cnts.append(np.bincount(inv, minlength=len(u)).astype(np.int64))
+                disps.append(np.bincount(inv, weights=pdf["_is_display"].to_numpy(dtype=np.float64),
+                                         minlength=len(u)).astype(np.int64))
+        if secs:
+            u, inv = np.unique(np.concatenate(secs), return_inverse=True)
+            cnt = np.bincount(inv, weights=np.concatenate(cnts), minlength=len(u)).astype(np.int64)
+            disp = np.bincount(inv, weights=np.concatenate(disps), minlength=len(u)).astype(np.int64)
+        else:
+            u = cnt = disp = np.zeros(0, dtype=np.int64)
+        wm_s = state.getCurrentWatermarkMs() // 1000
+        final = u * 1000 <= state.getCurrentWatermarkMs()
+        if final.any():
+            n_before, d_before, deadlines, n0, d0 = second_prefix_step(
+                u[final], cnt[final], disp[final], deadlines, n0, d0, horizon)
+            yield pd.DataFrame({"detector": key[0], "key_type": key[1], "key": key[2],
+                                "second": u[final], "n_before": n_before, "d_before": d_before})
+        rest = ~final
+        if rest.any():
+            state.update((u[rest].tolist(), cnt[rest].tolist(), disp[rest].tolist(),
+                          deadlines.tolist(), int(n0), int(d0)))
+            state.setTimeoutTimestamp(int(u[rest].min()) * 1000)
+        elif len(deadlines) and int(deadlines.max()) > wm_s:
+            state.update(([], [], [], deadlines.tolist(), int(n0), int(d0)))
+            state.setTimeoutTimestamp(int(deadlines.max()) * 1000)
+        else:
+            state.remove()
+
+    return fn
+
+
+def bucket_alert_function(min_displays: int, max_rate: float, columns: Sequence[str],
+                          order: Sequence[str], out_columns: Sequence[str],
+                          integer_columns: dict[str, str]) -> Callable:
+    """State function keyed by (detector, key_type, key, bucket): per-event alerts.
+
+    Input is the union of raw event rows (``_kind`` 'event') and per-second
+    prefix rows (``_kind`` 'prefix', with ``second``, ``n_before``,
+    ``d_before``). A second is settled once the watermark has passed it and
+    its prefix row is known; its events are then ranked by ``order`` and the
+    rule is applied to ``n = n_before + rank`` and ``displays = d_before +
+    displays so far in the second``. State: the bucket's waiting events and
+    prefixes, i.e. one key's events of one bucket of seconds.
+    """
+    width = len(columns)
+    emitted = [c for c in out_columns if c not in ("detector", "key_type", "key")]
+    int_columns = {c: t for c, t in integer_columns.items() if c in columns}
+
+    def fn(key, pdfs, state):
+        stored = state.get if state.exists else None
+        frames = list(pdfs)
+        # Prefix rows leave the event columns null, so in a mixed frame the
+        # integer columns arrive as floats; events have them all set.
+        events = [p[p["_kind"] == "event"].astype(int_columns) for p in frames]
+        prefixes = [p[p["_kind"] == "prefix"] for p in frames]
+        w = Waiting(columns, stored[:width] if stored else None, events)
+        p_sec = list(stored[width] or []) if stored else []
+        p_n = list(stored[width + 1] or []) if stored else []
+        p_d = list(stored[width + 2] or []) if stored else []
+        for p in prefixes:
+            if len(p):
+                p_sec += p["second"].astype(np.int64).tolist()
+                p_n += p["n_before"].astype(np.int64).tolist()
+                p_d += p["d_before"].astype(np.int64).tolist()
+        prefix = dict(zip(p_sec, zip(p_n, p_d)))
+        wm = state.getCurrentWatermarkMs()
+        kept = None
+        if len(w):
+            ts = w["timestamp"].astype(np.int64)
+            settled = np.array([(t * 1000 <= wm) and (t in prefix) for t in ts.tolist()], dtype=bool)
+            ready, _ = ordered_split(w, np.where(settled, 0, 1), 0, order)
+            kept = w.take(np.flatnonzero(~settled))
+            if len(ready):
+                secs = ts[ready]
+                is_disp = w["_is_display"][ready].astype(bool)
+                # ready is ordered by (timestamp, ...) so each second is one contiguous run.
+                starts = np.concatenate([[True], secs[1:] != secs[:-1]])
+                run_id = np.cumsum(starts) - 1
+                first = np.flatnonzero(starts)
+                idx = np.arange(len(ready))
+                rank = idx - first[run_id] + 1
+                disp_cum = np.cumsum(is_disp)
+                disp_in = disp_cum - np.where(first[run_id] > 0, disp_cum[first[run_id] - 1], 0)
+                base = np.array([prefix[s] for s in secs.tolist()], dtype=np.int64).reshape(-1, 2)
+                n = base[:, 0] + rank
+                disp = base[:, 1] + disp_in
+                if key[0] == "ctr":
+                    hit = (disp >= min_displays) & ((n - disp) / np.maximum(disp, 1) > max_rate)
+                else:
+                    hit = n > 1
+                for s in np.unique(secs).tolist():
+                    prefix.pop(s, None)
+                if hit.any():
+                    sel = ready[hit]
+                    out = pd.DataFrame({c: w[c][sel] for c in emitted})
+                    out["detector"], out["key_type"], out["key"] = key[0], key[1], key[2]
+                    yield out[list(out_columns)]
+        pending = kept is not None and len(kept[columns[0]]) > 0
+        if pending or prefix:
+            secs_left = sorted(prefix)
+            state.update((*Waiting.to_state(kept if pending else None, columns), secs_left,
+                          [prefix[s][0] for s in secs_left], [prefix[s][1] for s in secs_left]))
+            if pending:
+                waiting_times = kept["timestamp"].astype(np.int64) * 1000
+                ahead = waiting_times[waiting_times > wm]
+                if len(ahead):
+                    state.setTimeoutTimestamp(int(ahead.min()))
+        else:
+            state.remove()
+
+    return fn

@@ -1,0 +1,35 @@
+"""The streaming state steps against the event-by-event timer model."""
+
+import random
+
+import numpy as np
+
+from clickguard.streaming.state import second_prefix_step
+from tests.test_detectors import timer_model
+
+
+def test_second_prefix_step_matches_model_across_calls():
+    rnd = random.Random(11)
+    for horizon in (2, 7, 60):
+        rows = []
+        for seq in range(400):
+            rows.append({"seq": seq, "key": "k", "t": rnd.randint(0, 300), "display": rnd.random() < 0.6})
+        expected = timer_model(rows, horizon)
+        rows.sort(key=lambda r: (r["t"], r["seq"]))
+        seconds = sorted({r["t"] for r in rows})
+        counts = np.array([sum(1 for r in rows if r["t"] == s) for s in seconds])
+        disps = np.array([sum(1 for r in rows if r["t"] == s and r["display"]) for s in seconds])
+        # Feed the seconds in three calls, carrying the state between them.
+        deadlines, n0, d0 = np.zeros(0, dtype=np.int64), 0, 0
+        got = {}
+        cuts = [0, len(seconds) // 3, 2 * len(seconds) // 3, len(seconds)]
+        for a, b in zip(cuts, cuts[1:]):
+            secs = np.array(seconds[a:b], dtype=np.int64)
+            nb, db, deadlines, n0, d0 = second_prefix_step(secs, counts[a:b], disps[a:b], deadlines,
+                                                           n0, d0, horizon)
+            got.update({int(s): (int(x), int(y)) for s, x, y in zip(secs, nb, db)})
+        for r in rows:
+            first = min(x["seq"] for x in rows if x["t"] == r["t"])
+            if r["seq"] == first:
+                n, d = expected[r["seq"]]
+                assert got[r["t"]] == (n - 1, d - (1 if r["display"] else 0))
