@@ -97,8 +97,8 @@ def _detector_rows(records: DataFrame) -> DataFrame:
                     "_record_ms", is_type("display").alias("_is_display"), "event_time"))
 
 
-def timer_prefix_stream(records: DataFrame, horizons: dict[str, int] | None = None,
-                        delay: str = RECORD_DELAY) -> DataFrame:
+def timer_prefix_stream(records: DataFrame, horizons: dict[str, int | None] | None = None,
+                        delay: str = RECORD_DELAY, rows: DataFrame | None = None) -> DataFrame:
     """Per (detector, key_type, key) and final second: the counters before that second.
 
     The state function folds rows into per-second counts as they arrive, so
@@ -107,7 +107,7 @@ def timer_prefix_stream(records: DataFrame, horizons: dict[str, int] | None = No
     """
     ship_package(records.sparkSession)
     horizons = horizons or {"ctr": 3600, "rapid_click": 2}
-    rows = (_detector_rows(records).withWatermark("event_time", delay)
+    rows = ((rows if rows is not None else _detector_rows(records)).withWatermark("event_time", delay)
             .select("detector", "key_type", "key", "timestamp", "_is_display", "event_time"))
     state_schema = T.StructType([T.StructField("seconds", T.ArrayType(T.LongType())),
                                  T.StructField("counts", T.ArrayType(T.LongType())),
@@ -122,7 +122,8 @@ def timer_prefix_stream(records: DataFrame, horizons: dict[str, int] | None = No
 
 def bucketed_alerts_stream(records: DataFrame, prefixes: DataFrame, min_displays: int = 10,
                            max_rate: float = 0.1, minute_salts: int = 64,
-                           delay: str = RECORD_DELAY) -> DataFrame:
+                           delay: str = RECORD_DELAY, rows: DataFrame | None = None,
+                           emit=None, out_schema: T.StructType | None = None) -> DataFrame:
     """Alert rows from raw events and the per-second prefix counters.
 
     Events and prefix rows are grouped by (detector, key_type, key, salt)
@@ -135,7 +136,8 @@ def bucketed_alerts_stream(records: DataFrame, prefixes: DataFrame, min_displays
     """
     ship_package(records.sparkSession)
     columns = [*RECORD_ID, *WIRE_FIELDS, "_record_ms", "_is_display"]
-    events = _detector_rows(records).select(
+    source = rows if rows is not None else _detector_rows(records)
+    events = source.select(
         F.lit("event").alias("_kind"), "detector", "key_type", "key", *columns,
         F.col("timestamp").alias("second"), F.lit(None).cast("long").alias("n_before"),
         F.lit(None).cast("long").alias("d_before"), "event_time")
@@ -143,20 +145,21 @@ def bucketed_alerts_stream(records: DataFrame, prefixes: DataFrame, min_displays
         F.lit("prefix").alias("_kind"), "detector", "key_type", "key",
         *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in columns],
         "second", "n_before", "d_before", F.lit(None).cast("timestamp").alias("event_time"))
-    rows = (events.unionByName(pref).withWatermark("event_time", delay)
-            .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))
-    out_schema = T.StructType([T.StructField("detector", T.StringType()),
-                               T.StructField("key_type", T.StringType()),
-                               T.StructField("key", T.StringType()), *_RECORD_SCHEMA, *_WIRE_SCHEMA])
-    state_schema = T.StructType([*S.waiting_fields(rows.schema, columns),
+    grouped = (events.unionByName(pref).withWatermark("event_time", delay)
+               .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))
+    out_schema = out_schema or T.StructType([T.StructField("detector", T.StringType()),
+                                             T.StructField("key_type", T.StringType()),
+                                             T.StructField("key", T.StringType()), *_RECORD_SCHEMA,
+                                             *_WIRE_SCHEMA])
+    state_schema = T.StructType([*S.waiting_fields(grouped.schema, columns),
                                  T.StructField("p_seconds", T.ArrayType(T.LongType())),
                                  T.StructField("p_n", T.ArrayType(T.LongType())),
                                  T.StructField("p_d", T.ArrayType(T.LongType()))])
     integer_columns = {"kafka_partition": "int32", "kafka_offset": "int64", "timestamp": "int64",
                        "_record_ms": "int64", "_is_display": "bool"}
-    fn = S.bucket_alert_function(min_displays, max_rate, columns, RECORD_ORDER, ALERT_COLUMNS,
-                                 integer_columns)
-    return rows.groupBy("detector", "key_type", "key", "_bucket").applyInPandasWithState(
+    emit = emit or S.threshold_rule(min_displays, max_rate, ALERT_COLUMNS)
+    fn = S.bucket_alert_function(emit, columns, RECORD_ORDER, integer_columns)
+    return grouped.groupBy("detector", "key_type", "key", "_bucket").applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -206,26 +209,50 @@ def start_alert_lines(spark, alerts_path: str, output: str, checkpoint: str,
 # -- draft detectors ------------------------------------------------------------
 
 LIFETIME_COLUMNS = [*RECORD_ID, "uid", "timestamp", "displays", "clicks", "rate"]
+LIFETIME_SCHEMA = T.StructType([*_RECORD_SCHEMA, T.StructField("uid", T.StringType()),
+                                T.StructField("timestamp", T.LongType()),
+                                T.StructField("displays", T.LongType()),
+                                T.StructField("clicks", T.LongType()),
+                                T.StructField("rate", T.DoubleType())])
+
+
+def _lifetime_rows(records: DataFrame) -> DataFrame:
+    """Display and click records per user, in the layout of the detector stages."""
+    events = (valid_events(decode_records(records))
+              .where(F.col("timestamp").isNotNull() & F.col("uid").isNotNull()
+                     & F.col("topic").isin("displays", "clicks"))
+              .withColumn("event_time", event_time("timestamp"))
+              .withColumn("_record_ms", F.unix_millis("record_ts")))
+    return events.select(F.lit("lifetime").alias("detector"), F.lit("uid").alias("key_type"),
+                         F.col("uid").alias("key"), *RECORD_ID, *WIRE_FIELDS, "_record_ms",
+                         (F.col("topic") == "displays").alias("_is_display"), "event_time")
 
 
-def lifetime_ctr_stream(records: DataFrame, delay: str = RECORD_DELAY) -> DataFrame:
-    """Never-expiring per-user rate on every click record, as a stream."""
-    ship_package(records.sparkSession)
-    events = events_with_time(records, delay).where(
-        F.col("uid").isNotNull() & F.col("topic").isin("displays", "clicks"))
-    rows = events.select(*RECORD_ID, "uid", "timestamp", "_record_ms", "event_time")
-    out_schema = T.StructType([*_RECORD_SCHEMA, T.StructField("uid", T.StringType()),
-                               T.StructField("timestamp", T.LongType()),
-                               T.StructField("displays", T.LongType()),
-                               T.StructField("clicks", T.LongType()),
-                               T.StructField("rate", T.DoubleType())])
-    columns = [*RECORD_ID, "uid", "timestamp", "_record_ms"]
-    state_schema = T.StructType([*S.waiting_fields(rows.schema, columns),
-                                 T.StructField("displays", T.LongType()),
-                                 T.StructField("clicks", T.LongType())])
-    fn = S.lifetime_counter_function(columns, RECORD_ORDER, LIFETIME_COLUMNS)
-    return rows.groupBy("uid").applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+def start_lifetime_ctr_stream(records: DataFrame, output: str, checkpoint: str,
+                              trigger: dict | None = None,
+                              delay: str = RECORD_DELAY) -> StreamingQuery:
+    """Stage 1 of the lifetime rate: per-user display and click counts before each final second.
+
+    The counters never expire and are kept per user for good; the pending
+    seconds are bounded by the watermark delay.
+    """
+    prefixes = timer_prefix_stream(records, {"lifetime": None}, delay, rows=_lifetime_rows(records))
+    return _start(prefixes, "parquet", f"{output}/prefixes", f"{checkpoint}/prefixes", trigger)
+
+
+def start_lifetime_ctr_rates(records: DataFrame, output: str, checkpoint: str,
+                             trigger: dict | None = None, delay: str = RECORD_DELAY,
+                             minute_salts: int = 64) -> StreamingQuery:
+    """Stage 2: every click record with the user's displays before it and clicks up to it."""
+    spark = records.sparkSession
+    prefix_path = f"{output}/prefixes"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(prefix_path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+    prefixes = spark.readStream.schema(PREFIX_SCHEMA).parquet(prefix_path)
+    rates = bucketed_alerts_stream(records, prefixes, minute_salts=minute_salts, delay=delay,
+                                   rows=_lifetime_rows(records),
+                                   emit=S.lifetime_rule(LIFETIME_COLUMNS), out_schema=LIFETIME_SCHEMA)
+    return _start(rates, "parquet", f"{output}/rates", f"{checkpoint}/rates", trigger)
 
 
 PAYMENT_COLUMNS = ["attempt_id", "account_id", "ts_ms", "amount", "small_attempt_id", "small_amount"]

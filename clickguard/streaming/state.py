@@ -77,44 +77,6 @@ def ordered_split(w: Waiting, time_ms: np.ndarray, watermark_ms: int,
     return ready, rest
 
 
-def lifetime_counter_function(columns: Sequence[str], order: Sequence[str],
-                              out_columns: Sequence[str], display_topic: str = "displays") -> Callable:
-    """State function for never-expiring per-user counters over two inputs.
-
-    Emits every released click row with the user's displays before it and
-    clicks up to and including it. State: waiting rows, displays, clicks,
-    kept for good.
-    """
-    width = len(columns)
-
-    def fn(key, pdfs, state):
-        stored = state.get if state.exists else None
-        w = Waiting(columns, stored[:width] if stored else None, pdfs)
-        d0, c0 = (stored[width], stored[width + 1]) if stored else (0, 0)
-        wm = state.getCurrentWatermarkMs()
-        kept = None
-        if len(w):
-            ready, rest = ordered_split(w, w["timestamp"].astype(np.int64) * 1000, wm, order)
-            kept = w.take(rest)
-            if len(ready):
-                is_disp = w["topic"][ready] == display_topic
-                disp = d0 + np.cumsum(is_disp)
-                clk = c0 + np.cumsum(~is_disp)
-                d0, c0 = int(disp[-1]), int(clk[-1])
-                if (~is_disp).any():
-                    sel = ready[~is_disp]
-                    out = pd.DataFrame({c: w[c][sel] for c in out_columns if c in columns})
-                    out["displays"], out["clicks"] = disp[~is_disp], clk[~is_disp]
-                    dd = disp[~is_disp].astype(float)
-                    out["rate"] = np.where(dd > 0, clk[~is_disp] / np.maximum(dd, 1), np.nan)
-                    yield out[list(out_columns)]
-        state.update((*Waiting.to_state(kept, columns), int(d0), int(c0)))
-        if kept is not None and len(kept[columns[0]]):
-            state.setTimeoutTimestamp(int(kept["timestamp"].min()) * 1000)
-
-    return fn
-
-
 def small_then_large_function(columns: Sequence[str], order: Sequence[str],
                               out_columns: Sequence[str], small: float, large: float,
                               horizon_ms: int) -> Callable:
@@ -166,13 +128,17 @@ def second_prefix_step(seconds: np.ndarray, counts: np.ndarray, disp_counts: np.
     per second: before second ``s`` every timer due at or before ``s`` fires;
     each second then sets one timer at ``s + horizon``. Returns, per second,
     the counters before its first event (``n_before``, ``d_before``) and the
-    key's new (deadlines, n, displays).
+    key's new (deadlines, n, displays). ``horizon`` None never expires.
     """
     m = len(seconds)
-    all_deadlines = np.sort(np.concatenate([deadlines, seconds + horizon]))
-    fired_upto = np.searchsorted(all_deadlines, seconds, side="right")
-    before = np.concatenate([[0], fired_upto[:-1]])
-    reset = fired_upto > before
+    if horizon is None:
+        all_deadlines = np.zeros(0, dtype=np.int64)
+        reset = np.zeros(m, dtype=bool)
+    else:
+        all_deadlines = np.sort(np.concatenate([deadlines, seconds + horizon]))
+        fired_upto = np.searchsorted(all_deadlines, seconds, side="right")
+        before = np.concatenate([[0], fired_upto[:-1]])
+        reset = fired_upto > before
     idx = np.arange(m)
     seg_start = np.maximum.accumulate(np.where(reset, idx, 0))
     carried = np.cumsum(reset) == 0
@@ -186,7 +152,7 @@ def second_prefix_step(seconds: np.ndarray, counts: np.ndarray, disp_counts: np.
     return n_before, d_before, remaining, new_n, new_d
 
 
-def second_prefix_function(horizons: dict[str, int]) -> Callable:
+def second_prefix_function(horizons: dict[str, int | None]) -> Callable:
     """State function keyed by (detector, key_type, key): per-second prefix counters.
 
     Input rows carry ``timestamp`` (epoch seconds) and ``_is_display``; they
@@ -232,6 +198,8 @@ def second_prefix_function(horizons: dict[str, int]) -> Callable:
             state.update((u[rest].tolist(), cnt[rest].tolist(), disp[rest].tolist(),
                           deadlines.tolist(), int(n0), int(d0)))
             state.setTimeoutTimestamp(int(u[rest].min()) * 1000)
+        elif horizon is None:
+            state.update(([], [], [], [], int(n0), int(d0)))
         elif len(deadlines) and int(deadlines.max()) > wm_s:
             state.update(([], [], [], deadlines.tolist(), int(n0), int(d0)))
             state.setTimeoutTimestamp(int(deadlines.max()) * 1000)
@@ -241,21 +209,55 @@ def second_prefix_function(horizons: dict[str, int]) -> Callable:
     return fn
 
 
-def bucket_alert_function(min_displays: int, max_rate: float, columns: Sequence[str],
-                          order: Sequence[str], out_columns: Sequence[str],
+def threshold_rule(min_displays: int, max_rate: float, out_columns: Sequence[str]) -> Callable:
+    """Emit the live detectors' alerts: ctr by rate, rapid_click by count."""
+    emitted = [c for c in out_columns if c not in ("detector", "key_type", "key")]
+
+    def emit(key, w, sel_all, n, disp):
+        if key[0] == "ctr":
+            hit = (disp >= min_displays) & ((n - disp) / np.maximum(disp, 1) > max_rate)
+        else:
+            hit = n > 1
+        if not hit.any():
+            return None
+        sel = sel_all[hit]
+        out = pd.DataFrame({c: w[c][sel] for c in emitted})
+        out["detector"], out["key_type"], out["key"] = key[0], key[1], key[2]
+        return out[list(out_columns)]
+
+    return emit
+
+
+def lifetime_rule(out_columns: Sequence[str]) -> Callable:
+    """Emit every click row with the user's displays before it and clicks up to it."""
+    def emit(key, w, sel_all, n, disp):
+        is_click = ~w["_is_display"][sel_all].astype(bool)
+        if not is_click.any():
+            return None
+        sel = sel_all[is_click]
+        out = pd.DataFrame({c: w[c][sel] for c in out_columns if c not in ("displays", "clicks", "rate")})
+        displays = disp[is_click]
+        clicks = (n - disp)[is_click]
+        out["displays"], out["clicks"] = displays, clicks
+        out["rate"] = np.where(displays > 0, clicks / np.maximum(displays, 1), np.nan)
+        return out[list(out_columns)]
+
+    return emit
+
+
+def bucket_alert_function(emit: Callable, columns: Sequence[str], order: Sequence[str],
                           integer_columns: dict[str, str]) -> Callable:
-    """State function keyed by (detector, key_type, key, bucket): per-event alerts.
+    """State function keyed by (detector, key_type, key, bucket): per-event results.
 
     Input is the union of raw event rows (``_kind`` 'event') and per-second
     prefix rows (``_kind`` 'prefix', with ``second``, ``n_before``,
     ``d_before``). A second is settled once the watermark has passed it and
-    its prefix row is known; its events are then ranked by ``order`` and the
-    rule is applied to ``n = n_before + rank`` and ``displays = d_before +
-    displays so far in the second``. State: the bucket's waiting events and
-    prefixes, i.e. one key's events of one bucket of seconds.
+    its prefix row is known; its events are then ranked by ``order`` and
+    ``emit`` gets ``n = n_before + rank`` and ``displays = d_before +
+    displays so far in the second`` for each of them. State: the bucket's
+    waiting events and prefixes, i.e. one key's events of one bucket.
     """
     width = len(columns)
-    emitted = [c for c in out_columns if c not in ("detector", "key_type", "key")]
     int_columns = {c: t for c, t in integer_columns.items() if c in columns}
 
     def fn(key, pdfs, state):
@@ -296,17 +298,11 @@ def bucket_alert_function(min_displays: int, max_rate: float, columns: Sequence[
                 base = np.array([prefix[s] for s in secs.tolist()], dtype=np.int64).reshape(-1, 2)
                 n = base[:, 0] + rank
                 disp = base[:, 1] + disp_in
-                if key[0] == "ctr":
-                    hit = (disp >= min_displays) & ((n - disp) / np.maximum(disp, 1) > max_rate)
-                else:
-                    hit = n > 1
                 for s in np.unique(secs).tolist():
                     prefix.pop(s, None)
-                if hit.any():
-                    sel = ready[hit]
-                    out = pd.DataFrame({c: w[c][sel] for c in emitted})
-                    out["detector"], out["key_type"], out["key"] = key[0], key[1], key[2]
-                    yield out[list(out_columns)]
+                out = emit(key, w, ready, n, disp)
+                if out is not None:
+                    yield out
         pending = kept is not None and len(kept[columns[0]]) > 0
         if pending or prefix:
             secs_left = sorted(prefix)
