@@ -256,32 +256,81 @@ def start_lifetime_ctr_rates(records: DataFrame, output: str, checkpoint: str,
 
 
 PAYMENT_COLUMNS = ["attempt_id", "account_id", "ts_ms", "amount", "small_attempt_id", "small_amount"]
+PAYMENT_PREFIX_SCHEMA = T.StructType([T.StructField("account_id", T.StringType()),
+                                      T.StructField("second", T.LongType()),
+                                      T.StructField("prev_ts_ms", T.LongType()),
+                                      T.StructField("prev_attempt_id", T.LongType()),
+                                      T.StructField("prev_amount", T.DoubleType())])
+PAYMENT_DELAY = "2 hours 5 minutes"
 
 
-def small_then_large_stream(attempts: DataFrame, small: float = 1.0, large: float = 500.0,
-                            horizon_ms: int = 60000, delay: str = "2 hours 5 minutes") -> DataFrame:
-    """The small-then-large payment rule over a stream of attempts, per account."""
+def start_previous_attempts(attempts: DataFrame, output: str, checkpoint: str,
+                            trigger: dict | None = None, delay: str = PAYMENT_DELAY) -> StreamingQuery:
+    """Stage 1 of the payment rule: per account, the attempt just before each final second."""
     ship_package(attempts.sparkSession)
     rows = (attempts.withColumn("event_time", F.timestamp_millis("ts_ms"))
             .withWatermark("event_time", delay)
-            .select("attempt_id", "account_id", "ts_ms", "amount", "event_time"))
+            .select("account_id", "ts_ms", "attempt_id", "amount", "event_time"))
+    state_schema = T.StructType([T.StructField("seconds", T.ArrayType(T.LongType())),
+                                 T.StructField("last_ts", T.ArrayType(T.LongType())),
+                                 T.StructField("last_id", T.ArrayType(T.LongType())),
+                                 T.StructField("last_amount", T.ArrayType(T.DoubleType())),
+                                 T.StructField("released_ts", T.LongType()),
+                                 T.StructField("released_id", T.LongType()),
+                                 T.StructField("released_amount", T.DoubleType())])
+    prev = rows.groupBy("account_id").applyInPandasWithState(
+        S.previous_attempt_function(), PAYMENT_PREFIX_SCHEMA, state_schema, "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return _start(prev, "parquet", f"{output}/previous", f"{checkpoint}/previous", trigger)
+
+
+def small_then_large_stream(attempts: DataFrame, previous: DataFrame, small: float = 1.0,
+                            large: float = 500.0, horizon_ms: int = 60000,
+                            delay: str = PAYMENT_DELAY, minute_salts: int = 64) -> DataFrame:
+    """Stage 2: the small-then-large rule per attempt, grouped by account and minute salt."""
+    ship_package(attempts.sparkSession)
+    columns = ["attempt_id", "account_id", "ts_ms", "amount"]
+    rows = attempts.select(F.lit("attempt").alias("_kind"), *columns,
+                           F.floor(F.col("ts_ms") / 1000).alias("second"),
+                           F.lit(None).cast("long").alias("prev_ts_ms"),
+                           F.lit(None).cast("long").alias("prev_attempt_id"),
+                           F.lit(None).cast("double").alias("prev_amount"),
+                           F.timestamp_millis("ts_ms").alias("event_time"))
+    heads = previous.select(F.lit("prefix").alias("_kind"), F.lit(None).cast("long").alias("attempt_id"),
+                            "account_id", F.lit(None).cast("long").alias("ts_ms"),
+                            F.lit(None).cast("double").alias("amount"), "second", "prev_ts_ms",
+                            "prev_attempt_id", "prev_amount",
+                            F.lit(None).cast("timestamp").alias("event_time"))
+    grouped = (rows.unionByName(heads).withWatermark("event_time", delay)
+               .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))
     out_schema = T.StructType([T.StructField("attempt_id", T.LongType()),
                                T.StructField("account_id", T.StringType()),
                                T.StructField("ts_ms", T.LongType()),
                                T.StructField("amount", T.DoubleType()),
                                T.StructField("small_attempt_id", T.LongType()),
                                T.StructField("small_amount", T.DoubleType())])
-    columns = ["attempt_id", "account_id", "ts_ms", "amount"]
-    state_schema = T.StructType([*S.waiting_fields(rows.schema, columns),
-                                 T.StructField("prev_ts_ms", T.LongType()),
-                                 T.StructField("prev_attempt_id", T.LongType()),
-                                 T.StructField("prev_amount", T.DoubleType())])
-    fn = S.small_then_large_function(columns, ("ts_ms", "attempt_id"), PAYMENT_COLUMNS, small, large,
-                                     horizon_ms)
-    return rows.groupBy("account_id").applyInPandasWithState(
+    state_schema = T.StructType([*S.waiting_fields(grouped.schema, columns),
+                                 T.StructField("p_seconds", T.ArrayType(T.LongType())),
+                                 T.StructField("p_ts", T.ArrayType(T.LongType())),
+                                 T.StructField("p_id", T.ArrayType(T.LongType())),
+                                 T.StructField("p_amount", T.ArrayType(T.DoubleType()))])
+    fn = S.small_then_large_bucket_function(columns, PAYMENT_COLUMNS, small, large, horizon_ms)
+    return grouped.groupBy("account_id", "_bucket").applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def start_small_then_large(attempts: DataFrame, output: str, checkpoint: str,
+                           trigger: dict | None = None, delay: str = PAYMENT_DELAY) -> StreamingQuery:
+    """Stage 2 as a query: alerts to ``output/alerts``, reading stage 1's ``output/previous``."""
+    spark = attempts.sparkSession
+    path = f"{output}/previous"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+    previous = spark.readStream.schema(PAYMENT_PREFIX_SCHEMA).parquet(path)
+    return _start(small_then_large_stream(attempts, previous, delay=delay), "parquet",
+                  f"{output}/alerts", f"{checkpoint}/alerts", trigger)
+
+
 # -- windows --------------------------------------------------------------------
 
 def sliding_display_counts_stream(records: DataFrame, size_s: int = 10, slide_s: int = 5,

@@ -77,45 +77,141 @@ def ordered_split(w: Waiting, time_ms: np.ndarray, watermark_ms: int,
     return ready, rest
 
 
-def small_then_large_function(columns: Sequence[str], order: Sequence[str],
-                              out_columns: Sequence[str], small: float, large: float,
-                              horizon_ms: int) -> Callable:
-    """State function for the small-then-large payment rule per account.
+def _last_per_second(ts: np.ndarray, ids: np.ndarray, amounts: np.ndarray):
+    """Per second (ts // 1000): the attempt last in (ts, id) order."""
+    order = np.lexsort((ids, ts))
+    ts, ids, amounts = ts[order], ids[order], amounts[order]
+    secs = ts // 1000
+    last = np.concatenate([secs[1:] != secs[:-1], [True]])
+    return secs[last], ts[last], ids[last], amounts[last]
+
+
+def previous_attempt_function() -> Callable:
+    """State function keyed by account: the attempt just before each final second.
+
+    Rows are folded into the last attempt of each pending second as they
+    arrive, so the state holds one attempt per pending second (bounded by the
+    watermark delay) plus the last released attempt, kept for good. Once the
+    watermark has passed a second, one row (second, prev_ts_ms,
+    prev_attempt_id, prev_amount) is emitted for it.
+    """
+    def fn(key, pdfs, state):
+        if state.exists:
+            p_sec, p_ts, p_id, p_amt, l_ts, l_id, l_amt = state.get
+            parts = [(np.asarray(p_sec or [], dtype=np.int64), np.asarray(p_ts or [], dtype=np.int64),
+                      np.asarray(p_id or [], dtype=np.int64), np.asarray(p_amt or [], dtype=np.float64))]
+        else:
+            parts, l_ts, l_id, l_amt = [], None, None, None
+        for pdf in pdfs:
+            if len(pdf):
+                parts.append(_last_per_second(pdf["ts_ms"].to_numpy(dtype=np.int64),
+                                              pdf["attempt_id"].to_numpy(dtype=np.int64),
+                                              pdf["amount"].to_numpy(dtype=np.float64)))
+        wm = state.getCurrentWatermarkMs()
+        rest_sec = np.zeros(0, dtype=np.int64)
+        if parts:
+            ts = np.concatenate([p[1] for p in parts])
+            ids = np.concatenate([p[2] for p in parts])
+            amts = np.concatenate([p[3] for p in parts])
+            secs, ts, ids, amts = _last_per_second(ts, ids, amts)
+            final = (secs + 1) * 1000 - 1 <= wm
+            if final.any():
+                f_ts, f_id, f_amt = ts[final], ids[final], amts[final]
+                prev_ts = np.concatenate([[np.nan if l_ts is None else l_ts], f_ts[:-1]])
+                prev_id = [l_id, *f_id[:-1].tolist()]
+                prev_amt = np.concatenate([[np.nan if l_amt is None else l_amt], f_amt[:-1]])
+                yield pd.DataFrame({"account_id": key[0], "second": secs[final],
+                                    "prev_ts_ms": pd.array([None if np.isnan(x) else int(x) for x in prev_ts],
+                                                           dtype="Int64"),
+                                    "prev_attempt_id": pd.array(prev_id, dtype="Int64"),
+                                    "prev_amount": prev_amt})
+                l_ts, l_id = int(f_ts[-1]), int(f_id[-1])
+                l_amt = None if np.isnan(f_amt[-1]) else float(f_amt[-1])
+            rest = ~final
+            rest_sec, rest_ts, rest_id, rest_amt = secs[rest], ts[rest], ids[rest], amts[rest]
+        if len(rest_sec):
+            state.update((rest_sec.tolist(), rest_ts.tolist(), rest_id.tolist(), rest_amt.tolist(),
+                          l_ts, l_id, l_amt))
+            state.setTimeoutTimestamp(int(rest_sec.min() + 1) * 1000 - 1)
+        else:
+            state.update(([], [], [], [], l_ts, l_id, l_amt))
+
+    return fn
+
+
+def small_then_large_bucket_function(columns: Sequence[str], out_columns: Sequence[str],
+                                     small: float, large: float, horizon_ms: int) -> Callable:
+    """State function keyed by (account, salt): the small-then-large rule per attempt.
 
-    Keeps the account's last released attempt (time, id, amount) for good,
-    so the rule holds across any gap between attempts.
+    Holds the group's attempts until their second is final and the attempt
+    just before that second is known, then orders the second's attempts by
+    (ts_ms, attempt_id) and compares each with its predecessor.
     """
     width = len(columns)
 
     def fn(key, pdfs, state):
         stored = state.get if state.exists else None
-        w = Waiting(columns, stored[:width] if stored else None, pdfs)
-        prev = tuple(stored[width:width + 3]) if stored else (None, None, None)
+        frames = list(pdfs)
+        rows = [p[p["_kind"] == "attempt"].astype({"attempt_id": "int64", "ts_ms": "int64"}) for p in frames]
+        heads = [p[p["_kind"] == "prefix"] for p in frames]
+        w = Waiting(columns, stored[:width] if stored else None, rows)
+        prefix = {}
+        if stored:
+            for sec, t, i, a in zip(*(stored[width + k] or [] for k in range(4))):
+                prefix[sec] = (t, i, a)
+        for h in heads:
+            for sec, t, i, a in zip(h["second"].astype(np.int64).tolist(), h["prev_ts_ms"].tolist(),
+                                    h["prev_attempt_id"].tolist(), h["prev_amount"].tolist()):
+                prefix[sec] = (None if pd.isna(t) else int(t), None if pd.isna(i) else int(i),
+                               None if pd.isna(a) else float(a))
         wm = state.getCurrentWatermarkMs()
         kept = None
         if len(w):
-            ready, rest = ordered_split(w, w["ts_ms"].astype(np.int64), wm, order)
-            kept = w.take(rest)
+            ts = w["ts_ms"].astype(np.int64)
+            secs = ts // 1000
+            settled = np.array([((s + 1) * 1000 - 1 <= wm) and (s in prefix) for s in secs.tolist()],
+                               dtype=bool)
+            ready, _ = ordered_split(w, np.where(settled, 0, 1), 0, ("ts_ms", "attempt_id"))
+            kept = w.take(np.flatnonzero(~settled))
             if len(ready):
-                ts = w["ts_ms"][ready].astype(np.float64)
-                ids = w["attempt_id"][ready]
-                amt = np.array([np.nan if a is None else a for a in w["amount"][ready]], dtype=np.float64)
-                p_ts = np.concatenate([[np.nan if prev[0] is None else prev[0]], ts[:-1]])
-                p_amt = np.concatenate([[np.nan if prev[2] is None else prev[2]], amt[:-1]])
-                p_id = [prev[1], *ids[:-1].tolist()]
+                r_ts = ts[ready].astype(np.float64)
+                r_id = w["attempt_id"][ready].astype(np.int64)
+                r_amt = np.array([np.nan if a is None else a for a in w["amount"][ready]], dtype=np.float64)
+                r_sec = secs[ready]
+                first = np.concatenate([[True], r_sec[1:] != r_sec[:-1]])
+                p_ts = np.concatenate([[np.nan], r_ts[:-1]])
+                p_amt = np.concatenate([[np.nan], r_amt[:-1]])
+                p_id = [None, *r_id[:-1].tolist()]
+                for i in np.flatnonzero(first):
+                    t, pid, a = prefix[int(r_sec[i])]
+                    p_ts[i] = np.nan if t is None else t
+                    p_amt[i] = np.nan if a is None else a
+                    p_id[i] = pid
                 with np.errstate(invalid="ignore"):
-                    hit = (amt > large) & (p_amt < small) & (ts - p_ts < horizon_ms)
+                    hit = (r_amt > large) & (p_amt < small) & (r_ts - p_ts < horizon_ms)
+                for sec in np.unique(r_sec).tolist():
+                    prefix.pop(sec, None)
                 if hit.any():
                     sel = np.flatnonzero(hit)
-                    out = pd.DataFrame({c: w[c][ready][sel] for c in columns if c in out_columns})
-                    out["small_attempt_id"] = [p_id[i] for i in sel]
-                    out["small_amount"] = p_amt[sel]
+                    out = pd.DataFrame({"attempt_id": r_id[sel], "account_id": key[0],
+                                        "ts_ms": r_ts[sel].astype(np.int64), "amount": r_amt[sel],
+                                        "small_attempt_id": pd.array([p_id[i] for i in sel], dtype="Int64"),
+                                        "small_amount": p_amt[sel]})
                     yield out[list(out_columns)]
-                last_amt = amt[-1]
-                prev = (int(ts[-1]), int(ids[-1]), None if np.isnan(last_amt) else float(last_amt))
-        state.update((*Waiting.to_state(kept, columns), *prev))
-        if kept is not None and len(kept[columns[0]]):
-            state.setTimeoutTimestamp(int(kept["ts_ms"].min()))
+        pending = kept is not None and len(kept[columns[0]]) > 0
+        if pending or prefix:
+            secs_left = sorted(prefix)
+            state.update((*Waiting.to_state(kept if pending else None, columns), secs_left,
+                          [prefix[x][0] for x in secs_left], [prefix[x][1] for x in secs_left],
+                          [prefix[x][2] for x in secs_left]))
+            if pending:
+                waiting = kept["ts_ms"].astype(np.int64)
+                ahead = ((waiting // 1000) + 1) * 1000 - 1
+                ahead = ahead[ahead > wm]
+                if len(ahead):
+                    state.setTimeoutTimestamp(int(ahead.min()))
+        else:
+            state.remove()
 
     return fn
 
