@@ -120,7 +120,7 @@ def heavy_clickers(events: DataFrame, key: str = "uid", min_clicks: int = 40) ->
 
 def ctr_groups(displays: DataFrame, clicks: DataFrame, calendar: bool = False,
                key: str = "uid") -> DataFrame:
-    """Joined click-through rate per minute and user, as the notebooks compute it.
+    """Joined click-through rate per minute and user, as the offline analysis computes it.
 
     Groups are the minute of the hour (0-59, so hours and days share a group)
     of the display's timestamp, or the calendar minute with ``calendar``, and
@@ -142,7 +142,7 @@ def top_groups_by_displays(groups: DataFrame, k: int = 25) -> DataFrame:
 
 
 def ctr_without_outliers(events: DataFrame, min_clicks: int = 40, k: int = 25) -> DataFrame:
-    """The notebook report: drop heavy clickers, join, keep the k most displayed groups."""
+    """The offline report: drop heavy clickers, join, keep the k most displayed groups."""
     heavy = heavy_clickers(events, min_clicks=min_clicks)
     kept = exclude_keys(events, heavy)
     return top_groups_by_displays(ctr_groups(displays_of(kept), clicks_of(kept)), k)

@@ -10,7 +10,7 @@ replay gives the same alerts whatever the arrival order.
 * ``rapid_click_gap_alerts`` -- the rule as described rather than coded: a
   click less than the horizon after the key's previous click.
 * ``fraud_alerts``      -- both detectors keyed by ip and by uid in one pass.
-* ``short_ctr_alert_ids`` -- the one-minute draft detector emitting ip ids.
+* ``short_ctr_alert_ids`` -- the one-minute variant emitting ip-derived ids.
 * ``lifetime_ctr``      -- never-expiring per-user rate over two inputs.
 * ``small_then_large_alerts`` -- a tiny payment followed by a large one.
 """
@@ -109,7 +109,7 @@ def fraud_alerts(events: DataFrame, ctr_horizon_s: int = CTR_HORIZON_S,
 
 def short_ctr_alert_ids(events: DataFrame, key: str = "uid", horizon_s: int = 60,
                         min_displays: int = MIN_DISPLAYS, max_rate: float = MAX_RATE) -> DataFrame:
-    """The draft detector: ctr alerts with a one-minute horizon, as ip-derived ids."""
+    """The one-minute variant: ctr alerts with a one-minute horizon, as ip-derived ids."""
     alerts = ctr_alerts(events, key, horizon_s, min_displays, max_rate)
     return alerts.select("seq", F.col("key").alias(key), alert_id_from_ip("ip").alias("alert_id"))
 
@@ -120,8 +120,8 @@ def lifetime_ctr(events: DataFrame, display_topic: str = "displays",
 
     displays = the user's display rows before the click in (timestamp, seq)
     order, clicks = its click rows up to and including it; rate is null while
-    there is no display. ``zero_based`` reproduces the draft's counters, which
-    start at zero and so are one short.
+    there is no display. ``zero_based`` gives counters that start at zero before
+    counting, so both are one short (the rate of the first prototype).
     """
     rows = (_keyed(events, "uid").where(F.col("topic").isin(display_topic, click_topic))
             .withColumn("_is_display", F.col("topic") == display_topic))

@@ -56,7 +56,7 @@ def expiring_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_ctr_alert_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute draft detector, emitting ids derived from the event's address."""
+    """The one-minute variant of the rate detector, emitting ids derived from the event's address."""
     return D.short_ctr_alert_ids(_events(spark, data_dir))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickguard.functions.events import WIRE_FIELDS
 from clickguard.session import new_run_folder

@@ -206,7 +206,7 @@ def start_alert_lines(spark, alerts_path: str, output: str, checkpoint: str,
     return _start(lines, "text", output, checkpoint, trigger, partition_by=("detector", "key_type"))
 
 
-# -- draft detectors ------------------------------------------------------------
+# -- lifetime rate and payments -----------------------------------------------
 
 LIFETIME_COLUMNS = [*RECORD_ID, "uid", "timestamp", "displays", "clicks", "rate"]
 LIFETIME_SCHEMA = T.StructType([*_RECORD_SCHEMA, T.StructField("uid", T.StringType()),

@@ -1,6 +1,5 @@
 """Attribution, profiling and window operators on small hand-made tables."""
 
-from pyspark.sql import functions as F
 
 from clickguard.functions.events import alert_id_from_ip, alert_line
 from clickguard.operators import attribution as A

@@ -1,6 +1,5 @@
 """Approximate aggregates stay within their stated error of the exact answers."""
 
-import math
 
 from clickguard.plans import analysis
 

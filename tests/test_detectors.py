@@ -131,8 +131,8 @@ def test_lifetime_rates(spark):
     rows += [{"eventType": "click", "uid": "u", "timestamp": 20 + i} for i in range(2)]
     got = D.lifetime_ctr(events(spark, rows)).orderBy("seq").collect()
     assert [r["rate"] for r in got] == [1 / 12, 2 / 12]
-    draft = D.lifetime_ctr(events(spark, rows), zero_based=True).orderBy("seq").collect()
-    assert [r["rate"] for r in draft] == [0 / 11, 1 / 11]
+    one_short = D.lifetime_ctr(events(spark, rows), zero_based=True).orderBy("seq").collect()
+    assert [r["rate"] for r in one_short] == [0 / 11, 1 / 11]
 
 
 def test_small_then_large(spark):
