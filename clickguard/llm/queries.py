@@ -14,7 +14,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.llm import bpe, language_id, license_scan, main_text, quality_rules, token_counts
+from clickguard.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    license_scan,
+    lm_scoring,
+    main_text,
+    quality_rules,
+    similar_sets,
+    token_counts,
+)
 from clickguard.sources.tables import read_table
 
 #: Tokenizer used for encoding and token counts.
@@ -30,12 +40,33 @@ def held_out(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == 2
 
 
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and base score of every document, learned from six documents in seven."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model, counts = lm_scoring.train_model(docs.where(~held_out(7)))
+    scored = lm_scoring.score_texts(docs, model, counts)
+    return scored.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and tokens of every document, for the token budget of a training mix."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, tokenizer_path()).drop("text")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_sets.join_similar(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a document holds a passage of the benchmark; clean documents have no row."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
