@@ -27,9 +27,14 @@ def is_type(value: str, col: str | Column = "eventType") -> Column:
     return _c(col).eqNullSafe(F.lit(value))
 
 
+def _is_date(seconds: str | Column) -> Column:
+    """Whether epoch seconds fall in the years 1 to 9999; a sender's milliseconds do not."""
+    return _c(seconds).between(-62135596800, 253402300799)
+
+
 def event_time(seconds: str | Column = "timestamp") -> Column:
-    """Epoch seconds as a TIMESTAMP instant."""
-    return F.timestamp_seconds(_c(seconds))
+    """Epoch seconds as a TIMESTAMP instant; null beyond the years 1 to 9999."""
+    return F.when(_is_date(seconds), F.timestamp_seconds(_c(seconds)))
 
 
 def minute_of_hour(seconds: str | Column = "timestamp") -> Column:
@@ -44,8 +49,9 @@ def calendar_minute_start(seconds: str | Column = "timestamp") -> Column:
 
 
 def utc_day(seconds: str | Column = "timestamp") -> Column:
-    """UTC calendar date of epoch seconds as 'YYYY-MM-DD'."""
-    return F.date_from_unix_date(F.floor(_c(seconds) / SECONDS_PER_DAY).cast("int")).cast("string")
+    """UTC calendar date of epoch seconds as 'YYYY-MM-DD'; null beyond the years 1 to 9999."""
+    day = F.floor(_c(seconds) / SECONDS_PER_DAY).try_cast("int")
+    return F.when(_is_date(seconds), F.date_from_unix_date(day).cast("string"))
 
 
 def alert_id_from_ip(ip: str | Column = "ip") -> Column:
@@ -56,7 +62,7 @@ def alert_id_from_ip(ip: str | Column = "ip") -> Column:
     ('1.11.1.1' and '11.1.1.1' both give 11111), so never join on them.
     """
     digits = F.translate(_c(ip), ".", "")
-    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+    return F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint"))
 
 
 def alert_line(fields=WIRE_FIELDS) -> Column:

@@ -39,7 +39,11 @@ def decode_payload(text: str | Column, unwrap_value: bool = False) -> Column:
     text ``ok`` is false and every field is null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(text)
+    # The parser stops at the end of the first value. As the first element of an array that ends in
+    # a mark, the text must be one whole value for the mark to come second and last.
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    alone = F.try_variant_get(array, "$[1]", "string").eqNullSafe("#end") & F.try_variant_get(array, "$[2]", "variant").isNull()
+    parsed = F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
     if unwrap_value:
         inner = F.variant_get(parsed, "$.value", "variant")
         parsed = F.when(F.schema_of_variant(inner).startswith("OBJECT"), inner).otherwise(parsed)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickguard.session import new_run_folder
+
 
 def previous_row(df: DataFrame, keys: Sequence[str], time: str, tiebreak: str,
                  carry: Sequence[str], bucket: int) -> DataFrame:
@@ -66,13 +68,17 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     partition is read from ``monotonically_increasing_id`` (partition id in
     the upper bits, row number in the lower 33), and a prefix sum over the
     per-partition counts -- one row per partition, so its size is bounded --
-    turns those into global positions. ``order`` must be a total order
-    (unique keys) for the result to be deterministic.
+    turns those into global positions. The sorted rows are kept as a table in
+    the shared folder, so both steps see the same partitions. ``order`` must be
+    a total order (unique keys) for the result to be deterministic.
     """
     order = list(order)
     ranked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    path = new_run_folder(df.sparkSession, "global-rank")
+    ranked.write.parquet(path)
+    ranked = df.sparkSession.read.schema(ranked.schema).parquet(path)
     sizes = ranked.groupBy("_pid").agg((F.max("_local") + 1).alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

@@ -73,9 +73,10 @@ def fraud_alert_replay(spark: SparkSession, data_dir: str, output: str | None =
     folder replaces them.
     """
     out = output or new_run_folder(spark, "fraud_alert_replay")
-    write_alert_outputs(D.fraud_alerts(_events(spark, data_dir)), out)
+    alerts = D.fraud_alerts(_events(spark, data_dir))
+    write_alert_outputs(alerts, out)
     cols = ["detector", "key_type", "key", "seq", *WIRE_FIELDS]
-    return spark.read.parquet(out).select(*cols)
+    return spark.read.schema(alerts.schema).parquet(out).select(*cols)
 
 
 def alert_text_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,8 +86,9 @@ def alert_text_lines(spark: SparkSession, data_dir: str, output: str | None = No
     outputs (``lines``) and the returned lines are rendered from that table.
     """
     out = output or new_run_folder(spark, "alert_text_lines")
-    write_alert_outputs(D.fraud_alerts(_events(spark, data_dir)), f"{out}/alerts")
-    written = spark.read.parquet(f"{out}/alerts")
+    alerts = D.fraud_alerts(_events(spark, data_dir))
+    write_alert_outputs(alerts, f"{out}/alerts")
+    written = spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
     write_alert_lines(written, f"{out}/lines")
     return alert_lines(written)
 

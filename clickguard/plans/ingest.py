@@ -22,8 +22,8 @@ def decode_topic_records(spark: SparkSession, data_dir: str, output: str | None
     decoded = records.decode_records(read_table(spark, data_dir, "topic_records"))
     out = output or new_run_folder(spark, "decode_topic_records")
     (decoded.select(*DECODED_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(out))
-    return spark.read.parquet(out).select(*DECODED_COLUMNS)
+     .option("partitionOverwriteMode", "static").partitionBy("status").parquet(out))
+    return spark.read.schema(decoded.select(*DECODED_COLUMNS).schema).parquet(out).select(*DECODED_COLUMNS)
 
 
 def reject_counts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:

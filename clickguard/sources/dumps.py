@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from clickguard.functions.events import WIRE_FIELDS
 from clickguard.functions.payload import decode_payload
 
-# A comma outside double quotes: followed by an even number of quotes up to the end.
-_CSV_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED_FIELD = '^"(?:[^"]|"")*"$'
+# A row's fields by position, and the whole row if it has more or fewer.
+_CSV_ROW = ", ".join(f"_{i} string" for i in range(len(WIRE_FIELDS))) + ", _bad string"
 
 
 def read_dump_lines(spark: SparkSession, root: str, streaming: bool = False,
@@ -59,38 +58,31 @@ def scan_json_lines(lines: DataFrame) -> DataFrame:
                           *[F.col(f"_p.{f}").alias(f) for f in WIRE_FIELDS])
 
 
-def _csv_field(t: Column) -> Column:
-    """Unquote a CSV field (doubled quotes become one); an empty field is null."""
-    inner = F.regexp_replace(F.regexp_replace(F.substring(t, 2, 1 << 30), '"$', ""), '""', '"')
-    return F.when(t == "", F.lit(None)).when(t.rlike(_QUOTED_FIELD), inner).otherwise(t)
-
-
 def scan_csv_lines(lines: DataFrame) -> DataFrame:
     """Typed events from CSV dumps, columns matched by each file's header.
 
     Line 1 of a file is its header. A row is 'ok' when it splits into exactly
-    five fields (quoted fields may hold commas and doubled quotes), every
-    quoted field is well formed, and timestamp is empty or an integer. The
+    five fields (quoted fields may hold commas and doubled quotes, unquoted
+    ones stay as they are) and timestamp is empty or an integer. The
     per-file headers are a table with one row per file, joined on file name.
     """
     csv = lines.where(F.col("file_name").endswith(".csv"))
     headers = csv.where(F.col("line_no") == 1).select(
         "file_name", F.split(F.col("line"), ",", -1).alias("_header"))
+    row = F.from_csv("line", _CSV_ROW, {
+        "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "_bad", "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"})
     rows = (csv.where((F.col("line_no") > 1) & (F.col("line") != ""))
-            .join(headers, "file_name", "left")
-            .withColumn("_tokens", F.split(F.col("line"), _CSV_SEPARATOR, -1)))
+            .join(headers, "file_name", "left").withColumn("_row", row)
+            .withColumn("_tokens", F.array(*[F.col(f"_row._{i}") for i in range(len(WIRE_FIELDS))])))
     header_ok = F.coalesce(F.size("_header") == len(WIRE_FIELDS), F.lit(False))
     for f in WIRE_FIELDS:
         header_ok = header_ok & F.coalesce(F.array_contains("_header", f), F.lit(False))
-    well_formed = F.forall("_tokens", lambda t: ~t.startswith('"') | t.rlike(_QUOTED_FIELD))
-    shape_ok = header_ok & (F.size("_tokens") == len(WIRE_FIELDS)) & well_formed
     fields = rows.select(
-        "file_name", "line_no", shape_ok.alias("_shape_ok"),
-        *[_csv_field(F.try_element_at(F.col("_tokens"),
-                                      F.array_position(F.col("_header"), f).cast("int"))).alias(f"_{f}")
+        "file_name", "line_no", (header_ok & F.col("_row._bad").isNull()).alias("_shape_ok"),
+        *[F.try_element_at(F.col("_tokens"), F.array_position(F.col("_header"), f).cast("int")).alias(f"_{f}")
           for f in WIRE_FIELDS])
     ts_text = F.col("_timestamp")
-    ts_ok = ts_text.isNull() | (ts_text.rlike("^-?[0-9]+$") & ts_text.try_cast("bigint").isNotNull())
+    ts_ok = ts_text.isNull() | (ts_text.rlike(r"\A-?[0-9]+\z") & ts_text.try_cast("bigint").isNotNull())
     ok = F.col("_shape_ok") & ts_ok
     typed = [F.when(ok, ts_text.try_cast("bigint") if f == "timestamp" else F.col(f"_{f}")).alias(f)
              for f in WIRE_FIELDS]

@@ -12,10 +12,10 @@ ALERT_PARTITIONS = ("detector", "key_type")
 def write_alert_outputs(alerts: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write alerts as Parquet, one folder per (detector, key_type).
 
-    With the default mode a rerun replaces the (detector, key_type) outputs
-    it produces (dynamic partition overwrite) instead of adding to them.
+    With the default mode a rerun replaces all earlier output, also that of
+    detectors that raise no alert any more.
     """
-    (alerts.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (alerts.write.mode(mode).option("partitionOverwriteMode", "static")
      .partitionBy(*ALERT_PARTITIONS).parquet(path))
 
 
@@ -27,5 +27,5 @@ def alert_lines(alerts: DataFrame) -> DataFrame:
 def write_alert_lines(alerts: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one text output per (detector, key_type), one line per alert."""
     lines = alerts.select(*ALERT_PARTITIONS, alert_line().alias("line"))
-    (lines.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (lines.write.mode(mode).option("partitionOverwriteMode", "static")
      .partitionBy(*ALERT_PARTITIONS).text(path))
