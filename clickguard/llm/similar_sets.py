@@ -205,12 +205,13 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     texts = docs.select(F.col(text).cast("string"))
     first = written(_first_elements(texts, elements, percent), "set-elements")
 
-    # an element's first set meets the others that have it
+    # each set meets the one that comes first in most of its elements' lists
     leaders = first.groupBy("element").agg(F.min(F.struct("size", "set")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    fits = 100 * F.least("size", "leader.size") >= percent * F.greatest("size", "leader.size")
-    stars = first.join(leaders, "element").where(fits & (F.col("set") != F.col("leader.set"))).select(
-        F.col("leader.set").alias("a"), F.col("set").alias("b")).distinct()
     lists = leaders.select("element")
+    fits = 100 * F.least("size", "leader.size") >= percent * F.greatest("size", "leader.size")
+    stars = (first.join(leaders, "element").where(fits & (F.col("set") != F.col("leader.set")))
+             .groupBy("set", "leader.set").count().toDF("b", "a", "times")
+             .groupBy("b").agg(F.max(F.struct("times", "a")).alias("top")).select("top.a", "b"))
     sets = written(_needed_sets(texts, first.join(lists, "element", "left_semi").select("set")), "sets")
     links = written(_linked(stars, sets, percent), "set-links")
     groups = connected_components(links)
@@ -222,10 +223,14 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
         F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
     mixed = grouped.join(largest.select("element", F.col("top.group").alias("top")), "element")
     other = mixed.where("group != top").select("element", F.col("set").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
-    fits = 100 * F.least("size", "a_size") >= percent * F.greatest("size", "a_size")
     once = (F.col("group") == F.col("top")) | (F.col("a") < F.col("set"))
-    pairs = other.join(mixed, "element").where((F.col("group") != F.col("a_group")) & fits & once).select(
-        "a", F.col("set").alias("b")).distinct()
+    # All common elements of two sets lie in the first elements of both or in the rest of one, so sets
+    # that are similar enough share a least number of first elements. Lists of two groups show them all.
+    small, large = F.least("size", "a_size"), F.greatest("size", "a_size")
+    least = F.ceil(percent * (small + large) / (100.0 + percent) - 1e-9) - F.ceil(percent * large / 100.0 - 1e-9) + 1
+    pairs = (other.join(mixed, "element").where((F.col("group") != F.col("a_group")) & once & (100 * small >= percent * large))
+             .groupBy(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).agg(
+                 F.count("*").alias("shared"), F.first(least).alias("least")).where("shared >= least").select("a", "b"))
     groups = connected_components(links.union(_linked(pairs, sets, percent)))
 
     named = signed.join(groups, F.col("_set") == F.col("node"), "left").withColumn("_group", F.when(
