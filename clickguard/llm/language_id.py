@@ -127,7 +127,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
             .groupBy("lang", "i").agg(F.sum("x").alias("x"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("vector"))
             .orderBy("lang").collect())
-    vectors = np.array([[e.x for e in r.vector] for r in rows], dtype=np.float64).reshape(len(rows), -1)
+    vectors = np.array([[e.x for e in r.vector] for r in rows], dtype=np.float64).reshape(len(rows), DIMENSIONS)
     known = np.linalg.norm(vectors, axis=1) > 0
     languages, vectors = [r.lang for r, k in zip(rows, known) if k], vectors[known]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

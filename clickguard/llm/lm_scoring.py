@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickguard.llm import texts as X
-from clickguard.llm.shared import written
+from clickguard.llm.shared import release_exchanges, written
 from clickguard.session import ship_package
 
 #: Most bits of the filter (128 MB), so the most that is broadcast. A larger corpus
@@ -40,8 +40,10 @@ FREQUENT_WORDS = 1 << 21
 STRENGTH = 2000.0
 
 END, START = np.uint64(1), np.uint64(2)
-#: Smallest count of each step: exact to 20, then 5 % apart.
-LEVELS = np.unique(np.concatenate([np.arange(1, 21), np.floor(20 * 1.05 ** np.arange(1, 700))])).astype(np.float64)
+#: Counts up to EXACT are kept as they are, larger ones in steps that grow by GROWTH.
+EXACT, GROWTH = 8, 1.2
+#: Smallest count of each step.
+LEVELS = np.unique(np.concatenate([np.arange(1, EXACT + 1), np.floor(EXACT * GROWTH ** np.arange(1, 180))])).astype(np.float64)
 
 
 class Filter(NamedTuple):
@@ -80,14 +82,13 @@ def pair_codes(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return X.mix(before * np.uint64(0xD1342543DE82EF95) + token)
 
 
-def _positions(code: np.ndarray, step: np.ndarray | int, bits: int) -> Iterator[np.ndarray]:
-    """Bits of the filter that stand for a count of at least the given step."""
-    with np.errstate(over="ignore"):
-        member = X.mix(code + np.asarray(step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    start = block_of(code).astype(np.int64) * bits
-    for _ in range(PROBES):
-        yield start + ((member >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
-        member = X.mix(member)
+def _members(code: np.ndarray, step: np.ndarray | int) -> np.ndarray:
+    """What stands for an entry's count reaching a step; each probe after the first mixes it once more."""
+    return X.mix(code + np.asarray(step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _bit(member: np.ndarray, block: np.ndarray, bits: int) -> np.ndarray:
+    return block * bits + ((member >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
 
 
 def block_of(code: np.ndarray) -> np.ndarray:
@@ -98,23 +99,27 @@ def insert(words: np.ndarray, code: np.ndarray, step: np.ndarray, bits: int, fir
     """Set the bits of steps 1 to ``step`` of each entry, in an array that begins at ``first_block``."""
     which = np.repeat(np.arange(len(code)), step)
     level = np.arange(len(which)) - np.repeat(np.cumsum(step) - step, step)
-    for at in _positions(code[which], level, bits):
-        at = at - first_block * bits
+    member, block = _members(code[which], level), block_of(code[which]).astype(np.int64) - first_block
+    for _ in range(PROBES):
+        at = _bit(member, block, bits)
         np.bitwise_or.at(words, at >> 3, (1 << (at & 7)).astype(np.uint8))
+        member = X.mix(member)
 
 
 def look_up(table: Filter, code: np.ndarray) -> np.ndarray:
     """Count of each entry, rounded down to its step: probe step after step until one is missing."""
     step = np.zeros(len(code), dtype=np.int64)
-    left = np.arange(len(code))
+    left, block = np.arange(len(code)), block_of(code).astype(np.int64)
     for level in range(len(LEVELS)):
-        for at in _positions(code[left], level, table.bits):
-            found = table.words[at >> 3] >> (at & 7).astype(np.uint8) & 1
-            step[left] += found
-        left = left[step[left] == (level + 1) * PROBES]
+        member = _members(code[left], level)
+        for _ in range(PROBES):  # most entries that are missing show it at the first probe
+            at = _bit(member, block[left], table.bits)
+            found = (table.words[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            left, member = left[found], X.mix(member[found])
         if not len(left):
             break
-    return np.concatenate([[0.0], LEVELS])[step // PROBES]
+        step[left] = level + 1
+    return np.concatenate([[0.0], LEVELS])[step]
 
 
 def _count(docs: DataFrame, share: int = 1) -> DataFrame:
@@ -155,7 +160,7 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
                        F.count_if(F.col("n") == 2).alias("twice"), F.max(F.when(F.col("code") == 1, F.col("n"))).alias("texts")).first()
     tokens = total.tokens or 0
     # steps are few, so this is a short table however large the corpus
-    step = F.when(F.col("n") < 20, F.col("n")).otherwise(F.floor(20 + F.log(F.col("n") / 20.0) / F.log(F.lit(1.05))))
+    step = F.when(F.col("n") < EXACT, F.col("n")).otherwise(F.floor(EXACT + F.log(F.col("n") / EXACT) / F.log(F.lit(GROWTH))))
     sizes = counted.groupBy("kind", step.cast("int").alias("step")).agg(F.count("*").alias("entries"), F.min("n").alias("n")).collect()
     least, members = 1, 0
     for row in sorted(sizes, key=lambda r: -r.n):
@@ -187,6 +192,9 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     for row in filled.toLocalIterator():
         words[row.block * bits // 8:(row.block + 1) * bits // 8] = np.frombuffer(row.words, np.uint8)
 
+    del filled, entries
+    release_exchanges(spark)
+
     often = counts.where(F.col("n") * FREQUENT_WORDS >= tokens).toArrow()
     code, n = (often.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(code.astype(np.int64).view(np.uint64))

@@ -29,6 +29,16 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     That cuts the lineage, and a lost executor takes none of the rows with it.
     """
     spark = frame.sparkSession
-    path = f"{new_run_folder(spark, job)}"
+    path = new_run_folder(spark, job)
     frame.write.parquet(path)
+    release_exchanges(spark)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def release_exchanges(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished jobs now.
+
+    Spark deletes them when the driver's JVM has collected the plans that made them,
+    which may be long after a job of many steps has filled the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()

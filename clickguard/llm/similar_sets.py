@@ -19,13 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickguard.llm import texts as X
 from clickguard.llm.components import connected_components
-from clickguard.llm.shared import written
+from clickguard.llm.shared import release_exchanges, written
 from clickguard.session import ship_package
 
 #: Words in a run, and the least similarity in percent.
@@ -117,6 +117,8 @@ def _shared_elements(texts: DataFrame, elements: int) -> tuple[np.ndarray, np.nd
         width = len(table) // parts
         table[row.part * width:(row.part + 1) * width] = np.frombuffer(row.bits, np.uint8)
         frequent.append((np.uint64(row.part) << np.uint64(32)) + np.frombuffer(row.frequent, np.uint32).astype(np.uint64))
+    del merged
+    release_exchanges(texts.sparkSession)
     return table, np.sort(np.concatenate(frequent))
 
 
@@ -171,8 +173,21 @@ def _needed_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(send, "set long, elements array<long>").groupBy("set").agg(F.first("elements").alias("elements"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+def _least_shared(size: Column, other: Column, percent: int) -> Column:
+    """How many first elements two sets of these sizes share if they are similar enough.
+
+    All that two sets have in common lies in the first elements of both or in the rest
+    of one. Null if their sizes alone rule it out.
+    """
+    small, large = F.least(size, other), F.greatest(size, other)
+    least = F.ceil(percent * (small + large) / (100.0 + percent) - 1e-9) - F.ceil(percent * large / 100.0 - 1e-9) + 1
+    return F.when(100 * small >= percent * large, F.greatest(least, F.lit(1)))
+
+
+def _similar_pairs(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough; only their sets are exchanged."""
+    pairs = written(pairs, "set-pairs")
+    sets = written(_needed_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("set"))), "sets")
     left = sets.select(F.col("set").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("set").alias("b"), F.col("elements").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("left", "right")))
@@ -205,15 +220,15 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     texts = docs.select(F.col(text).cast("string"))
     first = written(_first_elements(texts, elements, percent), "set-elements")
 
-    # each set meets the one that comes first in most of its elements' lists
+    # Each set meets the one that comes first in most of its elements' lists. This only has to find
+    # most links, so pairs that have too few lists like that in common wait for the second look.
     leaders = first.groupBy("element").agg(F.min(F.struct("size", "set")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     lists = leaders.select("element")
-    fits = 100 * F.least("size", "leader.size") >= percent * F.greatest("size", "leader.size")
-    stars = (first.join(leaders, "element").where(fits & (F.col("set") != F.col("leader.set")))
-             .groupBy("set", "leader.set").count().toDF("b", "a", "times")
-             .groupBy("b").agg(F.max(F.struct("times", "a")).alias("top")).select("top.a", "b"))
-    sets = written(_needed_sets(texts, first.join(lists, "element", "left_semi").select("set")), "sets")
-    links = written(_linked(stars, sets, percent), "set-links")
+    stars = (first.join(leaders, "element").where(F.col("set") != F.col("leader.set"))
+             .groupBy(F.col("set").alias("b"), F.col("leader.set").alias("a")).agg(
+                 F.count("*").alias("shared"), F.first(_least_shared(F.col("size"), F.col("leader.size"), percent)).alias("least"))
+             .where("shared >= least").groupBy("b").agg(F.max(F.struct("shared", "a")).alias("top")).select("top.a", "b"))
+    links = written(_similar_pairs(texts, stars, percent), "set-links")
     groups = connected_components(links)
 
     # in each list, only the sets outside of its largest group still have partners to find
@@ -224,14 +239,11 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     mixed = grouped.join(largest.select("element", F.col("top.group").alias("top")), "element")
     other = mixed.where("group != top").select("element", F.col("set").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
     once = (F.col("group") == F.col("top")) | (F.col("a") < F.col("set"))
-    # All common elements of two sets lie in the first elements of both or in the rest of one, so sets
-    # that are similar enough share a least number of first elements. Lists of two groups show them all.
-    small, large = F.least("size", "a_size"), F.greatest("size", "a_size")
-    least = F.ceil(percent * (small + large) / (100.0 + percent) - 1e-9) - F.ceil(percent * large / 100.0 - 1e-9) + 1
-    pairs = (other.join(mixed, "element").where((F.col("group") != F.col("a_group")) & once & (100 * small >= percent * large))
+    pairs = (other.join(mixed, "element").where((F.col("group") != F.col("a_group")) & once)
              .groupBy(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).agg(
-                 F.count("*").alias("shared"), F.first(least).alias("least")).where("shared >= least").select("a", "b"))
-    groups = connected_components(links.union(_linked(pairs, sets, percent)))
+                 F.count("*").alias("shared"), F.first(_least_shared(F.col("size"), F.col("a_size"), percent)).alias("least"))
+             .where("shared >= least").select("a", "b"))
+    groups = connected_components(links.union(_similar_pairs(texts, pairs, percent)))
 
     named = signed.join(groups, F.col("_set") == F.col("node"), "left").withColumn("_group", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "_set"))).drop("node", "component")
