@@ -1,19 +1,21 @@
 """Texts whose sets of word runs have a Jaccard similarity above a threshold, exactly.
 
 Two sets that similar share one of their first few elements under any order that
-holds for all sets. Here rare elements come first, so passages that thousands of
-texts quote bring few texts together. What the relation of sets to each other can
-tell is not computed again:
+holds for all sets. Here elements of one set alone come first and frequent ones last,
+so texts that only quote the same passages are not brought together. What the relation
+of sets to each other can tell is not computed again:
 
 * Equal sets are one set from the start.
-* Of all sets that share an element, the first is compared with the others. Sets
-  like it form one group, and their own relations need no look.
+* Of all sets that share an element, a few leaders are compared with the others. Sets
+  like them form one group, and their own relations need no look. Where many sets are
+  alike but not all like their leaders, other leaders follow.
 * Afterwards each element's list of sets is skipped as far as it belongs to one
   group; only sets outside of the list's largest group meet the rest.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,6 +38,10 @@ FREQUENT, MAX_FREQUENT = 30, 1 << 21
 #: Size of the bit tables that keep elements and sets without a partner out of the exchange.
 TABLE_BITS = 27
 
+#: Leaders that a set meets at a time, and how many open pairs for each list entry the last look may take on
+#: before more leaders are tried.
+LEADERS, OPEN_PAIRS = 3, 8
+
 
 class Sets(NamedTuple):
     """Distinct runs of each text of a block, sorted: ``codes[offsets[i]:offsets[i + 1]]``."""
@@ -139,11 +145,12 @@ def _first_elements(texts: DataFrame, elements: int, percent: int) -> DataFrame:
             short = codes >> shift
             at = np.minimum(np.searchsorted(frequent, short), max(0, len(frequent) - 1))
             late = frequent[at] == short if len(frequent) else np.zeros(len(codes), dtype=bool)
-            order = np.lexsort((codes, late, own))
-            codes, own = codes[order], own[order]
+            met = _has(table, _slot(codes))
+            order = np.argsort(own * 4 + met + late, kind="stable")  # codes of a set are sorted already
+            codes, own, met = codes[order], own[order], met[order]
             place = np.arange(len(own)) - np.searchsorted(own, own)
             n = size[own]
-            keep = (place <= n - -(-percent * n // 100)) & _has(table, _slot(codes))
+            keep = (place <= n - -(-percent * n // 100)) & met
             yield pa.RecordBatch.from_arrays([
                 pa.array(codes[keep].view(np.int64)), pa.array(sets.signature[own[keep]].view(np.int64)),
                 pa.array(n[keep].astype(np.int32))], ["element", "set", "size"])
@@ -194,6 +201,23 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFram
     return both.where(100 * F.col("common") >= percent * (F.size("left") + F.size("right") - F.col("common"))).select("a", "b")
 
 
+def _pairs_with_leaders(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each set (``b``) with the leaders (``a``) of its lists that share most with it.
+
+    This only has to find most links, so a pair waits for the last look if the set
+    sees too little of the leader in the lists that the leader leads.
+    """
+    leaders = grouped.groupBy("element").agg(F.array(*(
+        F.min(F.struct(F.xxhash64("set", F.lit(turn * LEADERS + i)).alias("rank"), "size", "set", "group"))
+        for i in range(LEADERS))).alias("leaders"))
+    leaders = leaders.select("element", F.array_distinct(F.transform("leaders", lambda x: x.dropFields("rank"))).alias("leaders"))
+    met = grouped.join(leaders, "element").select("set", "size", "group", F.explode("leaders").alias("leader"))
+    pairs = met.where("group != leader.group").groupBy(F.col("set").alias("b"), F.col("leader.set").alias("a")).agg(
+        F.count("*").alias("shared"), F.first(_least_shared(F.col("size"), F.col("leader.size"), percent)).alias("least"))
+    best = pairs.where("shared >= least").groupBy("b").agg(F.sort_array(F.collect_list(F.struct("shared", "a")), False).alias("best"))
+    return best.select("b", F.explode(F.slice("best", 1, LEADERS)).alias("best")).select("best.a", "b")
+
+
 def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every row, and leave out its text.
 
@@ -220,22 +244,25 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     texts = docs.select(F.col(text).cast("string"))
     first = written(_first_elements(texts, elements, percent), "set-elements")
 
-    # Each set meets the one that comes first in most of its elements' lists. This only has to find
-    # most links, so pairs that have too few lists like that in common wait for the second look.
-    leaders = first.groupBy("element").agg(F.min(F.struct("size", "set")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    lists = leaders.select("element")
-    stars = (first.join(leaders, "element").where(F.col("set") != F.col("leader.set"))
-             .groupBy(F.col("set").alias("b"), F.col("leader.set").alias("a")).agg(
-                 F.count("*").alias("shared"), F.first(_least_shared(F.col("size"), F.col("leader.size"), percent)).alias("least"))
-             .where("shared >= least").groupBy("b").agg(F.max(F.struct("shared", "a")).alias("top")).select("top.a", "b"))
-    links = written(_similar_pairs(texts, stars, percent), "set-links")
-    groups = connected_components(links)
+    lists = first.groupBy("element").count().where("count > 1").select("element")
+    first = written(first.join(lists, "element", "left_semi"), "set-elements")
+    links, groups, open_pairs = None, None, None
+    for turn in itertools.count():
+        grouped = first.withColumn("group", F.col("set")) if groups is None else written(
+            first.join(groups, F.col("set") == F.col("node"), "left").select(
+                "element", "set", "size", F.coalesce("component", "set").alias("group")), "set-elements")
+        largest = grouped.groupBy("element", "group").count().groupBy("element").agg(
+            F.max(F.struct("count", "group")).alias("top"), F.sum("count").alias("n"), F.count("*").alias("groups")).where("groups > 1")
+        if groups is not None:
+            before, (open_pairs, rows) = open_pairs, largest.select(
+                F.sum(F.expr("(n - top.count) * n").cast("double")), F.sum("n")).first()
+            if not rows or open_pairs <= OPEN_PAIRS * rows or before and open_pairs > before / 2:
+                break
+        found = _similar_pairs(texts, _pairs_with_leaders(grouped, turn, percent), percent)
+        links = written(found if links is None else links.union(found), "set-links")
+        groups = connected_components(links)
 
     # in each list, only the sets outside of its largest group still have partners to find
-    grouped = written(first.join(lists, "element", "left_semi").join(groups, F.col("set") == F.col("node"), "left").select(
-        "element", "set", "size", F.coalesce("component", "set").alias("group")), "set-elements")
-    largest = grouped.groupBy("element", "group").count().groupBy("element").agg(
-        F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
     mixed = grouped.join(largest.select("element", F.col("top.group").alias("top")), "element")
     other = mixed.where("group != top").select("element", F.col("set").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
     once = (F.col("group") == F.col("top")) | (F.col("a") < F.col("set"))
