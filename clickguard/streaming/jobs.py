@@ -141,9 +141,11 @@ def bucketed_alerts_stream(records: DataFrame, prefixes: DataFrame, min_displays
         F.lit("event").alias("_kind"), "detector", "key_type", "key", *columns,
         F.col("timestamp").alias("second"), F.lit(None).cast("long").alias("n_before"),
         F.lit(None).cast("long").alias("d_before"), "event_time")
+    # A null would turn an integer column into floats in pandas, which round large offsets.
     pref = prefixes.select(
         F.lit("prefix").alias("_kind"), "detector", "key_type", "key",
-        *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in columns],
+        *[F.lit(0 if isinstance(events.schema[c].dataType, T.IntegralType) else None)
+          .cast(events.schema[c].dataType).alias(c) for c in columns],
         "second", "n_before", "d_before", F.lit(None).cast("timestamp").alias("event_time"))
     grouped = (events.unionByName(pref).withWatermark("event_time", delay)
                .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))
@@ -290,16 +292,17 @@ def small_then_large_stream(attempts: DataFrame, previous: DataFrame, small: flo
     """Stage 2: the small-then-large rule per attempt, grouped by account and minute salt."""
     ship_package(attempts.sparkSession)
     columns = ["attempt_id", "account_id", "ts_ms", "amount"]
+    # Ids are never null here: a null would turn them into floats in pandas, which round large ids.
     rows = attempts.select(F.lit("attempt").alias("_kind"), *columns,
                            F.floor(F.col("ts_ms") / 1000).alias("second"),
                            F.lit(None).cast("long").alias("prev_ts_ms"),
-                           F.lit(None).cast("long").alias("prev_attempt_id"),
+                           F.lit(0).cast("long").alias("prev_attempt_id"),
                            F.lit(None).cast("double").alias("prev_amount"),
                            F.timestamp_millis("ts_ms").alias("event_time"))
-    heads = previous.select(F.lit("prefix").alias("_kind"), F.lit(None).cast("long").alias("attempt_id"),
+    heads = previous.select(F.lit("prefix").alias("_kind"), F.lit(0).cast("long").alias("attempt_id"),
                             "account_id", F.lit(None).cast("long").alias("ts_ms"),
                             F.lit(None).cast("double").alias("amount"), "second", "prev_ts_ms",
-                            "prev_attempt_id", "prev_amount",
+                            F.coalesce("prev_attempt_id", F.lit(0)).alias("prev_attempt_id"), "prev_amount",
                             F.lit(None).cast("timestamp").alias("event_time"))
     grouped = (rows.unionByName(heads).withWatermark("event_time", delay)
                .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))

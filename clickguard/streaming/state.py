@@ -162,7 +162,7 @@ def small_then_large_bucket_function(columns: Sequence[str], out_columns: Sequen
         for h in heads:
             for sec, t, i, a in zip(h["second"].astype(np.int64).tolist(), h["prev_ts_ms"].tolist(),
                                     h["prev_attempt_id"].tolist(), h["prev_amount"].tolist()):
-                prefix[sec] = (None if pd.isna(t) else int(t), None if pd.isna(i) else int(i),
+                prefix[sec] = (None if pd.isna(t) else int(t), None if pd.isna(t) else int(i),
                                None if pd.isna(a) else float(a))
         wm = state.getCurrentWatermarkMs()
         kept = None
