@@ -47,10 +47,10 @@ LEVELS = np.unique(np.concatenate([np.arange(1, EXACT + 1), np.floor(EXACT * GRO
 
 
 class Filter(NamedTuple):
-    """Bits in blocks of ``bits`` bits each."""
+    """Bits in 64-bit cells, ``size`` cells to a block."""
 
-    words: np.ndarray
-    bits: int
+    cells: np.ndarray
+    size: int
 
 
 class Model(NamedTuple):
@@ -82,28 +82,25 @@ def pair_codes(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return X.mix(before * np.uint64(0xD1342543DE82EF95) + token)
 
 
-def _members(code: np.ndarray, step: np.ndarray | int) -> np.ndarray:
-    """What stands for an entry's count reaching a step; each probe after the first mixes it once more."""
-    return X.mix(code + np.asarray(step, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-
-def _bit(member: np.ndarray, block: np.ndarray, bits: int) -> np.ndarray:
-    return block * bits + ((member >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
+def _place(code: np.ndarray, level: np.ndarray | int, block: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cell and bits of what stands for an entry's count reaching a step: one cell, so one look, for all probes."""
+    member = X.mix(code + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    bits = np.zeros(len(member), dtype=np.uint64)
+    for i in range(PROBES):
+        bits |= np.uint64(1) << (member >> np.uint64(6 * i) & np.uint64(63))
+    return block * size + ((member >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64), bits
 
 
 def block_of(code: np.ndarray) -> np.ndarray:
     return code >> np.uint64(64 - BLOCKS.bit_length() + 1)
 
 
-def insert(words: np.ndarray, code: np.ndarray, step: np.ndarray, bits: int, first_block: int) -> None:
+def insert(cells: np.ndarray, code: np.ndarray, step: np.ndarray, size: int, first_block: int) -> None:
     """Set the bits of steps 1 to ``step`` of each entry, in an array that begins at ``first_block``."""
     which = np.repeat(np.arange(len(code)), step)
     level = np.arange(len(which)) - np.repeat(np.cumsum(step) - step, step)
-    member, block = _members(code[which], level), block_of(code[which]).astype(np.int64) - first_block
-    for _ in range(PROBES):
-        at = _bit(member, block, bits)
-        np.bitwise_or.at(words, at >> 3, (1 << (at & 7)).astype(np.uint8))
-        member = X.mix(member)
+    at, bits = _place(code[which], level, block_of(code[which]).astype(np.int64) - first_block, size)
+    np.bitwise_or.at(cells, at, bits)
 
 
 def look_up(table: Filter, code: np.ndarray) -> np.ndarray:
@@ -111,13 +108,11 @@ def look_up(table: Filter, code: np.ndarray) -> np.ndarray:
     step = np.zeros(len(code), dtype=np.int64)
     left, block = np.arange(len(code)), block_of(code).astype(np.int64)
     for level in range(len(LEVELS)):
-        member = _members(code[left], level)
-        for _ in range(PROBES):  # most entries that are missing show it at the first probe
-            at = _bit(member, block[left], table.bits)
-            found = (table.words[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            left, member = left[found], X.mix(member[found])
-        if not len(left):
+        at, bits = _place(code, level, block, table.size)
+        found = np.flatnonzero(table.cells[at] & bits == bits)
+        if not len(found):
             break
+        left, code, block = left[found], code[found], block[found]
         step[left] = level + 1
     return np.concatenate([[0.0], LEVELS])[step]
 
@@ -168,7 +163,7 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
         if members * BITS_PER_MEMBER > MAX_BITS:
             least = max(least, row.n + 1)
             members -= row.entries * row.step * (share if row.kind else 1)
-    bits = max(64, int(members * BITS_PER_MEMBER * 1.05) // BLOCKS // 64 * 64 + 64)
+    size = int(members * BITS_PER_MEMBER * 1.05) // BLOCKS // 64 + 1
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, np.ndarray] = {}
@@ -180,37 +175,36 @@ def train_model(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
             edges = np.flatnonzero(np.diff(home[order], prepend=-1))
             for part in np.split(order, edges[1:]) if len(order) else ():
                 block = int(home[part[0]])
-                words = blocks.setdefault(block, np.zeros(bits // 8, np.uint8))
-                insert(words, code[part], level[part], bits, block)
-        for block, words in blocks.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([words.tobytes()], pa.binary())], ["block", "words"])
+                cells = blocks.setdefault(block, np.zeros(size, np.uint64))
+                insert(cells, code[part], level[part], size, block)
+        for block, cells in blocks.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([cells.tobytes()], pa.binary())], ["block", "cells"])
 
     # words and pairs go to their block of the filter, so that one task sets all of its bits
     entries = _count(docs).repartition("block").groupBy("block", "code").agg(F.sum("n").alias("n"))
-    filled = entries.where(F.col("n") >= least).mapInArrow(build, "block int, words binary")
-    words = np.zeros(BLOCKS * bits // 8, dtype=np.uint8)
+    # written first: a local iterator alone would have the blocks built one partition after the other
+    filled = written(entries.where(F.col("n") >= least).mapInArrow(build, "block int, cells binary"), "count-filter")
+    cells = np.zeros(BLOCKS * size, dtype=np.uint64)
     for row in filled.toLocalIterator():
-        words[row.block * bits // 8:(row.block + 1) * bits // 8] = np.frombuffer(row.words, np.uint8)
-
-    del filled, entries
-    release_exchanges(spark)
+        cells[row.block * size:(row.block + 1) * size] = np.frombuffer(row.cells, np.uint64)
 
     often = counts.where(F.col("n") * FREQUENT_WORDS >= tokens).toArrow()
     code, n = (often.column(i).to_numpy() for i in (0, 1))
     order = np.argsort(code.astype(np.int64).view(np.uint64))
     discount = total.once / max(1, total.once + 2 * total.twice)
-    return Model(Filter(words, bits), tokens, total.vocabulary, discount, total.texts or 0,
+    return Model(Filter(cells, size), tokens, total.vocabulary, discount, total.texts or 0,
                  code.astype(np.int64).view(np.uint64)[order], n[order]), counts
 
 
-def log_probabilities(model: Model, before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """log10 of the model's probability of each token after the one before it."""
-    words, which = np.unique(np.concatenate([before, token]), return_inverse=True)
-    count = look_up(model.filter, words)
-    count[words == START] = model.texts
-    history, seen = count[which[:len(before)]], count[which[len(before):]]
-    pairs, which = np.unique(pair_codes(before, token), return_inverse=True)
-    both = np.minimum(look_up(model.filter, pairs)[which], np.minimum(seen, history))
+def log_probabilities(model: Model, before: np.ndarray, words: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """log10 of the model's probability of each token ``words[which]`` after the one before it.
+
+    The tokens are those of whole texts in order, so each but a text's first follows its neighbour.
+    """
+    seen = look_up(model.filter, words)[which]
+    history = np.where(before == START, model.texts, np.roll(seen, 1))
+    pairs, at = np.unique(pair_codes(before, words[which]), return_inverse=True)
+    both = np.minimum(look_up(model.filter, pairs)[at], np.minimum(seen, history))
     d, v = model.discount, model.vocabulary
     alone = (np.maximum(seen - d, 0) + d * v / (v + 1)) / model.tokens if d and model.tokens else (seen + 1) / (model.tokens + v + 1)
     return np.log10((both + STRENGTH * alone) / (history + STRENGTH))
@@ -242,10 +236,13 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, text: str = "t
         for batch in batches:
             for block in X.text_blocks(batch.column(len(kept))):
                 row, token, before = tokens_of(block)
-                at = np.minimum(np.searchsorted(m.frequent, token), max(0, len(m.frequent) - 1))
-                known = m.frequent[at] == token if len(m.frequent) else np.zeros(len(token), dtype=bool)
-                base = np.where(known, np.log10(m.counts[at] + 1.0), 0.0) if len(m.frequent) else np.zeros(len(token))
-                total = [np.bincount(row, weights=w, minlength=block.rows) for w in (known, base, log_probabilities(m, before, token))]
+                words, which = np.unique(token, return_inverse=True)
+                at = np.minimum(np.searchsorted(m.frequent, words), max(0, len(m.frequent) - 1))
+                known = m.frequent[at] == words if len(m.frequent) else np.zeros(len(words), dtype=bool)
+                base = np.where(known, np.log10(m.counts[at] + 1.0), 0.0) if len(m.frequent) else np.zeros(len(words))
+                known, base = known[which], base[which]
+                total = [np.bincount(row, weights=w, minlength=block.rows)
+                         for w in (known, base, log_probabilities(m, before, words, which))]
                 size = np.bincount(row, minlength=block.rows)
                 rare = pa.array(token[~known].view(np.int64))
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=block.rows))])
