@@ -61,8 +61,9 @@ def shingle_sets(block: X.Block, words: int = WORDS) -> Sets:
     keep = (start + words <= last) | (start == first[spans.row])
     start, row = start[keep], spans.row[keep]
     runs = X.range_hashes(code, start, np.minimum(start + words, last[keep]))
-    order = np.lexsort((runs, row))
-    runs, row = runs[order], row[order]
+    edges = np.searchsorted(row, np.arange(block.rows + 1))
+    for i in np.flatnonzero(np.diff(edges) > 1):  # many small sorts take a fraction of one by row and run
+        runs[edges[i]:edges[i + 1]].sort()
     new = np.append(True, (runs[1:] != runs[:-1]) | (row[1:] != row[:-1]))[:len(runs)]
     runs, row = runs[new], row[new]
     offsets = np.searchsorted(row, np.arange(block.rows + 1))
@@ -158,9 +159,12 @@ def _first_elements(texts: DataFrame, elements: int, percent: int) -> DataFrame:
     return texts.mapInArrow(choose, "element long, set long, size int").distinct()
 
 
-def _needed_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The elements of the sets in ``wanted``, and of a few more that share their bits."""
-    slots = wanted.select(F.shiftrightunsigned("set", 64 - TABLE_BITS).alias("slot")).select(
+def _needed_sets(texts: DataFrame, sources: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The elements of the sets in ``wanted``, and of a few more that share their bits.
+
+    ``sources`` names a text for each set by its hash, so that no other text is cut into runs again.
+    """
+    slots = sources.join(wanted.distinct(), "set", "left_semi").select(F.shiftrightunsigned("text_hash", 64 - TABLE_BITS).alias("slot")).select(
         F.expr("slot div 32768").alias("bucket"), (F.col("slot") % 32768).alias("bit"))
     table = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
     for row in slots.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
@@ -169,9 +173,9 @@ def _needed_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # a task sends each set once
-        for _, _, size, sets in _blocks(batches):
-            hit = np.flatnonzero(_has(shared.value, _slot(sets.signature)) & (size > 0))
-            hit = np.array([i for i in hit if not (s := int(sets.signature[i])) in sent and not sent.add(s)], dtype=np.int64)
+        needed = (b.filter(pa.array(_has(shared.value, _slot(b.column(1).to_numpy().view(np.uint64))))) for b in batches)
+        for _, _, size, sets in _blocks(needed):
+            hit = np.array([i for i in np.flatnonzero(size) if not (s := int(sets.signature[i])) in sent and not sent.add(s)], dtype=np.int64)
             values = pa.array(X.gather_ranges(sets.codes, sets.offsets[hit], size[hit]).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum(size[hit])])
             yield pa.RecordBatch.from_arrays(
@@ -191,10 +195,10 @@ def _least_shared(size: Column, other: Column, percent: int) -> Column:
     return F.when(100 * small >= percent * large, F.greatest(least, F.lit(1)))
 
 
-def _similar_pairs(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _similar_pairs(texts: DataFrame, sources: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough; only their sets are exchanged."""
     pairs = written(pairs, "set-pairs")
-    sets = written(_needed_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("set"))), "sets")
+    sets = written(_needed_sets(texts, sources, pairs.select(F.explode(F.array("a", "b")).alias("set"))), "sets")
     left = sets.select(F.col("set").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("set").alias("b"), F.col("elements").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("left", "right")))
@@ -229,7 +233,10 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     """
     ship_package(docs.sparkSession)
     kept = [c for c in docs.columns if c not in (text, "n_shingles", "component_id")]
-    schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField("n_shingles", T.LongType()), T.StructField("_set", T.LongType())])
+    schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField("n_shingles", T.LongType()), T.StructField("_set", T.LongType()),
+                           T.StructField("_text_hash", T.LongType())])
+    string = F.col(text).cast("string")
+    texts = docs.select(string.alias("text"), F.xxhash64(string).alias("text_hash"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,12 +244,13 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
                 sets = shingle_sets(block)
                 rows = batch.slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays([
-                    *rows.columns[:-1], pa.array(np.diff(sets.offsets)), pa.array(sets.signature.view(np.int64))], schema.names)
+                    *rows.columns[:-2], pa.array(np.diff(sets.offsets)), pa.array(sets.signature.view(np.int64)),
+                    rows.columns[-1]], schema.names)
 
-    signed = written(docs.select(*kept, text).mapInArrow(sign, schema), "set-signatures")
+    signed = written(docs.select(*kept, string, F.xxhash64(string)).mapInArrow(sign, schema), "set-signatures")
+    sources = signed.groupBy(F.col("_set").alias("set")).agg(F.min("_text_hash").alias("text_hash"))
     elements = signed.agg(F.sum("n_shingles")).first()[0] or 0
-    texts = docs.select(F.col(text).cast("string"))
-    first = written(_first_elements(texts, elements, percent), "set-elements")
+    first = written(_first_elements(texts.select("text"), elements, percent), "set-elements")
 
     lists = first.groupBy("element").count().where("count > 1").select("element")
     first = written(first.join(lists, "element", "left_semi"), "set-elements")
@@ -258,7 +266,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
                 F.sum(F.expr("(n - top.count) * n").cast("double")), F.sum("n")).first()
             if not rows or open_pairs <= OPEN_PAIRS * rows or before and open_pairs > before / 2:
                 break
-        found = _similar_pairs(texts, _pairs_with_leaders(grouped, turn, percent), percent)
+        found = _similar_pairs(texts, sources, _pairs_with_leaders(grouped, turn, percent), percent)
         links = written(found if links is None else links.union(found), "set-links")
         groups = connected_components(links)
 
@@ -270,7 +278,7 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
              .groupBy(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).agg(
                  F.count("*").alias("shared"), F.first(_least_shared(F.col("size"), F.col("a_size"), percent)).alias("least"))
              .where("shared >= least").select("a", "b"))
-    groups = connected_components(links.union(_similar_pairs(texts, pairs, percent)))
+    groups = connected_components(links.union(_similar_pairs(texts, sources, pairs, percent)))
 
     named = signed.join(groups, F.col("_set") == F.col("node"), "left").withColumn("_group", F.when(
         F.col("n_shingles") > 0, F.coalesce("component", "_set"))).drop("node", "component")
