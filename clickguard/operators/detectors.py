@@ -107,6 +107,35 @@ def fraud_alerts(events: DataFrame, ctr_horizon_s: int = CTR_HORIZON_S,
             .select("detector", "key_type", "key", "seq", *WIRE_FIELDS))
 
 
+def ctr_threshold_sweep(events: DataFrame, horizons_s: Sequence[int] = (60, CTR_HORIZON_S),
+                        min_displays: Sequence[int] = (MIN_DISPLAYS, 16), rates_pct: Sequence[int] = (10, 20, 50),
+                        key_types: Sequence[str] = ("ip", "uid")) -> DataFrame:
+    """Alerts and alerting keys that the rate detector would give under every setting.
+
+    The counters depend on the horizon alone, so all settings share them. A
+    setting under which nothing alerts has a row of zeros.
+    """
+    common = math.lcm(*horizons_s)
+    counters = F.array(*[F.struct(F.lit(k).alias("key_type"), F.lit(h).alias("horizon_s"), F.col(k).cast("string").alias("key"),
+                                  F.lit(common // h).alias("scale")) for k in key_types for h in horizons_s])
+    rows = (events.where(F.col("timestamp").isNotNull())
+            .select("seq", "timestamp", is_type("display").alias("_is_display"), F.explode(counters).alias("_c"))
+            .where(F.col("_c.key").isNotNull())
+            .select("seq", "_c.key_type", "_c.horizon_s", "_c.key", "_is_display", (F.col("timestamp") * F.col("_c.scale")).alias("_t")))
+    counted = expiring_counters(rows, ["key_type", "horizon_s", "key"], "_t", common, ["seq"], "_is_display")
+    limits = F.array(*[F.struct(F.lit(d).alias("min_displays"), F.lit(r).alias("rate_pct")) for d in min_displays for r in rates_pct])
+    setting = ["key_type", "horizon_s", "min_displays", "rate_pct"]
+    hits = (counted.where(F.col("displays") >= min(min_displays)).select("*", F.inline(limits))
+            .where((F.col("displays") >= F.col("min_displays"))
+                   & (_rate(F.col("clicks"), F.col("displays")) > F.col("rate_pct") / F.lit(100.0))))
+    found = (hits.groupBy(*setting, "key").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy(*setting).agg(F.sum("_n").alias("alerts"), F.count(F.lit(1)).alias("keys")))
+    grid = events.sparkSession.createDataFrame(
+        [(k, h, d, r) for k in key_types for h in horizons_s for d in min_displays for r in rates_pct],
+        "key_type string, horizon_s int, min_displays int, rate_pct int")
+    return grid.join(found, setting, "left").fillna(0, ["alerts", "keys"])
+
+
 def short_ctr_alert_ids(events: DataFrame, key: str = "uid", horizon_s: int = 60,
                         min_displays: int = MIN_DISPLAYS, max_rate: float = MAX_RATE) -> DataFrame:
     """The one-minute variant: ctr alerts with a one-minute horizon, as ip-derived ids."""

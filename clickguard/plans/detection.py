@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.events import WIRE_FIELDS, alert_id_from_ip
 from clickguard.operators import detectors as D
-from clickguard.operators import counters
+from clickguard.operators import counters, verdicts
 from clickguard.session import new_run_folder
 from clickguard.sources.sinks import alert_lines, write_alert_lines, write_alert_outputs
 from clickguard.sources.tables import read_table
@@ -147,3 +147,28 @@ def payment_attempts_per_account_distribution(spark: SparkSession, data_dir: str
     """How many accounts make exactly n payment attempts (sizes the card-testing rule)."""
     from clickguard.operators.profiling import count_distribution
     return count_distribution(read_table(spark, data_dir, "payment_attempts"), "account_id", "attempt_id")
+
+
+def ctr_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and offenders under each setting of the rate detector, to choose the live thresholds."""
+    return D.ctr_threshold_sweep(_events(spark, data_dir))
+
+
+def click_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every archived click as valid or suspect, with the reasons, so that only valid ones are paid for.
+
+    Valid and suspect clicks are separate outputs (``valid=true`` and
+    ``valid=false``) under ``output``; a rerun into the same folder replaces both.
+    """
+    out = output or new_run_folder(spark, "click_verdicts")
+    judged = verdicts.click_verdicts(_events(spark, data_dir), read_table(spark, data_dir, "blocked_uids"))
+    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("valid").parquet(out)
+    return spark.read.schema(judged.schema).parquet(out).select(*judged.columns)
+
+
+def block_list_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The block list with repeated entries merged and the traffic's heavy clickers added, written as a table."""
+    out = output or new_run_folder(spark, "block_list_refresh")
+    refreshed = verdicts.refreshed_block_list(_events(spark, data_dir), read_table(spark, data_dir, "blocked_uids"))
+    refreshed.write.mode("overwrite").parquet(out)
+    return spark.read.schema(refreshed.schema).parquet(out)
