@@ -47,6 +47,21 @@ def test_scores_and_exact_base(spark):
     assert rows[0].score > rows[0].base_score
 
 
+def test_scores_do_not_depend_on_how_the_filter_is_held(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [_text(rng, kind, 30) for kind in SYLLABLES for _ in range(20)] + [None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+
+    def scores():
+        rows = lm_scoring.score_texts(df, *lm_scoring.train_model(df)).collect()
+        assert len(rows) == len(texts)
+        return {r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows}
+
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "MAX_BITS", 1 << 10)
+    assert scores() == whole
+
+
 def test_similar_sets_equal_all_pairs(spark):
     rng = random.Random(4)
     texts = [None, "", "one two", "ONE two", "one two three"]
