@@ -102,6 +102,10 @@ PLAIN = [
 ]
 
 
+#: Words that many texts without a notice hold: keywords only of phrases that have no other.
+EVERYDAY = frozenset("under by to the public european business open free source software this".split())
+
+
 def _pattern(phrase: str) -> str:
     """Regular expression over words that each have a space on both sides."""
     out = ""
@@ -115,7 +119,7 @@ def _pattern(phrase: str) -> str:
 
 def _rule(label: str, phrase: str) -> Rule:
     fixed = [w for w in phrase.split() if not re.search(r"[(/]", w)]
-    return Rule(label, f" {max(fixed, key=len)} ", _pattern(phrase))
+    return Rule(label, max(fixed, key=lambda w: (w not in EVERYDAY, len(w))), _pattern(phrase))
 
 
 def _version_words(version: str) -> str:

@@ -1,7 +1,6 @@
 """Licence notices in whole texts, found by ordered signature rules.
 
-Only texts that hold a stem such as ``licen`` are looked at closely, and there only
-the rules whose keyword occurs. Where matches overlap, one inside another gives way,
+Only the rules whose keyword a text holds are searched for in it. Where matches overlap, one inside another gives way,
 and of two that merely touch the earlier rule wins. All of it is Spark SQL
 expressions on each row: nothing is exchanged.
 """
@@ -19,19 +18,23 @@ _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Phrases that every scan reports, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: A text without any of these, and without ``cc by``, holds no phrase and is not searched for rules.
-STEMS = ("licen", "gpl", "reserved", "copyright", "public domain", "creativecommons", "unencumbered",
-         "permission", "redistribution", "proprietary", "apache", "mozilla", "cc0")
-
 
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _detections(words: Column) -> Column:
+def _keywords() -> list[str]:
+    """A word of every rule and phrase: a text without any of them holds none."""
+    return sorted({r.keyword for r in license_rules()} | {"cc", "general", "reserved"})
+
+
+def _detections(words: Column, present: Column) -> Column:
     """Matches of all rules: start and end (characters), rule number and label, in order of start."""
-    rules = F.array(*[F.struct(F.lit(i).alias("number"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
-                               F.lit(r.pattern).alias("pattern")) for i, r in enumerate(license_rules())])
+    by_keyword: dict[str, list[Column]] = {}
+    for i, r in enumerate(license_rules()):
+        by_keyword.setdefault(r.keyword, []).append(
+            F.struct(F.lit(i).alias("number"), F.lit(r.label).alias("label"), F.lit(r.pattern).alias("pattern")))
+    groups = F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*rules).alias("rules")) for k, rules in by_keyword.items()])
 
     def places(rule: Column) -> Column:
         found = F.regexp_extract_all(words, rule["pattern"], F.lit(0))
@@ -45,8 +48,8 @@ def _detections(words: Column) -> Column:
                 (-done["at"] - F.length(part["gap"]) - F.length(part["match"])).alias("past"),
                 rule["number"].alias("number"), rule["label"].alias("label"))))).alias("found")), lambda done: done["found"])
 
-    likely = F.filter(rules, lambda r: F.contains(words, r["keyword"]))
-    return F.array_sort(F.flatten(F.transform(likely, places)))
+    likely = F.filter(groups, lambda g: F.array_contains(present, g["keyword"]))
+    return F.array_sort(F.flatten(F.transform(F.flatten(F.transform(likely, lambda g: g["rules"])), places)))
 
 
 def _resolved(detections: Column) -> Column:
@@ -78,15 +81,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     replaced; repeated rows are scanned each on its own.
     """
     raw = F.coalesce(F.col(text), F.lit(""))
-    lowered = F.col("_lowered")
-    gate = F.contains(lowered, F.lit("cc")) & F.rlike(lowered, F.lit(f"cc{_BETWEEN}by"))
-    for stem in STEMS:
-        gate |= F.contains(lowered, F.lit(stem))
-    # each word with a space on both sides, so that neighbours share none
-    spaced = F.trim(F.regexp_replace(lowered, _BETWEEN, "  "))
-    docs = docs.withColumn("_lowered", F.lower(raw)).withColumns({
-        "n_words": F.size(F.array_remove(F.split("_lowered", _BETWEEN, -1), "")).cast("long"),
-        "_words": F.when(gate, F.concat(F.lit(" "), spaced, F.lit(" "))),
+    docs = docs.withColumn("_split", F.array_remove(F.split(F.lower(raw), _BETWEEN, -1), ""))
+    docs = docs.withColumn("_present", F.array_intersect(F.array(*map(F.lit, _keywords())), F.col("_split"))).withColumns({
+        "n_words": F.size("_split").cast("long"),
+        # each word with a space on both sides, so that neighbours share none
+        "_words": F.when(F.size("_present") > 0, F.concat(F.lit(" "), F.array_join("_split", "  "), F.lit(" "))),
     })
     words = F.col("_words")
     marks = {p: F.lit("".join(f" {w} " for w in p.split())) for p in PHRASES}
@@ -100,14 +99,14 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         "first_word": F.least(*first.values()).cast("long"),
         "last_word": F.greatest(*last.values()).cast("long"),
         "_base": F.coalesce(base, F.array().cast("array<string>")),
-        "_found": F.when(words.isNotNull(), _resolved(_detections(words))),
+        "_found": F.when(words.isNotNull(), _resolved(_detections(words, F.col("_present")))),
     })
     labels = F.array_union("_base", F.coalesce(F.col("_found.labels"), F.array().cast("array<string>")))
     return docs.withColumns({
         "base_labels": F.array_join(F.array_sort("_base"), ","),
         "labels": F.array_join(F.array_sort(labels), ","),
         "score": F.coalesce(F.col("_found.covered") / F.length(words), F.lit(0.0)),
-    }).drop("_lowered", "_words", "_base", "_found")
+    }).drop("_split", "_present", "_words", "_base", "_found")
 
 
 def _text(phrase: str) -> str:

@@ -77,6 +77,13 @@ def test_license_phrases_and_rules(docs):
     assert (rows[0].n_words, rows[0].first_word, rows[0].labels, rows[0].score) == (0, None, "", 0.0)
 
 
+def test_every_license_rule_is_found_without_other_words_about_licences(spark):
+    notices = {"Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa-4.0", "released under the MIT": "mit", "3-clause BSD": "bsd-3-clause",
+               "MPL 2.0": "mpl-2.0", "EPL 2.0": "epl-2.0", "dedicated to the public-\ndomain": "public-domain", "under a tree": ""}
+    df = spark.createDataFrame(list(notices.items()), "text string, want string")
+    assert [(r.text, r.labels) for r in license_scan.scan_licenses(df).collect()] == list(notices.items())
+
+
 def test_repetition_counts_equal_brute_force(docs):
     for r in quality_rules.measure_texts(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
