@@ -4,7 +4,7 @@ A streaming parser turns a page into lines, one for each block of text. Article
 text has many characters for each tag; menus and link lists have few. The ratios
 are smoothed over neighbouring lines with a Gaussian, so that a short paragraph
 between long ones counts as text, and the lines above a threshold taken from the
-page itself show where the article is. Elements that say what they are (``nav``,
+page itself show which element holds the article; all text in it is kept. Elements that say what they are (``nav``,
 ``footer``, ``class="comments"``) count as no text at all.
 """
 
@@ -33,6 +33,8 @@ SKIPPED_WORDS = frozenset(
     "signup login search footer masthead copyright complementary contentinfo".split())
 #: Words that mark a wrapper of the whole page or article, whatever else its class says.
 WRAPPER_WORDS = frozenset("content article main wrap wrapper container page post entry body layout site".split())
+#: Elements that can hold a whole article.
+CONTAINERS = frozenset("article main section div center".split())
 #: Elements after which a new block of text begins.
 BLOCKS = frozenset("address article aside blockquote body center dd details div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody "
@@ -46,10 +48,10 @@ SIGMA = 1.0
 
 
 class _Line:
-    __slots__ = ("text", "tags", "linked", "path", "heading")
+    __slots__ = ("text", "tags", "linked", "path")
 
-    def __init__(self, path: tuple[int, ...], heading: bool):
-        self.text, self.tags, self.linked, self.path, self.heading = [], 0, 0, path, heading
+    def __init__(self, path: tuple[int, ...]):
+        self.text, self.tags, self.linked, self.path = [], 0, 0, path
 
 
 class PageParser(HTMLParser):
@@ -59,6 +61,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.articles: set[int] = set()
+        self.containers: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []  # tag, number, skipped
         self._count = 0
         self._new_line = True
@@ -96,6 +99,8 @@ class PageParser(HTMLParser):
         skipped = bool(self._open and self._open[-1][2]) or self._skips(tag, attrs)
         if tag in ("article", "main") and not skipped:
             self.articles.add(self._count)
+        if tag in CONTAINERS:
+            self.containers.add(self._count)
         self._open.append((tag, self._count, skipped))
 
     def _close(self, tag: str) -> None:
@@ -117,8 +122,7 @@ class PageParser(HTMLParser):
         if self._new_line:
             if data.isspace():
                 return
-            tags = [t for t, _, _ in self._open]
-            self.lines.append(_Line(tuple(n for _, n, _ in self._open), bool({"h1", "h2"} & set(tags))))
+            self.lines.append(_Line(tuple(n for _, n, _ in self._open)))
             self._new_line = False
         line = self.lines[-1]
         line.text.append(data)
@@ -159,13 +163,16 @@ def main_text(html: str | None) -> str:
     if articles:
         best = max(weight[n] for n in articles)
         root = max(n for n in articles if weight[n] == best)
-        return "\n".join(text for line, text in lines if root in line.path)
-    # without an article element: from the first dense line, or the headings right before it, to the last
-    first, last = int(np.argmax(dense)), len(dense) - 1 - int(np.argmax(dense[::-1]))
-    while first and lines[first - 1][0].heading:
-        first -= 1
-    return "\n".join(text for i, (line, text) in enumerate(lines[first:last + 1], first)
-                     if near[i] or line.linked * 2 <= len(text))
+        # the articles beside it hold text of the page too; those around it hold no more than it does
+        around = next(line.path for line, _ in lines if root in line.path)
+        roots = {root, *articles}.difference(around[:around.index(root)])
+        return "\n".join(text for line, text in lines if roots.intersection(line.path))
+    # without an article element: the smallest container of all dense lines
+    shared = set.intersection(*[set(line.path) for (line, _), d in zip(lines, dense) if d]) & parser.containers
+    if shared:
+        return "\n".join(text for line, text in lines if max(shared) in line.path)
+    # the article lies right in the page, among its menus: those are lines of links away from dense text
+    return "\n".join(text for (line, text), n in zip(lines, near) if n or line.linked * 2 <= len(text))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

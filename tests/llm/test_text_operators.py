@@ -121,3 +121,14 @@ def test_main_text_leaves_out_what_surrounds_the_article():
             f'<b>A &amp; B</b></article><div id="comments"><p>{long}</p></div><footer>&copy;</footer>')
     assert main_text.main_text(page) == f"Title\nShort.\n{long}A & B"
     assert [main_text.main_text(x) for x in (None, "", "<nav>x</nav>", "<p>x")] == ["", "", "", "x"]
+
+
+def test_main_text_keeps_short_lines_and_every_article():
+    blocks = [c * n for c, n in zip("abcdefghi", (20, 800, 800, 800, 30, 30, 30, 30, 30))]
+    body = "".join(f"<p>{b}</p>" for b in blocks)
+    menu = '<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>'
+    for page in (f"<body>{menu}<div>{body}</div>{menu}", f"<body>{menu}{body}", body):
+        assert main_text.main_text(page).split("\n")[-9:] == blocks
+    assert main_text.main_text(f"<body>{menu}<div>{body}</div>{menu}") == "\n".join(blocks)
+    articles = "".join(f"<article><p>{b}</p><p>End.</p></article>" for b in blocks[1:4])
+    assert main_text.main_text(f"<body><div>{articles}</div>") == "\n".join(f"{b}\nEnd." for b in blocks[1:4])
