@@ -9,7 +9,9 @@ its own.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickguard.llm import texts as X
+from clickguard.llm.bpe import _code_points
 from clickguard.session import ship_package
 
 #: Length of the vectors. The cosine of two unrelated texts is about 1 / sqrt(DIMENSIONS).
@@ -40,23 +43,27 @@ def letter_vectors(dimensions: int = DIMENSIONS) -> np.ndarray:
     return np.random.default_rng(7).integers(0, 2, (CODES, dimensions), dtype=np.int8) * 2 - 1
 
 
+@lru_cache(maxsize=1)
+def _letter_table() -> tuple[np.ndarray, np.ndarray]:
+    """Code of every code point, and whether it is a letter. Marks, such as vowel signs, have codes but are none."""
+    kinds = np.array([unicodedata.category(chr(cp))[0] for cp in range(0x110000)])
+    # letters beyond a-z share the codes from 27 on; neighbours in an alphabet get different ones
+    table = np.where(np.isin(kinds, ["L", "M"]), 27 + np.arange(0x110000) % (CODES - 27), 0).astype(np.uint8)
+    table[97:123] = np.arange(1, 27)
+    return table, kinds == "L"
+
+
 def _letter_codes(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter codes of all texts end to end, each with a 0 before and after; offsets; letters per text."""
     lowered = pc.utf8_lower(pc.fill_null(text.cast(pa.large_string()), ""))
+    table, is_letter = _letter_table()
     counts = []
     codes = []
     for block in X.text_blocks(lowered):
-        at = np.flatnonzero((block.data & 0xC0) != 0x80)
-        lead = block.data[at].astype(np.int64)
-        second = np.append(block.data, 0)[at + 1].astype(np.int64)
-        third = np.append(block.data, [0, 0])[at + 2].astype(np.int64)
-        code = np.where((lead >= 97) & (lead <= 122), lead - 96, 0)
-        # letters beyond a-z share the codes from 27 on; U+0080 to U+00BF, U+00D7, U+00F7 and U+2000 to U+2BFF hold signs
-        wide = (lead >= 0xC3) & ~((lead == 0xC3) & np.isin(second, [0x97, 0xB7])) & ~((lead == 0xE2) & (second < 0xB0))
-        wide &= lead < 0xF0
-        code[wide] = 27 + (lead[wide] * 67 + second[wide] * 5 + np.where(lead[wide] >= 0xE0, third[wide], 0)) % (CODES - 27)
+        chars, at = _code_points(block.data)
+        code = table[chars].astype(np.int64)
         row = X.rows_of(at, block.offsets)
-        counts.append(np.bincount(row[code > 0], minlength=block.rows))
+        counts.append(np.bincount(row[is_letter[chars]], minlength=block.rows))
         length = np.bincount(row, minlength=block.rows) + 2
         ends = np.cumsum(length)
         out = np.zeros(ends[-1], dtype=np.int64)

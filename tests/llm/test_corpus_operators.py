@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from clickguard.llm import decontamination, language_id, lm_scoring, similar_sets
 
 #: Made up for the tests: three invented languages that share letters.
@@ -28,6 +30,12 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.identify_languages(df, nothing).collect()} == {"und"}
 
 
+def test_letters_of_every_script_count_and_signs_do_not():
+    texts = ["\U0001E900\U0001E901", "\U00010330", "\U0001D400", "\u3002", "\uFF01\uFF0C", "\U0001F600", "é1", "\u0915\u093F", None]
+    _, letters = language_id.bundle(pa.array(texts), language_id.letter_vectors())
+    assert letters.tolist() == [2, 1, 1, 0, 0, 0, 1, 1, 0]
+
+
 def test_scores_and_exact_base(spark):
     rng = random.Random(3)
     texts = [_text(rng, "aa", 50) for _ in range(40)]
