@@ -22,9 +22,10 @@ from clickguard.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without a letter go."""
+    """Documents in a language that can be told, which fills a missing ``lang``; those without a letter go."""
     profiles = learn_profiles(docs.where(~held_out(4)))
-    return identify_languages(docs, profiles).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = identify_languages(docs, profiles).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 
+import corpus_pipeline
 from clickguard.llm import decontamination, language_id, lm_scoring, similar_sets
 
 #: Made up for the tests: three invented languages that share letters.
@@ -30,6 +31,14 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.identify_languages(df, nothing).collect()} == {"und"}
 
 
+def test_missing_languages_are_filled(spark):
+    rng = random.Random(8)
+    rows = [(i, _text(rng, k), k if i % 4 else None, k) for i, k in enumerate(list(SYLLABLES) * 20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.with_language(spark, df, "").collect()
+    assert len(found) == len(rows) and all(r.lang == r.source for r in found)
+
+
 def test_letters_of_every_script_count_and_signs_do_not():
     texts = ["\U0001E900\U0001E901", "\U00010330", "\U0001D400", "\u3002", "\uFF01\uFF0C", "\U0001F600", "é1", "\u0915\u093F", None]
     _, letters = language_id.bundle(pa.array(texts), language_id.letter_vectors())
