@@ -23,6 +23,7 @@ from clickguard.llm import (
     main_text,
     quality_rules,
     similar_sets,
+    simhash,
     token_counts,
 )
 from clickguard.sources.tables import read_table
@@ -60,6 +61,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sets.join_similar(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id among its near copies."""
+    found = simhash.join_near_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a document holds a passage of the benchmark; clean documents have no row."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
