@@ -25,45 +25,59 @@ event rows cross the network once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def expiring_counters(df: DataFrame, keys: Sequence[str], time: str, horizon: int | None,
-                      order: Sequence[str], display: str | None = None) -> DataFrame:
+def expiring_counters(df: DataFrame, keys: Sequence[str], time: str, horizon: int | Mapping | None,
+                      order: Sequence[str], display: str | None = None,
+                      wanted: Column | None = None) -> DataFrame:
     """Add ``reset_no``, ``n``, ``displays`` and ``clicks`` to every row.
 
     ``keys`` are the grouping columns, ``time`` a non-null integral column in
     whole units, ``horizon`` the expiry in those units (``None`` never
-    expires), ``order`` the tie-break columns within one time and ``display``
-    a boolean column marking displays (without it displays and clicks are 0
-    and ``n``). Rows whose keys or time are null must be removed by the caller.
+    expires; a mapping gives each value of the first key its own), ``order``
+    the tie-break columns within one time and ``display`` a boolean column
+    marking displays (without it displays and clicks are 0 and ``n``). Rows
+    whose keys or time are null must be removed by the caller. With ``wanted``
+    only those rows are returned; the others, which must come first among
+    equal times, are counted and no more. Counters reach back less than two
+    horizons, so earlier rows may be left out.
     """
     keys = list(keys)
     is_disp = F.col(display).cast("long") if display else F.lit(0).cast("long")
     rows = df.withColumn("_disp", is_disp)
+    known = F.lit(False) if wanted is None else ~wanted
 
-    per_time = rows.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("_cnt"),
-                                             F.sum("_disp").alias("_dcnt"))
-    if horizon is None:
-        per_time = per_time.withColumn("reset_no", F.lit(0).cast("long"))
-    else:
-        older = (Window.partitionBy(*keys).orderBy(time)
-                 .rangeBetween(Window.unboundedPreceding, -int(horizon)))
-        per_time = per_time.withColumn("reset_no", F.coalesce(F.sum("_cnt").over(older), F.lit(0)))
+    per_time = rows.groupBy(*keys, time).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.sum("_disp").alias("_dcnt"),
+        F.count_if(known).alias("_known"), F.sum(F.when(known, F.col("_disp")).otherwise(0)).alias("_dknown"))
+    per_time = per_time.withColumn("reset_no", _older(keys, time, horizon))
     earlier_in_run = (Window.partitionBy(*keys, "reset_no").orderBy(time)
                       .rowsBetween(Window.unboundedPreceding, -1))
     per_time = per_time.select(
         *keys, time, "reset_no",
-        F.coalesce(F.sum("_cnt").over(earlier_in_run), F.lit(0)).alias("_n0"),
-        F.coalesce(F.sum("_dcnt").over(earlier_in_run), F.lit(0)).alias("_d0"))
+        (F.coalesce(F.sum("_cnt").over(earlier_in_run), F.lit(0)) + F.col("_known")).alias("_n0"),
+        (F.coalesce(F.sum("_dcnt").over(earlier_in_run), F.lit(0)) + F.col("_dknown")).alias("_d0"))
 
     same_time = Window.partitionBy(*keys, time).orderBy(*order)
-    out = rows.join(per_time, [*keys, time])
+    out = (rows if wanted is None else rows.where(wanted)).join(per_time, [*keys, time])
     out = (out.withColumn("n", F.col("_n0") + F.row_number().over(same_time))
               .withColumn("displays", F.col("_d0") + F.sum("_disp").over(
                   same_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
               .withColumn("clicks", F.col("n") - F.col("displays")))
     return out.drop("_disp", "_n0", "_d0")
+
+
+def _older(keys: Sequence[str], time: str, horizon: int | Mapping | None) -> Column:
+    """Number of the key's rows at least one horizon before each time."""
+    if horizon is None:
+        return F.lit(0).cast("long")
+    horizons = horizon if isinstance(horizon, Mapping) else {None: horizon}
+    # The frame subtracts the horizon from the time, which must not leave the 64-bit range.
+    in_order = Window.partitionBy(*keys).orderBy(F.greatest(F.col(time), F.lit(max(horizons.values()) - (1 << 63))))
+    counts = [(value, F.sum("_cnt").over(in_order.rangeBetween(Window.unboundedPreceding, -int(h))))
+              for value, h in horizons.items()]
+    return F.coalesce(*[n if value is None else F.when(F.col(keys[0]) == value, n) for value, n in counts], F.lit(0))

@@ -17,8 +17,10 @@ replay gives the same alerts whatever the arrival order.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,39 +74,56 @@ def rapid_click_gap_alerts(clicks: DataFrame, key: str | Column = "uid",
     return rows.where(gap < horizon_s).select("seq", "key", "timestamp", gap.alias("gap"))
 
 
-def fraud_alerts(events: DataFrame, ctr_horizon_s: int = CTR_HORIZON_S,
-                 rapid_horizon_s: int = RAPID_HORIZON_S, min_displays: int = MIN_DISPLAYS,
-                 max_rate: float = MAX_RATE, key_types: Sequence[str] = ("ip", "uid")) -> DataFrame:
-    """The whole live job in one pass: ctr and rapid_click, keyed by ip and by uid.
+class Rule(NamedTuple):
+    """One detector: what it counts, for how long, and when an event alerts.
+
+    With ``max_rate`` a key alerts on each event while it has ``min_displays``
+    displays or more and a higher click-through rate; without it, on each
+    event after its first. ``topic`` limits the input to one stream.
+    """
+
+    detector: str
+    horizon_s: int
+    min_displays: int = 0
+    max_rate: float | None = None
+    topic: str | None = None
+
+    def alerts(self) -> Column:
+        if self.max_rate is None:
+            return F.col("n") > 1
+        return (F.col("displays") >= self.min_displays) & (_rate(F.col("clicks"), F.col("displays")) > F.lit(self.max_rate))
+
+
+CTR = Rule("ctr", CTR_HORIZON_S, MIN_DISPLAYS, MAX_RATE)
+RAPID_CLICK = Rule("rapid_click", RAPID_HORIZON_S, topic="clicks")
+
+
+def fraud_alerts(events: DataFrame, rules: Sequence[Rule] = (CTR, RAPID_CLICK), key_types: Sequence[str] = ("ip", "uid"),
+                 time: str = "timestamp", unit_s: int = 1, order: Sequence[str] = ("seq",),
+                 wanted: Column | None = None) -> DataFrame:
+    """The whole live job in one pass: every rule, keyed by ip and by uid.
 
     Each event is expanded into one row per (detector, key type) it feeds --
-    rapid_click only takes rows of the 'clicks' topic -- and all four outputs
-    share a single shuffle. Times are scaled by ``H / T`` (``H`` the least
-    common multiple of the horizons) so one range frame serves both horizons.
+    a rule for one topic only takes rows of that topic -- and all outputs share
+    a single shuffle. Events follow ``time``, a whole number of which
+    ``unit_s`` make a second, then ``order``. With ``wanted`` only those
+    events can alert, and earlier ones are counted (see ``expiring_counters``).
     """
-    common = math.lcm(ctr_horizon_s, rapid_horizon_s)
     branches = []
     for kt in key_types:
-        branches.append(F.struct(F.lit("ctr").alias("detector"), F.lit(kt).alias("key_type"),
-                                 F.col(kt).cast("string").alias("key"),
-                                 F.lit(common // ctr_horizon_s).alias("scale")))
-        branches.append(F.when(F.col("topic") == "clicks", F.struct(
-            F.lit("rapid_click").alias("detector"), F.lit(kt).alias("key_type"),
-            F.col(kt).cast("string").alias("key"),
-            F.lit(common // rapid_horizon_s).alias("scale"))))
-    rows = (events.where(F.col("timestamp").isNotNull())
-            .select("seq", *WIRE_FIELDS, F.explode(F.array(*branches)).alias("_br"))
+        for rule in rules:
+            branch = F.struct(F.lit(rule.detector).alias("detector"), F.lit(kt).alias("key_type"), F.col(kt).cast("string").alias("key"))
+            branches.append(branch if rule.topic is None else F.when(F.col("topic") == rule.topic, branch))
+    fields = list(dict.fromkeys([*order, *WIRE_FIELDS]))
+    rows = (events.where(F.col(time).isNotNull())
+            .select(*fields, F.col(time).alias("_t"), (F.lit(True) if wanted is None else wanted).alias("_wanted"),
+                    F.explode(F.array(*branches)).alias("_br"))
             .where(F.col("_br").isNotNull() & F.col("_br.key").isNotNull())
-            .select("_br.detector", "_br.key_type", "_br.key", "seq", *WIRE_FIELDS,
-                    (F.col("timestamp") * F.col("_br.scale")).alias("_t"),
-                    is_type("display").alias("_is_display")))
-    counted = expiring_counters(rows, ["detector", "key_type", "key"], "_t", common, ["seq"],
-                                "_is_display")
-    ctr_hit = ((F.col("detector") == "ctr") & (F.col("displays") >= min_displays)
-               & (_rate(F.col("clicks"), F.col("displays")) > F.lit(max_rate)))
-    rapid_hit = (F.col("detector") == "rapid_click") & (F.col("n") > 1)
-    return (counted.where(ctr_hit | rapid_hit)
-            .select("detector", "key_type", "key", "seq", *WIRE_FIELDS))
+            .select("_br.detector", "_br.key_type", "_br.key", *fields, "_t", "_wanted", is_type("display").alias("_is_display")))
+    counted = expiring_counters(rows, ["detector", "key_type", "key"], "_t", {r.detector: r.horizon_s * unit_s for r in rules}, order,
+                                "_is_display", None if wanted is None else F.col("_wanted"))
+    hit = reduce(or_, [(F.col("detector") == r.detector) & r.alerts() for r in rules])
+    return counted.where(hit).select("detector", "key_type", "key", *fields)
 
 
 def ctr_threshold_sweep(events: DataFrame, horizons_s: Sequence[int] = (60, CTR_HORIZON_S),
@@ -115,14 +134,13 @@ def ctr_threshold_sweep(events: DataFrame, horizons_s: Sequence[int] = (60, CTR_
     The counters depend on the horizon alone, so all settings share them. A
     setting under which nothing alerts has a row of zeros.
     """
-    common = math.lcm(*horizons_s)
-    counters = F.array(*[F.struct(F.lit(k).alias("key_type"), F.lit(h).alias("horizon_s"), F.col(k).cast("string").alias("key"),
-                                  F.lit(common // h).alias("scale")) for k in key_types for h in horizons_s])
+    counters = F.array(*[F.struct(F.lit(k).alias("key_type"), F.lit(h).alias("horizon_s"), F.col(k).cast("string").alias("key"))
+                         for k in key_types for h in horizons_s])
     rows = (events.where(F.col("timestamp").isNotNull())
             .select("seq", "timestamp", is_type("display").alias("_is_display"), F.explode(counters).alias("_c"))
             .where(F.col("_c.key").isNotNull())
-            .select("seq", "_c.key_type", "_c.horizon_s", "_c.key", "_is_display", (F.col("timestamp") * F.col("_c.scale")).alias("_t")))
-    counted = expiring_counters(rows, ["key_type", "horizon_s", "key"], "_t", common, ["seq"], "_is_display")
+            .select("seq", "_c.key_type", "_c.horizon_s", "_c.key", "_is_display", "timestamp"))
+    counted = expiring_counters(rows, ["horizon_s", "key_type", "key"], "timestamp", {h: h for h in horizons_s}, ["seq"], "_is_display")
     limits = F.array(*[F.struct(F.lit(d).alias("min_displays"), F.lit(r).alias("rate_pct")) for d in min_displays for r in rates_pct])
     setting = ["key_type", "horizon_s", "min_displays", "rate_pct"]
     hits = (counted.where(F.col("displays") >= min(min_displays)).select("*", F.inline(limits))
@@ -144,22 +162,28 @@ def short_ctr_alert_ids(events: DataFrame, key: str = "uid", horizon_s: int = 60
 
 
 def lifetime_ctr(events: DataFrame, display_topic: str = "displays",
-                 click_topic: str = "clicks", zero_based: bool = False) -> DataFrame:
+                 click_topic: str = "clicks", zero_based: bool = False,
+                 order: Sequence[str] = ("seq",), before: DataFrame | None = None) -> DataFrame:
     """Per-user counters that never expire, over two inputs, attached to each click.
 
     displays = the user's display rows before the click in (timestamp, seq)
     order, clicks = its click rows up to and including it; rate is null while
     there is no display. ``zero_based`` gives counters that start at zero before
     counting, so both are one short (the rate of the first prototype).
+    ``before`` holds the ``displays`` and ``clicks`` of each ``uid`` in earlier events.
     """
     rows = (_keyed(events, "uid").where(F.col("topic").isin(display_topic, click_topic))
             .withColumn("_is_display", F.col("topic") == display_topic))
-    counted = expiring_counters(rows, ["key"], "timestamp", None, ["seq"], "_is_display")
+    counted = expiring_counters(rows, ["key"], "timestamp", None, order, "_is_display")
     displays, clicks = F.col("displays"), F.col("clicks")
+    if before is not None:
+        known = before.select(F.col("uid").alias("key"), F.col("displays").alias("_displays"), F.col("clicks").alias("_clicks"))
+        counted = counted.join(known, "key", "left")
+        displays, clicks = displays + F.coalesce("_displays", F.lit(0)), clicks + F.coalesce("_clicks", F.lit(0))
     if zero_based:
         displays, clicks = F.greatest(displays - 1, F.lit(0)), clicks - 1
     return (counted.where(F.col("topic") == click_topic)
-            .select("seq", "uid", "timestamp", displays.alias("displays"), clicks.alias("clicks"),
+            .select(*order, "uid", "timestamp", displays.alias("displays"), clicks.alias("clicks"),
                     _rate(clicks, displays).alias("rate")))
 
 

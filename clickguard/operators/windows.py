@@ -21,16 +21,18 @@ def with_event_time(df: DataFrame, seconds: str = "timestamp", name: str = "even
 
 
 def sliding_counts(events: DataFrame, key: str = "uid", size_s: int = 10, slide_s: int = 5,
-                   time_col: str = "event_time") -> DataFrame:
+                   seconds: str = "timestamp") -> DataFrame:
     """Rows per key in windows [s, s + size) for every multiple s of ``slide``.
 
-    Each row lands in size/slide windows; counting is a partial aggregation
-    per (key, window), so a hot key is pre-combined on every task.
+    Each row lands in size/slide windows, whatever its time: the windows come
+    from epoch seconds, which need not be a date. Counting is a partial
+    aggregation per (key, window), so a hot key is pre-combined on every task.
     """
-    win = F.window(time_col, f"{size_s} seconds", f"{slide_s} seconds")
-    counted = events.groupBy(F.col(key), win.alias("_w")).agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(key, F.unix_seconds(F.col("_w.start")).alias("window_start"),
-                          F.unix_seconds(F.col("_w.end")).alias("window_end"), "n")
+    last = F.col(seconds) - F.pmod(F.col(seconds), F.lit(slide_s))
+    starts = F.array(*[F.try_subtract(last, F.lit(n * slide_s)) for n in range(size_s // slide_s)])
+    return (events.where(F.col(seconds).isNotNull()).select(key, F.explode(starts).alias("window_start"))
+            .groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("n"))
+            .select(key, "window_start", F.try_add("window_start", F.lit(size_s)).alias("window_end"), "n"))
 
 
 def tumbling_start(seconds: str = "timestamp", size_s: int = 5):

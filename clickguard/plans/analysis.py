@@ -281,7 +281,7 @@ def sliding_display_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
     displays = ev.where((F.col("topic") == "displays") & F.col("uid").isNotNull()
                         & F.col("timestamp").isNotNull())
-    return W.sliding_counts(W.with_event_time(displays), "uid", 10, 5)
+    return W.sliding_counts(displays, "uid", 10, 5)
 
 
 def window_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:

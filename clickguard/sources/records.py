@@ -51,10 +51,12 @@ def read_record_files(spark: SparkSession, path: str, streaming: bool = True,
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``status`` ('ok' or 'reject'), the five decoded fields and ``raw`` text.
 
-    Works on batch and streaming input. Decoded strings are kept as sent.
+    Works on batch and streaming input. Decoded strings are kept as sent. A
+    value that is not UTF-8 is a reject; ``raw`` shows its broken bytes as U+FFFD.
     """
-    raw = F.col("value").cast("string")
-    decoded = records.withColumn("raw", raw).withColumn("_p", decode_payload(F.col("raw")))
+    text = F.col("value").cast("string")
+    decoded = (records.withColumn("raw", F.make_valid_utf8(text))
+               .withColumn("_p", decode_payload(F.when(F.is_valid_utf8(text), text))))
     return decoded.select(
         *[c for c in records.columns if c != "value"],
         F.when(F.col("_p.ok"), F.lit("ok")).otherwise(F.lit("reject")).alias("status"),

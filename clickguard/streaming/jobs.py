@@ -19,25 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from clickguard.functions.events import WIRE_FIELDS, alert_line, event_time, is_type, utc_day
-from clickguard.operators.windows import sliding_counts
-from clickguard.session import ship_package
+from clickguard.functions.events import WIRE_FIELDS, event_time, utc_day
 from clickguard.sources.records import RECORD_ID, decode_records, rejects, valid_events
-from clickguard.streaming import state as S
 
 DEFAULT_TRIGGER = {"availableNow": True}
 # Records arrive at most 7 hours behind the stream's event time; a margin on top.
 RECORD_DELAY = "7 hours 5 minutes"
-RECORD_ORDER = ("timestamp", "_record_ms", "topic", "kafka_partition", "kafka_offset")
 
 _WIRE_SCHEMA = [T.StructField("eventType", T.StringType()), T.StructField("uid", T.StringType()),
                 T.StructField("timestamp", T.LongType()), T.StructField("ip", T.StringType()),
                 T.StructField("impressionId", T.StringType())]
-_RECORD_SCHEMA = [T.StructField("topic", T.StringType()),
-                  T.StructField("kafka_partition", T.IntegerType()),
-                  T.StructField("kafka_offset", T.LongType())]
 
 
 def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: dict | None,
@@ -56,9 +48,7 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: dict |
 def events_with_time(records: DataFrame, delay: str = RECORD_DELAY) -> DataFrame:
     """Valid decoded events with an event-time column and a watermark."""
     events = valid_events(decode_records(records)).where(F.col("timestamp").isNotNull())
-    return (events.withColumn("event_time", event_time("timestamp"))
-            .withColumn("_record_ms", F.unix_millis("record_ts"))
-            .withWatermark("event_time", delay))
+    return events.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", delay)
 
 
 def start_quarantine(records: DataFrame, output: str, checkpoint: str,
@@ -67,273 +57,6 @@ def start_quarantine(records: DataFrame, output: str, checkpoint: str,
     return _start(rejects(decode_records(records)), "parquet", output, checkpoint, trigger)
 
 
-# -- the live job ---------------------------------------------------------------
-
-ALERT_COLUMNS = ["detector", "key_type", "key", *RECORD_ID, *WIRE_FIELDS]
-
-
-PREFIX_SCHEMA = T.StructType([T.StructField("detector", T.StringType()),
-                             T.StructField("key_type", T.StringType()),
-                             T.StructField("key", T.StringType()),
-                             T.StructField("second", T.LongType()),
-                             T.StructField("n_before", T.LongType()),
-                             T.StructField("d_before", T.LongType())])
-
-
-def _detector_rows(records: DataFrame) -> DataFrame:
-    """Valid events expanded into the (detector, key_type, key) groups they feed, no watermark."""
-    events = (valid_events(decode_records(records)).where(F.col("timestamp").isNotNull())
-              .withColumn("event_time", event_time("timestamp"))
-              .withColumn("_record_ms", F.unix_millis("record_ts")))
-    branches = []
-    for kt in ("ip", "uid"):
-        branches.append(F.struct(F.lit("ctr").alias("detector"), F.lit(kt).alias("key_type"),
-                                 F.col(kt).alias("key")))
-        branches.append(F.when(F.col("topic") == "clicks", F.struct(
-            F.lit("rapid_click").alias("detector"), F.lit(kt).alias("key_type"), F.col(kt).alias("key"))))
-    return (events.select("*", F.explode(F.array(*branches)).alias("_br"))
-            .where(F.col("_br").isNotNull() & F.col("_br.key").isNotNull())
-            .select("_br.detector", "_br.key_type", "_br.key", *RECORD_ID, *WIRE_FIELDS,
-                    "_record_ms", is_type("display").alias("_is_display"), "event_time"))
-
-
-def timer_prefix_stream(records: DataFrame, horizons: dict[str, int | None] | None = None,
-                        delay: str = RECORD_DELAY, rows: DataFrame | None = None) -> DataFrame:
-    """Per (detector, key_type, key) and final second: the counters before that second.
-
-    The state function folds rows into per-second counts as they arrive, so
-    a key's state is bounded by the seconds within the watermark delay and
-    the timers within the horizon, however much traffic the key sends.
-    """
-    ship_package(records.sparkSession)
-    horizons = horizons or {"ctr": 3600, "rapid_click": 2}
-    rows = ((rows if rows is not None else _detector_rows(records)).withWatermark("event_time", delay)
-            .select("detector", "key_type", "key", "timestamp", "_is_display", "event_time"))
-    state_schema = T.StructType([T.StructField("seconds", T.ArrayType(T.LongType())),
-                                 T.StructField("counts", T.ArrayType(T.LongType())),
-                                 T.StructField("displays", T.ArrayType(T.LongType())),
-                                 T.StructField("deadlines", T.ArrayType(T.LongType())),
-                                 T.StructField("n", T.LongType()),
-                                 T.StructField("d", T.LongType())])
-    return rows.groupBy("detector", "key_type", "key").applyInPandasWithState(
-        S.second_prefix_function(horizons), PREFIX_SCHEMA, state_schema, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def bucketed_alerts_stream(records: DataFrame, prefixes: DataFrame, min_displays: int = 10,
-                           max_rate: float = 0.1, minute_salts: int = 64,
-                           delay: str = RECORD_DELAY, rows: DataFrame | None = None,
-                           emit=None, out_schema: T.StructType | None = None) -> DataFrame:
-    """Alert rows from raw events and the per-second prefix counters.
-
-    Events and prefix rows are grouped by (detector, key_type, key, salt)
-    with salt = (minute of the event) mod ``minute_salts``: a burst of an
-    ordinary key stays in one group, while a busy key's waiting events are
-    spread over ``minute_salts`` groups. A group holds its events until each
-    second is final and its prefix is known, then ranks them within the
-    second (by timestamp, arrival, topic, partition, offset) and applies the
-    rule.
-    """
-    ship_package(records.sparkSession)
-    columns = [*RECORD_ID, *WIRE_FIELDS, "_record_ms", "_is_display"]
-    source = rows if rows is not None else _detector_rows(records)
-    events = source.select(
-        F.lit("event").alias("_kind"), "detector", "key_type", "key", *columns,
-        F.col("timestamp").alias("second"), F.lit(None).cast("long").alias("n_before"),
-        F.lit(None).cast("long").alias("d_before"), "event_time")
-    # A null would turn an integer column into floats in pandas, which round large offsets.
-    pref = prefixes.select(
-        F.lit("prefix").alias("_kind"), "detector", "key_type", "key",
-        *[F.lit(0 if isinstance(events.schema[c].dataType, T.IntegralType) else None)
-          .cast(events.schema[c].dataType).alias(c) for c in columns],
-        "second", "n_before", "d_before", F.lit(None).cast("timestamp").alias("event_time"))
-    grouped = (events.unionByName(pref).withWatermark("event_time", delay)
-               .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))
-    out_schema = out_schema or T.StructType([T.StructField("detector", T.StringType()),
-                                             T.StructField("key_type", T.StringType()),
-                                             T.StructField("key", T.StringType()), *_RECORD_SCHEMA,
-                                             *_WIRE_SCHEMA])
-    state_schema = T.StructType([*S.waiting_fields(grouped.schema, columns),
-                                 T.StructField("p_seconds", T.ArrayType(T.LongType())),
-                                 T.StructField("p_n", T.ArrayType(T.LongType())),
-                                 T.StructField("p_d", T.ArrayType(T.LongType()))])
-    integer_columns = {"kafka_partition": "int32", "kafka_offset": "int64", "timestamp": "int64",
-                       "_record_ms": "int64", "_is_display": "bool"}
-    emit = emit or S.threshold_rule(min_displays, max_rate, ALERT_COLUMNS)
-    fn = S.bucket_alert_function(emit, columns, RECORD_ORDER, integer_columns)
-    return grouped.groupBy("detector", "key_type", "key", "_bucket").applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def start_fraud_alert_stream(records: DataFrame, output: str, checkpoint: str,
-                             trigger: dict | None = None,
-                             delay: str = RECORD_DELAY) -> list[StreamingQuery]:
-    """Start the live job's first stage: per-second timer counters, and the reject quarantine.
-
-    ``output/prefixes`` receives the per-(key, second) counters and
-    ``output/rejects`` the records that do not decode. ``start_fraud_alerts``
-    turns the counters and the events into alerts; ``start_alert_lines``
-    renders them as text. The stages can run side by side: the alert stage
-    waits for each second's counters.
-    """
-    return [
-        _start(timer_prefix_stream(records, delay=delay), "parquet", f"{output}/prefixes",
-               f"{checkpoint}/prefixes", trigger),
-        start_quarantine(records, f"{output}/rejects", f"{checkpoint}/rejects", trigger),
-    ]
-
-
-def start_fraud_alerts(records: DataFrame, output: str, checkpoint: str,
-                       trigger: dict | None = None, delay: str = RECORD_DELAY,
-                       minute_salts: int = 64) -> StreamingQuery:
-    """Start the live job's alert stage: one alert folder per (detector, key_type)."""
-    spark = records.sparkSession
-    prefix_path = f"{output}/prefixes"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(prefix_path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
-    prefixes = spark.readStream.schema(PREFIX_SCHEMA).parquet(prefix_path)
-    alerts = bucketed_alerts_stream(records, prefixes, minute_salts=minute_salts, delay=delay)
-    return _start(alerts, "parquet", f"{output}/alerts", f"{checkpoint}/alerts", trigger,
-                  partition_by=("detector", "key_type"))
-
-
-def start_alert_lines(spark, alerts_path: str, output: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Render alert rows from an alert sink as 'Alert : {...}' text, one output per detector and key type."""
-    schema = T.StructType([T.StructField("key", T.StringType()), *_RECORD_SCHEMA, *_WIRE_SCHEMA,
-                           T.StructField("detector", T.StringType()),
-                           T.StructField("key_type", T.StringType())])
-    alerts = spark.readStream.schema(schema).parquet(alerts_path)
-    lines = alerts.select("detector", "key_type", alert_line().alias("value"))
-    return _start(lines, "text", output, checkpoint, trigger, partition_by=("detector", "key_type"))
-
-
-# -- lifetime rate and payments -----------------------------------------------
-
-LIFETIME_COLUMNS = [*RECORD_ID, "uid", "timestamp", "displays", "clicks", "rate"]
-LIFETIME_SCHEMA = T.StructType([*_RECORD_SCHEMA, T.StructField("uid", T.StringType()),
-                                T.StructField("timestamp", T.LongType()),
-                                T.StructField("displays", T.LongType()),
-                                T.StructField("clicks", T.LongType()),
-                                T.StructField("rate", T.DoubleType())])
-
-
-def _lifetime_rows(records: DataFrame) -> DataFrame:
-    """Display and click records per user, in the layout of the detector stages."""
-    events = (valid_events(decode_records(records))
-              .where(F.col("timestamp").isNotNull() & F.col("uid").isNotNull()
-                     & F.col("topic").isin("displays", "clicks"))
-              .withColumn("event_time", event_time("timestamp"))
-              .withColumn("_record_ms", F.unix_millis("record_ts")))
-    return events.select(F.lit("lifetime").alias("detector"), F.lit("uid").alias("key_type"),
-                         F.col("uid").alias("key"), *RECORD_ID, *WIRE_FIELDS, "_record_ms",
-                         (F.col("topic") == "displays").alias("_is_display"), "event_time")
-
-
-def start_lifetime_ctr_stream(records: DataFrame, output: str, checkpoint: str,
-                              trigger: dict | None = None,
-                              delay: str = RECORD_DELAY) -> StreamingQuery:
-    """Stage 1 of the lifetime rate: per-user display and click counts before each final second.
-
-    The counters never expire and are kept per user for good; the pending
-    seconds are bounded by the watermark delay.
-    """
-    prefixes = timer_prefix_stream(records, {"lifetime": None}, delay, rows=_lifetime_rows(records))
-    return _start(prefixes, "parquet", f"{output}/prefixes", f"{checkpoint}/prefixes", trigger)
-
-
-def start_lifetime_ctr_rates(records: DataFrame, output: str, checkpoint: str,
-                             trigger: dict | None = None, delay: str = RECORD_DELAY,
-                             minute_salts: int = 64) -> StreamingQuery:
-    """Stage 2: every click record with the user's displays before it and clicks up to it."""
-    spark = records.sparkSession
-    prefix_path = f"{output}/prefixes"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(prefix_path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
-    prefixes = spark.readStream.schema(PREFIX_SCHEMA).parquet(prefix_path)
-    rates = bucketed_alerts_stream(records, prefixes, minute_salts=minute_salts, delay=delay,
-                                   rows=_lifetime_rows(records),
-                                   emit=S.lifetime_rule(LIFETIME_COLUMNS), out_schema=LIFETIME_SCHEMA)
-    return _start(rates, "parquet", f"{output}/rates", f"{checkpoint}/rates", trigger)
-
-
-PAYMENT_COLUMNS = ["attempt_id", "account_id", "ts_ms", "amount", "small_attempt_id", "small_amount"]
-PAYMENT_PREFIX_SCHEMA = T.StructType([T.StructField("account_id", T.StringType()),
-                                      T.StructField("second", T.LongType()),
-                                      T.StructField("prev_ts_ms", T.LongType()),
-                                      T.StructField("prev_attempt_id", T.LongType()),
-                                      T.StructField("prev_amount", T.DoubleType())])
-PAYMENT_DELAY = "2 hours 5 minutes"
-
-
-def start_previous_attempts(attempts: DataFrame, output: str, checkpoint: str,
-                            trigger: dict | None = None, delay: str = PAYMENT_DELAY) -> StreamingQuery:
-    """Stage 1 of the payment rule: per account, the attempt just before each final second."""
-    ship_package(attempts.sparkSession)
-    rows = (attempts.withColumn("event_time", F.timestamp_millis("ts_ms"))
-            .withWatermark("event_time", delay)
-            .select("account_id", "ts_ms", "attempt_id", "amount", "event_time"))
-    state_schema = T.StructType([T.StructField("seconds", T.ArrayType(T.LongType())),
-                                 T.StructField("last_ts", T.ArrayType(T.LongType())),
-                                 T.StructField("last_id", T.ArrayType(T.LongType())),
-                                 T.StructField("last_amount", T.ArrayType(T.DoubleType())),
-                                 T.StructField("released_ts", T.LongType()),
-                                 T.StructField("released_id", T.LongType()),
-                                 T.StructField("released_amount", T.DoubleType())])
-    prev = rows.groupBy("account_id").applyInPandasWithState(
-        S.previous_attempt_function(), PAYMENT_PREFIX_SCHEMA, state_schema, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return _start(prev, "parquet", f"{output}/previous", f"{checkpoint}/previous", trigger)
-
-
-def small_then_large_stream(attempts: DataFrame, previous: DataFrame, small: float = 1.0,
-                            large: float = 500.0, horizon_ms: int = 60000,
-                            delay: str = PAYMENT_DELAY, minute_salts: int = 64) -> DataFrame:
-    """Stage 2: the small-then-large rule per attempt, grouped by account and minute salt."""
-    ship_package(attempts.sparkSession)
-    columns = ["attempt_id", "account_id", "ts_ms", "amount"]
-    # Ids are never null here: a null would turn them into floats in pandas, which round large ids.
-    rows = attempts.select(F.lit("attempt").alias("_kind"), *columns,
-                           F.floor(F.col("ts_ms") / 1000).alias("second"),
-                           F.lit(None).cast("long").alias("prev_ts_ms"),
-                           F.lit(0).cast("long").alias("prev_attempt_id"),
-                           F.lit(None).cast("double").alias("prev_amount"),
-                           F.timestamp_millis("ts_ms").alias("event_time"))
-    heads = previous.select(F.lit("prefix").alias("_kind"), F.lit(0).cast("long").alias("attempt_id"),
-                            "account_id", F.lit(None).cast("long").alias("ts_ms"),
-                            F.lit(None).cast("double").alias("amount"), "second", "prev_ts_ms",
-                            F.coalesce("prev_attempt_id", F.lit(0)).alias("prev_attempt_id"), "prev_amount",
-                            F.lit(None).cast("timestamp").alias("event_time"))
-    grouped = (rows.unionByName(heads).withWatermark("event_time", delay)
-               .withColumn("_bucket", F.pmod(F.floor(F.col("second") / 60), F.lit(minute_salts))))
-    out_schema = T.StructType([T.StructField("attempt_id", T.LongType()),
-                               T.StructField("account_id", T.StringType()),
-                               T.StructField("ts_ms", T.LongType()),
-                               T.StructField("amount", T.DoubleType()),
-                               T.StructField("small_attempt_id", T.LongType()),
-                               T.StructField("small_amount", T.DoubleType())])
-    state_schema = T.StructType([*S.waiting_fields(grouped.schema, columns),
-                                 T.StructField("p_seconds", T.ArrayType(T.LongType())),
-                                 T.StructField("p_ts", T.ArrayType(T.LongType())),
-                                 T.StructField("p_id", T.ArrayType(T.LongType())),
-                                 T.StructField("p_amount", T.ArrayType(T.DoubleType()))])
-    fn = S.small_then_large_bucket_function(columns, PAYMENT_COLUMNS, small, large, horizon_ms)
-    return grouped.groupBy("account_id", "_bucket").applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def start_small_then_large(attempts: DataFrame, output: str, checkpoint: str,
-                           trigger: dict | None = None, delay: str = PAYMENT_DELAY) -> StreamingQuery:
-    """Stage 2 as a query: alerts to ``output/alerts``, reading stage 1's ``output/previous``."""
-    spark = attempts.sparkSession
-    path = f"{output}/previous"
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
-    previous = spark.readStream.schema(PAYMENT_PREFIX_SCHEMA).parquet(path)
-    return _start(small_then_large_stream(attempts, previous, delay=delay), "parquet",
-                  f"{output}/alerts", f"{checkpoint}/alerts", trigger)
-
-
 # -- windows --------------------------------------------------------------------
 
 def sliding_display_counts_stream(records: DataFrame, size_s: int = 10, slide_s: int = 5,
@@ -341,7 +64,9 @@ def sliding_display_counts_stream(records: DataFrame, size_s: int = 10, slide_s:
     """Displays per user in sliding windows; each window emitted once it closes."""
     displays = events_with_time(records, delay).where(
         (F.col("topic") == "displays") & F.col("uid").isNotNull())
-    return sliding_counts(displays, "uid", size_s, slide_s)
+    counted = displays.groupBy("uid", F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds").alias("_w")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return counted.select("uid", F.unix_seconds("_w.start").alias("window_start"), F.unix_seconds("_w.end").alias("window_end"), "n")
 
 
 def record_label(prefix: str = "") -> F.Column:
@@ -350,25 +75,26 @@ def record_label(prefix: str = "") -> F.Column:
                        F.col(f"{prefix}kafka_offset").cast("string"))
 
 
-def window_outer_join_stream(records: DataFrame, size_s: int = 5,
+def window_outer_join_stream(records: DataFrame, size_s: int = 5, key: str = "uid", columns: Sequence[str] = (),
                              delay: str = RECORD_DELAY) -> DataFrame:
-    """Displays left-joined to clicks of the same user and tumbling window, as a stream.
+    """Displays left-joined to clicks of the same key and tumbling window, as a stream.
 
     Both sides carry the watermark, and the join on the window column lets
     Spark emit an unmatched display once its window can no longer receive
-    clicks, and drop the state of closed windows.
+    clicks, and drop the state of closed windows. ``columns`` of both events
+    are added as ``display_*`` and ``click_*``.
     """
-    events = events_with_time(records, delay).where(F.col("uid").isNotNull())
+    events = events_with_time(records, delay).where(F.col(key).isNotNull())
     win = F.window("event_time", f"{size_s} seconds")
     d = events.where(F.col("topic") == "displays").select(
-        F.col("uid").alias("d_uid"), win.alias("d_win"), record_label().alias("display_record"))
+        F.col(key).alias("d_key"), win.alias("d_win"), record_label().alias("display_record"),
+        *[F.col(c).alias(f"display_{c}") for c in columns])
     c = events.where(F.col("topic") == "clicks").select(
-        F.col("uid").alias("c_uid"), win.alias("c_win"), record_label().alias("click_record"))
-    joined = d.join(c, (F.col("d_uid") == F.col("c_uid")) & (F.col("d_win") == F.col("c_win")),
-                    "left_outer")
-    return joined.select(F.col("d_uid").alias("uid"),
-                         F.unix_seconds(F.col("d_win.start")).alias("window_start"),
-                         "display_record", "click_record")
+        F.col(key).alias("c_key"), win.alias("c_win"), record_label().alias("click_record"),
+        *[F.col(c).alias(f"click_{c}") for c in columns])
+    joined = d.join(c, (F.col("d_key") == F.col("c_key")) & (F.col("d_win") == F.col("c_win")), "left_outer")
+    return joined.select(F.col("d_key").alias(key), F.unix_seconds(F.col("d_win.start")).alias("window_start"),
+                         "display_record", "click_record", *[f"{side}_{c}" for c in columns for side in ("display", "click")])
 
 
 def watermark_kept_events(records: DataFrame, delay: str = "10 seconds") -> DataFrame:

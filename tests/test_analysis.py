@@ -90,7 +90,7 @@ def test_alert_line_keeps_nulls_and_unicode(spark):
 
 def test_sliding_windows_and_outer_join(spark):
     ev = events(spark, [{"eventType": "display", "uid": "u", "timestamp": 7}])
-    got = W.sliding_counts(W.with_event_time(ev), "uid").orderBy("window_start").collect()
+    got = W.sliding_counts(ev, "uid").orderBy("window_start").collect()
     assert [(r["window_start"], r["window_end"], r["n"]) for r in got] == [(0, 10, 1), (5, 15, 1)]
     ev = events(spark, [{"eventType": "display", "uid": "u", "timestamp": 4, "topic": "displays"},
                         {"eventType": "click", "uid": "u", "timestamp": 5, "topic": "clicks"}])

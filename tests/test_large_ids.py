@@ -2,7 +2,7 @@
 
 import glob
 
-from clickguard.streaming import jobs
+from clickguard.streaming import detection
 
 SCHEMA = "attempt_id long, account_id string, ts_ms long, amount double"
 
@@ -16,9 +16,8 @@ def test_payment_stream_keeps_large_ids(spark, tmp_path):
     for wave in waves:
         spark.createDataFrame(wave, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
         attempts = spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/in")
-        for start in (jobs.start_previous_attempts, jobs.start_small_then_large):
-            query = start(attempts, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"availableNow": True})
-            assert query.awaitTermination(120)
-    assert glob.glob(f"{tmp_path}/out/alerts/*.parquet")
+        query = detection.start_small_then_large(attempts, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        assert query.awaitTermination(120)
+    assert glob.glob(f"{tmp_path}/out/alerts/*/*.parquet")
     found = spark.read.parquet(f"{tmp_path}/out/alerts").select("attempt_id", "small_attempt_id").collect()
     assert [tuple(r) for r in found] == [(big + 2, big)]
