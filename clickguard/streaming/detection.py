@@ -54,6 +54,12 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(T._parse_datatype_string(_ALERTS)).parquet(f"{output}/alerts").select(*ALERT_COLUMNS)
 
 
+def read_events(spark: SparkSession, output: str) -> DataFrame:
+    """The valid events that a live job has read, as it filed them under ``output``."""
+    schema = (f"{', '.join(_ALERTS.split(', ')[1:10])}, second long, arrival_s long, hour string, batch long")
+    return spark.read.schema(T._parse_datatype_string(schema)).parquet(f"{output}/events").drop("second", "arrival_s", "hour", "batch")
+
+
 def start_fraud_alerts(records: DataFrame, output: str, checkpoint: str, rules: Sequence[Rule] = LIVE_RULES,
                        key_types: Sequence[str] = ("ip", "uid"), delay_s: int = RECORD_DELAY_S,
                        trigger: dict | None = None) -> StreamingQuery:
