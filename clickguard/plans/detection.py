@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.events import WIRE_FIELDS, alert_id_from_ip
 from clickguard.operators import detectors as D
-from clickguard.operators import counters, verdicts
+from clickguard.operators import counters, fraud_scores, rings, verdicts
 from clickguard.session import new_run_folder
 from clickguard.sources.sinks import alert_lines, write_alert_lines, write_alert_outputs
 from clickguard.sources.tables import read_table
@@ -172,3 +172,13 @@ def block_list_refresh(spark: SparkSession, data_dir: str, output: str | None =
     refreshed = verdicts.refreshed_block_list(_events(spark, data_dir), read_table(spark, data_dir, "blocked_uids"))
     refreshed.write.mode("overwrite").parquet(out)
     return spark.read.schema(refreshed.schema).parquet(out)
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and addresses of alerted events in rings, so that analysts handle each ring as one case."""
+    return rings.rings(D.fraud_alerts(_events(spark, data_dir)))
+
+
+def uid_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every user behaves like those on the block list, to find those that fixed thresholds miss."""
+    return fraud_scores.fraud_scores(_events(spark, data_dir), read_table(spark, data_dir, "blocked_uids"))
