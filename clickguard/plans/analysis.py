@@ -10,7 +10,9 @@ from clickguard.functions.events import (calendar_minute_start, event_time, is_t
                                          minute_of_hour, utc_day)
 from clickguard.operators import attribution as A
 from clickguard.operators import profiling as P
+from clickguard.operators import summaries
 from clickguard.operators import windows as W
+from clickguard.session import new_run_folder
 from clickguard.sources.tables import read_table
 
 
@@ -299,3 +301,22 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "DataFrame", "SparkSession", "F", "A", "P", "W", "annotations", "calendar_minute_start",
     "event_time", "is_type", "minute_of_hour", "utc_day", "read_table"}]
+
+
+def user_overlap_by_period(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Users who saw ads, clicked, or never clicked, per day and week, from daily summaries kept in ``store``."""
+    users = summaries.daily_users(_events(spark, data_dir))
+    return summaries.user_overlap(_stored(users, store or new_run_folder(spark, "user_overlap_by_period")))
+
+
+def rate_drift_by_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """How far each day's rates per user have moved from the week before, from daily summaries kept in ``store``."""
+    rates = summaries.daily_rates(_events(spark, data_dir))
+    return summaries.rate_drift(_stored(rates, store or new_run_folder(spark, "rate_drift_by_day")))
+
+
+def _stored(days: DataFrame, store: str) -> DataFrame:
+    """Write a summary for each day, replacing that of an earlier run, and read all that are stored."""
+    spark = days.sparkSession
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store)
+    return spark.read.schema(days.schema).parquet(store).select(*days.columns)
