@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.events import is_type
@@ -207,27 +207,25 @@ def exact_quantiles(values: DataFrame, column: str, probabilities: Sequence[floa
                     names: Sequence[str]) -> DataFrame:
     """Linear-interpolation quantiles at 0-based position (n - 1) * q, in one row.
 
-    The values are ranked by a distributed sort; only the (at most two per
-    quantile) rows at the needed positions are then aggregated, so no task
-    holds more than its share of the values.
+    Equal values are counted first, so a value that many rows share takes one
+    row from then on. The distinct values are sorted across tasks, and the
+    positions that each covers come from sums over blocks of them.
     """
-    x = F.col(column)
-    vals = values.select(x.cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    n = vals.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = global_rank(vals, [F.asc("_x")], "_rank").crossJoin(F.broadcast(n))
-    pos = [(F.col("_n") - 1) * F.lit(q) for q in probabilities]
-    lo = [F.floor(h) + 1 for h in pos]
-    hi = [F.ceil(h) + 1 for h in pos]
-    wanted = F.lit(False)
-    for a, b in zip(lo, hi):
-        wanted = wanted | (F.col("_rank") == a) | (F.col("_rank") == b)
-    picked = ranked.where(wanted)
+    vals = values.select(F.col(column).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    counted = global_rank(vals.groupBy("_x").agg(F.count(F.lit(1)).alias("_c")), [F.asc("_x")], "_order")
+    counted = counted.withColumn("_block", F.shiftright(F.col("_order") - 1, 16))
+    blocks = counted.groupBy("_block").agg(F.sum("_c").alias("_in_block"))
+    blocks = blocks.select("_block", (F.sum("_in_block").over(Window.orderBy("_block")) - F.col("_in_block")).alias("_before"),
+                           F.sum("_in_block").over(Window.partitionBy()).alias("_n"))
+    last = F.col("_before") + F.sum("_c").over(Window.partitionBy("_block").orderBy("_order")) - 1
+    covered = counted.join(blocks, "_block").withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_c") + 1)
     aggs = []
-    for i, h in enumerate(pos):
-        aggs += [F.max(F.when(F.col("_rank") == lo[i], F.col("_x"))).alias(f"_lo{i}"),
-                 F.max(F.when(F.col("_rank") == hi[i], F.col("_x"))).alias(f"_hi{i}"),
-                 F.first(h - F.floor(h)).alias(f"_f{i}")]
-    got = picked.agg(*aggs)
+    for i, q in enumerate(probabilities):
+        position = (F.col("_n") - 1) * F.lit(q)
+        for name, at in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            aggs.append(F.max(F.when(at.between(F.col("_first"), F.col("_last")), F.col("_x"))).alias(f"_{name}{i}"))
+        aggs.append(F.first(position - F.floor(position)).alias(f"_f{i}"))
+    got = covered.agg(*aggs)
     return got.select(*[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm)
                         for i, nm in enumerate(names)])
 

@@ -2,14 +2,13 @@
 ``value``) and CSV with a header whose column order differs per file.
 
 The scanners take a DataFrame of lines (``file_name``, ``line_no``, ``line``),
-which ``read_dump_lines`` builds from the files themselves, as a batch or as
-a stream. Every non-empty line gives one row with ``status`` 'ok' or
+which ``read_dump_lines`` builds from the files themselves. Every non-empty line gives one row with ``status`` 'ok' or
 'reject', so bad lines are quarantined with their file and line number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.events import WIRE_FIELDS
@@ -19,31 +18,46 @@ from clickguard.functions.payload import decode_payload
 _CSV_ROW = ", ".join(f"_{i} string" for i in range(len(WIRE_FIELDS))) + ", _bad string"
 
 
-def read_dump_lines(spark: SparkSession, root: str, streaming: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of every file under ``root``: file name relative to root, 1-based number, text.
+def read_dump_text(spark: SparkSession, root: str, streaming: bool = False,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unnumbered lines of every file under ``root``, with the file and the part of it that they come from.
 
-    Each file is read whole so its lines can be numbered; line ends (\\n or
-    \\r\\n) are removed and nothing else is changed. As a stream, files are
-    picked up as they appear and each is read once.
+    Spark reads a large file in parts, each by its own task. As a stream, files are picked
+    up as they appear and each is read once.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(root).select(F.col("_metadata.file_path").alias("_path"), "value")
     root_tail = root.rstrip("/") + "/"
     if root_tail.startswith("file:"):
-        root_tail = root_tail[len("file:"):].lstrip("/")
-        root_tail = "/" + root_tail
-    rel = F.expr(f"substring(_path, instr(_path, '{root_tail}') + {len(root_tail)})")
-    text = F.col("value")
-    parts = F.split(text, "\n", -1)
-    parts = F.when(text == "", F.array().cast("array<string>")).when(
-        text.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    lines = F.transform(parts, lambda x: F.regexp_replace(x, "\r$", ""))
-    return files.select(rel.alias("file_name"), F.posexplode(lines).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+        root_tail = "/" + root_tail[len("file:"):].lstrip("/")
+    path = F.col("_metadata.file_path")
+    rel = F.substring(path, F.locate(root_tail, path) + len(root_tail), F.length(path))
+    return reader.load(root).select(rel.alias("file_name"), F.col("_metadata.file_block_start").alias("_part"),
+                                    F.regexp_replace("value", "\r$", "").alias("line"))
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """``file_name``, the 1-based ``line_no`` within the file, and ``line``.
+
+    Lines are numbered within their part of the file; the lines of the parts before it,
+    counted in a table with one row for each part, are added.
+    """
+    before = Window.partitionBy("file_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = text.groupBy("file_name", "_part").agg(F.count(F.lit(1)).alias("_lines")).select(
+        "file_name", "_part", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("file_name", "_part").orderBy("_order")
+    numbered = text.withColumn("_order", F.monotonically_increasing_id()).withColumn("_no", F.row_number().over(within))
+    return numbered.join(parts, ["file_name", "_part"]).select("file_name", (F.col("_before") + F.col("_no")).alias("line_no"), "line")
+
+
+def read_dump_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered lines of every file under ``root``.
+
+    Line ends (\\n or \\r\\n) are removed and nothing else is changed.
+    """
+    return number_lines(read_dump_text(spark, root))
 
 
 def _status(ok: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickguard.functions.events import WIRE_FIELDS, event_time, utc_day
+from clickguard.sources.dumps import number_lines
 from clickguard.sources.records import RECORD_ID, decode_records, rejects, valid_events
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -141,10 +142,17 @@ def read_archive(spark, output: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).json(f"{output}/events").select(*ARCHIVE_COLUMNS)
 
 
-def start_line_stream(lines: DataFrame, output: str, checkpoint: str,
+def start_line_stream(text: DataFrame, output: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Persist a stream of dump-file lines (file_name, line_no, line) exactly once."""
-    return _start(lines, "parquet", output, checkpoint, trigger)
+    """Persist the numbered lines of dump files as they appear (``text`` from ``read_dump_text``), exactly once.
+
+    All parts of a file come in one micro-batch, which replaces what an interrupted attempt at it wrote.
+    """
+    def write(batch_text: DataFrame, batch: int) -> None:
+        number_lines(batch_text).write.mode("overwrite").parquet(f"{output}/batch={batch}")
+
+    return (text.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def start(df: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
