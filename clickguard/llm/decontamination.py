@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickguard.llm import texts as X
 from clickguard.session import ship_package
 
-#: Length of the runs: eight bytes make one 64-bit number.
+#: Greatest length of the runs: eight bytes make one 64-bit number. Short passages take shorter runs.
 Q = 8
 #: Edits allowed, as a share of the passage.
 EDIT_RATE = 0.1
@@ -31,8 +31,9 @@ _TABLE_BITS = 22
 
 
 class Passages(NamedTuple):
-    """Passages end to end, and all their runs, sorted: passage and place of each."""
+    """Passages end to end, and all their runs of ``q`` bytes, sorted: passage and place of each."""
 
+    q: int
     ids: list
     data: np.ndarray
     offsets: np.ndarray
@@ -43,32 +44,38 @@ class Passages(NamedTuple):
     table: np.ndarray
 
 
-def _runs(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as one number."""
-    if len(data) < Q:
+def run_length(size: int, edit_rate: float = EDIT_RATE) -> int:
+    """The longest runs of which a passage of ``size`` bytes keeps one under all edits allowed."""
+    return min(Q, size // (int(size * edit_rate) + 1))
+
+
+def _runs(data: np.ndarray, q: int) -> np.ndarray:
+    """The ``q`` bytes from each place on, as one number."""
+    if len(data) < q:
         return np.zeros(0, np.uint64)
-    data = np.ascontiguousarray(data)
-    return np.ndarray((len(data) - Q + 1,), "<u8", data, strides=(1,)).copy()
+    data = np.append(data, np.zeros(Q - q, np.uint8))
+    return np.ndarray((len(data) - Q + 1,), "<u8", data, strides=(1,)) & np.uint64((1 << 8 * q) - 1)
 
 
 def _slot(runs: np.ndarray) -> np.ndarray:
     return (runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
-def index_passages(ids: list, texts: list[str], edit_rate: float = EDIT_RATE) -> Passages:
-    """Index passages; the edits allowed never exceed what shared runs can prove."""
-    raw = [np.frombuffer(t.encode(), np.uint8) for t in pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()]
+def index_passages(q: int, ids: list, texts: list[str], edit_rate: float = EDIT_RATE) -> Passages:
+    """Index lower-cased passages whose ``run_length`` is ``q``."""
+    raw = [np.frombuffer(t.encode(), np.uint8) for t in texts]
     length = np.array([len(r) for r in raw], dtype=np.int64)
     offsets = np.concatenate([[0], np.cumsum(length)])
     data = np.concatenate([*raw, np.zeros(0, np.uint8)])
-    edits = np.maximum(np.minimum((length * edit_rate).astype(np.int64), length // Q - 1), 0)
-    item = np.repeat(np.arange(len(ids)), np.maximum(length - Q + 1, 0))
-    place = np.arange(len(item)) - np.repeat(np.cumsum(np.maximum(length - Q + 1, 0)) - np.maximum(length - Q + 1, 0), np.maximum(length - Q + 1, 0))
-    runs = _runs(data)[offsets[item] + place] if len(item) else np.zeros(0, np.uint64)
+    edits = (length * edit_rate).astype(np.int64)
+    count = length - q + 1
+    item = np.repeat(np.arange(len(ids)), count)
+    place = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+    runs = _runs(data, q)[offsets[item] + place]
     order = np.argsort(runs, kind="stable")
     table = np.zeros(1 << _TABLE_BITS, dtype=bool)
     table[_slot(runs)] = True
-    return Passages(ids, data, offsets, edits, runs[order], item[order], place[order], table)
+    return Passages(q, ids, data, offsets, edits, runs[order], item[order], place[order], table)
 
 
 def align(text: np.ndarray, start: np.ndarray, passages: Passages, item: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,10 +113,10 @@ def find_passages(block: X.Block, passages: Passages) -> tuple[np.ndarray, np.nd
     """Row, passage, end (byte within the block) and edits of every passage found in lower-cased texts."""
     nothing = (np.zeros(0, np.int64),) * 4
     text = block.data
-    runs = _runs(text)
+    runs = _runs(text, passages.q)
     at = np.flatnonzero(passages.table[_slot(runs)])
     row = X.rows_of(at, block.offsets)
-    whole = at + Q <= block.offsets[row + 1]
+    whole = at + passages.q <= block.offsets[row + 1]
     at, row = at[whole], row[whole]
     first = np.searchsorted(passages.runs, runs[at], side="left")
     count = np.searchsorted(passages.runs, runs[at], side="right") - first
@@ -126,7 +133,7 @@ def find_passages(block: X.Block, passages: Passages) -> tuple[np.ndarray, np.nd
         key = (row * len(passages.ids) + item) * np.int64(1 << 26) + band
         keys, sample, shared = np.unique(key, return_index=True, return_counts=True)
         i = item[sample]
-        needed = np.diff(passages.offsets)[i] + 1 - Q * (passages.edits[i] + 1)
+        needed = np.diff(passages.offsets)[i] + 1 - passages.q * (passages.edits[i] + 1)
         enough = shared >= np.maximum(needed, 1)
         middle = band[sample] * 2 * half[sample] - shift * half[sample] + half[sample] - len(passages.data)
         found.append((row[sample][enough], i[enough], middle[enough], half[sample][enough], shared[enough]))
@@ -150,17 +157,20 @@ def find_passages(block: X.Block, passages: Passages) -> tuple[np.ndarray, np.nd
     return row[new], item[new], end[new], edits[new]
 
 
-def _passage_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[list, list[str]]]:
-    ids, texts, size = [], [], 0
+def _passage_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[int, list, list[str]]]:
+    """Lower-cased passages in blocks of bounded size, each with its length of runs."""
+    blocks: dict[int, tuple[list, list[str]]] = {}
+    size = 0
     for row in benchmark.where(F.length(text) >= Q).select(F.col(item_id).cast("string"), text).distinct().toLocalIterator():
+        passage = pc.utf8_lower(pa.scalar(row[1])).as_py()
+        ids, texts = blocks.setdefault(run_length(len(passage.encode())), ([], []))
         ids.append(row[0])
-        texts.append(row[1])
-        size += len(row[1])
+        texts.append(passage)
+        size += len(passage)
         if size > BLOCK_BYTES:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
+            yield from ((q, *block) for q, block in blocks.items())
+            blocks, size = {}, 0
+    yield from ((q, *block) for q, block in blocks.items())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -184,8 +194,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     schema = docs.select(*kept, F.array().cast(kind).alias("leaks")).schema
     docs = docs.select(*kept, F.array().cast(kind).alias("leaks"))
 
-    for ids, texts in _passage_blocks(benchmark, item_id, item_text):
-        shared = spark.sparkContext.broadcast(index_passages(ids, texts))
+    for q, ids, texts in _passage_blocks(benchmark, item_id, item_text):
+        shared = spark.sparkContext.broadcast(index_passages(q, ids, texts))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             passages = shared.value

@@ -1,8 +1,8 @@
 """Licence notices in whole texts, found by ordered signature rules.
 
-Only the rules whose keyword a text holds are searched for in it. Where matches overlap, one inside another gives way,
-and of two that merely touch the earlier rule wins. All of it is Spark SQL
-expressions on each row: nothing is exchanged.
+Only the rules whose keyword a text holds are searched for in it. Matches are taken from
+left to right: one that lies inside the last kept gives way, and of two that overlap the
+earlier rule stays. All of it is Spark SQL expressions on each row: nothing is exchanged.
 """
 
 from __future__ import annotations
@@ -54,19 +54,21 @@ def _detections(words: Column, present: Column) -> Column:
 
 def _resolved(detections: Column) -> Column:
     """Labels left after suppression, and the characters that they cover."""
-    start = F.struct(F.lit(0).alias("end"), F.lit(1 << 30).alias("number"), F.lit(0).alias("covered"),
-                     F.array().cast("array<string>").alias("labels"))
+    last = F.struct(F.lit(0).alias("start"), F.lit(0).alias("past"), F.lit(-1).alias("number"), F.lit(None).cast("string").alias("label"))
+    start = F.struct(last.alias("last"), F.lit(0).alias("covered"), F.array().cast("array<string>").alias("labels"))
+
+    def kept(done: Column) -> tuple[Column, Column]:
+        """Covered characters and labels with those of the last match, which no other can replace any more."""
+        return ((done["covered"] - done["last"]["past"] - done["last"]["start"]).alias("covered"),
+                F.array_union(done["labels"], F.array_compact(F.array(done["last"]["label"]))).alias("labels"))
 
     def step(done: Column, found: Column) -> Column:
-        end = -found["past"]
-        inside = end <= done["end"]
-        outranked = (found["start"] < done["end"]) & (found["number"] > done["number"])
-        return F.when(inside | outranked, done).otherwise(F.struct(
-            end.alias("end"), found["number"].alias("number"),
-            (done["covered"] + end - F.greatest(found["start"], done["end"])).alias("covered"),
-            F.array_union(done["labels"], F.array(found["label"])).alias("labels")))
-
-    return F.aggregate(detections, start, step, lambda done: F.struct(done["labels"], done["covered"]))
+        last, end = done["last"], -done["last"]["past"]
+        replaces = (-found["past"] > end) & (found["number"] < last["number"])
+        return (F.when(found["start"] >= end, F.struct(found.alias("last"), *kept(done)))
+                .when(replaces, F.struct(found.alias("last"), done["covered"], done["labels"])).otherwise(done))
+
+    return F.aggregate(detections, start, step, lambda done: F.struct(*reversed(kept(done))))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -150,7 +150,7 @@ def group_estimates(measured: DataFrame) -> DataFrame:
     # the core is narrower than the group: scale distances so that their median is that of a normal distribution
     median = stats.join(groups, "level").groupBy("level", "_lang", "_source").agg(
         F.percentile_approx(_distance(), 0.5, 1000).alias("median"), F.count("*").alias("texts"))
-    return written(groups.join(median, "level").withColumn("scale", 3.357 / F.greatest("median", F.lit(3.357 / 4))).drop("median"),
+    return written(groups.join(median, "level").withColumn("_scale", 3.357 / F.greatest("median", F.lit(3.357 / 4))).drop("median"),
                    "text-groups")
 
 
@@ -177,7 +177,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
 
     groups = group_estimates(measured)
     fits = groups.where((F.col("texts") >= MIN_GROUP) | F.col("_lang").isNull())
-    fit = F.struct(*[c for c in groups.columns if c.startswith(("mid_", "low_")) or c == "scale"])
+    fit = F.struct(*[c for c in groups.columns if c.startswith(("mid_", "low_")) or c == "_scale"])
     own = fits.where("_source is not null").select("_lang", "_source", fit.alias("_own"))
     wider = fits.where("_source is null and _lang is not null").select("_lang", fit.alias("_wider"))
     widest = fits.where("_lang is null").select(fit.alias("_widest"))
@@ -185,5 +185,5 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
               .join(F.broadcast(widest), how="left").withColumn("_fit", F.coalesce("_own", "_wider", "_widest"))
               .select(*columns, *new[:5], *STATISTICS, "_weight", "_fit.*"))
     judged = judged.withColumns({"base_failed": base_failed(), "distance": F.coalesce(
-        _distance() * F.col("scale") * F.col("_weight"), F.lit(0.0))})
+        _distance() * F.col("_scale") * F.col("_weight"), F.lit(0.0))})
     return judged.select(*columns, *new[:7], (~F.col("base_failed") & (F.col("distance") <= CUTOFF)).alias("kept"))

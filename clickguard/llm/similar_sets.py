@@ -280,8 +280,9 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
              .where("shared >= least").select("a", "b"))
     groups = connected_components(links.union(_similar_pairs(texts, sources, pairs, percent)))
 
-    named = signed.join(groups, F.col("_set") == F.col("node"), "left").withColumn("_group", F.when(
-        F.col("n_shingles") > 0, F.coalesce("component", "_set"))).drop("node", "component")
+    groups = groups.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+    named = signed.join(groups, F.col("_set") == F.col("_node"), "left").withColumn("_group", F.when(
+        F.col("n_shingles") > 0, F.coalesce("_component", "_set"))).drop("_node", "_component")
     smallest = named.where("_group is not null").groupBy("_group").agg(F.min(doc_id).alias("_least"))
     return named.join(smallest, "_group", "left").select(
         *kept, "n_shingles", F.coalesce("_least", doc_id).alias("component_id"))
