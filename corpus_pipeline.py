@@ -22,10 +22,14 @@ from clickguard.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that can be told, which fills a missing ``lang``; those without a letter go."""
+    """Documents with a letter; the language identified fills a missing ``lang``.
+
+    Without any labelled document there is no language to identify, and ``lang`` stays as it is.
+    """
     profiles = learn_profiles(docs.where(~held_out(4)))
-    found = identify_languages(docs, profiles).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    known = F.col("lang_pred") != UNDETERMINED
+    found = identify_languages(docs, profiles).where(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*docs.columns)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
