@@ -8,11 +8,11 @@ analysis used to tune the rules:
 * ``sources``    -- readers and writers: archived tables, stream records, dump files, alert sinks
 * ``operators``  -- DataFrame -> DataFrame operators: expiring counters, detectors,
   display/click attribution, profiling, windows
-* ``streaming``  -- the same detectors as Structured Streaming jobs with checkpointed state
+* ``streaming``  -- the same detectors on live streams, alerting at once or once final
 * ``plans``      -- named jobs that read a folder of tables and return a result DataFrame
 
-Every operator is plain Spark DataFrame code; Python runs on executors only
-inside the streaming state functions.
+Every operator is plain Spark DataFrame code; only ``llm``, which prepares
+training text, runs Python on executors.
 """
 
 __version__ = "0.1.0"

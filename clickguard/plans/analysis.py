@@ -298,11 +298,6 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.late_arrivals(_events(spark, data_dir))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "A", "P", "W", "annotations", "calendar_minute_start",
-    "event_time", "is_type", "minute_of_hour", "utc_day", "read_table"}]
-
-
 def user_overlap_by_period(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Users who saw ads, clicked, or never clicked, per day and week, from daily summaries kept in ``store``."""
     users = summaries.daily_users(_events(spark, data_dir))
@@ -320,3 +315,7 @@ def _stored(days: DataFrame, store: str) -> DataFrame:
     spark = days.sparkSession
     days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store)
     return spark.read.schema(days.schema).parquet(store).select(*days.columns)
+
+
+__all__ = [name for name, job in list(globals().items())
+           if not name.startswith("_") and getattr(job, "__module__", None) == __name__]

@@ -63,8 +63,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers.
 
-    Jobs that run Python on executors (streaming state functions, pandas
-    batch functions) call this once per application: the package is zipped
+    Jobs that run Python on executors call this once per application: the package is zipped
     in memory, written to the shared folder through Hadoop's FileSystem API
     (so any cluster file system works) and added with ``addPyFile``.
     """
