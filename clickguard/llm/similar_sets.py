@@ -6,21 +6,24 @@ so texts that only quote the same passages are not brought together. What the re
 of sets to each other can tell is not computed again:
 
 * Equal sets are one set from the start.
-* Of all sets that share an element, a few leaders are compared with the others. Sets
-  like them form one group, and their own relations need no look. Where many sets are
-  alike but not all like their leaders, other leaders follow.
-* Afterwards each element's list of sets is skipped as far as it belongs to one
-  group; only sets outside of the list's largest group meet the rest.
+* Of all sets that share an element, a few leaders are compared with the others: those
+  with the fewest rare elements, which lie in the middle of a group of near copies.
+* Sets that have half or more in common with one leader are its family. How they relate
+  to each other follows from where each differs from the leader: two sets differ in what
+  only one of the two differences holds. So a family is joined on differences alone, and
+  sets that differ too much in ways of their own are left out before that.
+* Sets of different families meet in the lists of elements. A list is skipped as far as
+  it belongs to one family; only sets outside of its largest family meet the rest.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,9 +41,8 @@ FREQUENT, MAX_FREQUENT = 30, 1 << 21
 #: Size of the bit tables that keep elements and sets without a partner out of the exchange.
 TABLE_BITS = 27
 
-#: Leaders that a set meets at a time, and how many open pairs for each list entry the last look may take on
-#: before more leaders are tried.
-LEADERS, OPEN_PAIRS = 3, 8
+#: Leaders of each list, and how many of all its leaders a set is compared with.
+LEADERS = 3
 
 
 class Sets(NamedTuple):
@@ -133,12 +135,14 @@ def _has(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _first_elements(texts: DataFrame, elements: int, percent: int) -> DataFrame:
-    """The elements by which each set finds those like it: ``element``, ``set`` and ``size``."""
-    table, frequent = _shared_elements(texts, elements)
+def _first_elements(texts: DataFrame, elements: int, percent: int, shared: Broadcast) -> DataFrame:
+    """The elements by which each set finds those like it: ``element``, ``set`` and ``size``.
+
+    ``own`` counts the set's elements that no other set has, ``rarity`` is the share of its
+    elements that are not frequent, those of its own counting twice.
+    """
     parts = 1 << min(TABLE_BITS - 6, max(4, (elements >> 21).bit_length()))
     shift = np.uint64(32 - parts.bit_length() + 1)
-    shared = texts.sparkSession.sparkContext.broadcast((table, frequent))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, frequent = shared.value
@@ -147,6 +151,8 @@ def _first_elements(texts: DataFrame, elements: int, percent: int) -> DataFrame:
             at = np.minimum(np.searchsorted(frequent, short), max(0, len(frequent) - 1))
             late = frequent[at] == short if len(frequent) else np.zeros(len(codes), dtype=bool)
             met = _has(table, _slot(codes))
+            alone = np.bincount(own, weights=~met, minlength=len(size)).astype(np.int32)
+            rarity = (np.bincount(own, weights=~late, minlength=len(size)) + alone) / np.maximum(size, 1)
             order = np.argsort(own * 4 + met + late, kind="stable")  # codes of a set are sorted already
             codes, own, met = codes[order], own[order], met[order]
             place = np.arange(len(own)) - np.searchsorted(own, own)
@@ -154,13 +160,14 @@ def _first_elements(texts: DataFrame, elements: int, percent: int) -> DataFrame:
             keep = (place <= n - -(-percent * n // 100)) & met
             yield pa.RecordBatch.from_arrays([
                 pa.array(codes[keep].view(np.int64)), pa.array(sets.signature[own[keep]].view(np.int64)),
-                pa.array(n[keep].astype(np.int32))], ["element", "set", "size"])
+                pa.array(n[keep].astype(np.int32)), pa.array(alone[own[keep]]), pa.array(rarity[own[keep]])],
+                ["element", "set", "size", "own", "rarity"])
 
-    return texts.mapInArrow(choose, "element long, set long, size int").distinct()
+    return texts.mapInArrow(choose, "element long, set long, size int, own int, rarity double").distinct()
 
 
-def _needed_sets(texts: DataFrame, sources: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The elements of the sets in ``wanted``, and of a few more that share their bits.
+def _needed_sets(texts: DataFrame, sources: DataFrame, wanted: DataFrame, shared: Broadcast) -> DataFrame:
+    """Size and shared elements of the sets in ``wanted``, and of a few more that share their bits.
 
     ``sources`` names a text for each set by its hash, so that no other text is cut into runs again.
     """
@@ -169,19 +176,22 @@ def _needed_sets(texts: DataFrame, sources: DataFrame, wanted: DataFrame) -> Dat
     table = np.zeros((1 << TABLE_BITS) // 8, np.uint8)
     for row in slots.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
         table[row.bucket * 4096:(row.bucket + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+    wanted_bits = texts.sparkSession.sparkContext.broadcast(table)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # a task sends each set once
-        needed = (b.filter(pa.array(_has(shared.value, _slot(b.column(1).to_numpy().view(np.uint64))))) for b in batches)
+        needed = (b.filter(pa.array(_has(wanted_bits.value, _slot(b.column(1).to_numpy().view(np.uint64))))) for b in batches)
         for _, _, size, sets in _blocks(needed):
             hit = np.array([i for i in np.flatnonzero(size) if not (s := int(sets.signature[i])) in sent and not sent.add(s)], dtype=np.int64)
-            values = pa.array(X.gather_ranges(sets.codes, sets.offsets[hit], size[hit]).view(np.int64))
-            offsets = np.concatenate([[0], np.cumsum(size[hit])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sets.signature[hit].view(np.int64)), X.list_column(values, offsets)], ["set", "elements"])
+            values = X.gather_ranges(sets.codes, sets.offsets[hit], size[hit])
+            met = _has(shared.value[0], _slot(values))
+            offsets = np.concatenate([[0], np.cumsum(met)])[np.concatenate([[0], np.cumsum(size[hit])])]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(sets.signature[hit].view(np.int64)), pa.array(size[hit].astype(np.int32)),
+                X.list_column(pa.array(values[met].view(np.int64)), offsets)], ["set", "size", "elements"])
 
-    return texts.mapInArrow(send, "set long, elements array<long>").groupBy("set").agg(F.first("elements").alias("elements"))
+    return texts.mapInArrow(send, "set long, size int, elements array<long>").groupBy("set").agg(
+        F.first("size").alias("size"), F.first("elements").alias("elements"))
 
 
 def _least_shared(size: Column, other: Column, percent: int) -> Column:
@@ -195,31 +205,103 @@ def _least_shared(size: Column, other: Column, percent: int) -> Column:
     return F.when(100 * small >= percent * large, F.greatest(least, F.lit(1)))
 
 
-def _similar_pairs(texts: DataFrame, sources: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough; only their sets are exchanged."""
+def _compared(texts: DataFrame, sources: DataFrame, pairs: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
+    """``pairs`` of sets ``a`` and ``b`` with their sizes, shared elements, and whether they are ``similar``."""
     pairs = written(pairs, "set-pairs")
-    sets = written(_needed_sets(texts, sources, pairs.select(F.explode(F.array("a", "b")).alias("set"))), "sets")
-    left = sets.select(F.col("set").alias("a"), F.col("elements").alias("left"))
-    right = sets.select(F.col("set").alias("b"), F.col("elements").alias("right"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("left", "right")))
-    return both.where(100 * F.col("common") >= percent * (F.size("left") + F.size("right") - F.col("common"))).select("a", "b")
+    sets = written(_needed_sets(texts, sources, pairs.select(F.explode(F.array("a", "b")).alias("set")), shared), "sets")
+    left, right = (sets.select(F.col("set").alias(x), F.col("size").alias(f"{x}_size"), F.col("elements").alias(f"{x}_elements")) for x in "ab")
+    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("a_elements", "b_elements")))
+    return both.withColumn("similar", 100 * F.col("common") >= percent * (F.col("a_size") + F.col("b_size") - F.col("common")))
+
+
+def _pairs_with_leaders(first: DataFrame) -> DataFrame:
+    """Each set (``b``) with the leaders (``a``) that share most of its lists and may have half in common with it."""
+    rank = F.struct("rarity", "set", "size", "own")
+    third = F.pmod(F.xxhash64("set"), F.lit(LEADERS))
+    leaders = first.groupBy("element").agg(F.array_compact(F.array(*(
+        F.min(F.when(third == i, rank)) for i in range(LEADERS)))).alias("leaders"))
+    met = first.join(leaders, "element").select("set", "size", "own", "rarity", F.explode("leaders").alias("leader"))
+    most = F.least(F.col("size") - F.col("own"), F.expr("leader.size - leader.own"))
+    met = met.where((F.col("set") != F.col("leader.set")) & (3 * most >= F.col("size") + F.col("leader.size")))
+    pairs = met.groupBy("set", "rarity", "leader").agg((-F.count("*")).alias("order"))
+    best = pairs.groupBy("set", "rarity").agg(F.sort_array(F.collect_list(F.struct("order", "leader"))).alias("best"))
+    return best.select(F.col("set").alias("b"), F.col("rarity").alias("b_rarity"), F.explode(F.slice("best", 1, LEADERS)).alias("best")).select(
+        F.col("best.leader.set").alias("a"), F.col("best.leader.rarity").alias("a_rarity"), "b", "b_rarity")
+
+
+def _families(compared: DataFrame) -> DataFrame:
+    """Each set that has half or more in common with a more central leader, and where it differs from it.
+
+    A set's ``excess`` is the size of that difference less the set's share of the difference that two
+    similar sets may have. Two sets of a family are similar if their excesses add up to no more than
+    twice what their differences share.
+    """
+    near = compared.where((3 * F.col("common") >= F.col("a_size") + F.col("b_size"))
+                          & (F.struct("a_rarity", "a") < F.struct(F.col("b_rarity").alias("a_rarity"), F.col("b").alias("a"))))
+    difference = F.concat(F.array_except("a_elements", "b_elements"), F.array_except("b_elements", "a_elements"))
+    return near.groupBy(F.col("b").alias("set")).agg(F.min(F.struct(
+        "a_rarity", F.col("a").alias("family"), F.col("b_size").alias("size"),
+        (F.col("b_size") - F.size("b_elements")).alias("own"), difference.alias("difference"))).alias("near")).select(
+            "set", "near.family", "near.size", "near.own", "near.difference")
+
 
+def _excess(size: Column, difference: Column, percent: int) -> Column:
+    return ((100 + percent) * difference - (100 - percent) * size).cast("long")
 
-def _pairs_with_leaders(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each set (``b``) with the leaders (``a``) of its lists that share most with it.
 
-    This only has to find most links, so a pair waits for the last look if the set
-    sees too little of the leader in the lists that the leader leads.
+def _links_to_centres(families: DataFrame, percent: int) -> DataFrame:
+    """Links of each family's sets with the one of least excess.
+
+    Two sets whose excesses add up to nothing are similar whatever their differences share,
+    and then both are similar to that one.
+    """
+    sets = families.select("family", "set", _excess(F.col("size"), F.col("own") + F.size("difference"), percent).alias("excess"))
+    centre = sets.groupBy("family").agg(F.min(F.struct("excess", "set")).alias("centre"))
+    return sets.join(centre, "family").where("set != centre.set and excess + centre.excess <= 0").select(
+        F.col("centre.set").alias("a"), F.col("set").alias("b"))
+
+
+def _links_in_families(families: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The other links between sets of a family, found by what their differences share."""
+    sets = families.join(groups, F.col("set") == F.col("node"), "left").withColumns({
+        "group": F.coalesce("component", "set"),
+        "excess": _excess(F.col("size"), F.col("own") + F.size("difference"), percent)}).drop("node", "component")
+    mixed = sets.groupBy("family").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("family")
+    lists = sets.join(mixed, "family").select("family", "set", "group", "excess", F.explode("difference").alias("element"))
+    several = lists.groupBy("family", "element").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    lists = written(lists.join(several, ["family", "element"]), "set-differences")
+
+    # what a set can make up for at most: a partner's excess must not be higher
+    reach = lists.groupBy("family", "set", "group", "excess").agg(
+        (2 * (100 + percent) * F.count("*") - F.col("excess")).alias("reach"))
+    sizes = reach.groupBy("family", "group").agg(
+        F.count("*").alias("n"), F.min("excess").alias("least"), F.max("reach").alias("most"))
+    # the largest group of a family is one side, all other groups the other; those meet each other too
+    top = sizes.groupBy("family").agg(F.max(F.struct("n", "group")).alias("top")).select("family", F.col("top.group").alias("top"))
+    limits = sizes.join(top, "family").groupBy("family", "top").agg(
+        F.min(F.when(F.col("group") != F.col("top"), F.col("least"))).alias("least"),
+        F.max(F.when(F.col("group") != F.col("top"), F.col("most"))).alias("most"), F.max("most").alias("most_of_all"))
+    able = reach.join(limits, "family").where(F.when(
+        F.col("group") == F.col("top"), (F.col("reach") >= F.col("least")) & (F.col("excess") <= F.col("most"))
+    ).otherwise(F.col("excess") <= F.col("most_of_all"))).select("family", "set", "reach")
+    pairs = _across(lists.join(able, ["family", "set"]), ["family", "element"], "group", ["excess", "reach"]).where(
+        "excess <= a_reach and a_excess <= reach")
+    return pairs.groupBy("a", "set", "a_excess", "excess").agg(F.count("*").alias("shared")).where(
+        2 * (100 + percent) * F.col("shared") >= F.col("a_excess") + F.col("excess")).select("a", F.col("set").alias("b"))
+
+
+def _across(lists: DataFrame, keys: list[str], group: str, others: list[str]) -> DataFrame:
+    """Pairs of sets in a list that belong to different groups; lists of one group are skipped.
+
+    Only sets outside of a list's largest group look for partners. The pair's first set is ``a``,
+    its columns start with ``a_``.
     """
-    leaders = grouped.groupBy("element").agg(F.array(*(
-        F.min(F.struct(F.xxhash64("set", F.lit(turn * LEADERS + i)).alias("rank"), "size", "set", "group"))
-        for i in range(LEADERS))).alias("leaders"))
-    leaders = leaders.select("element", F.array_distinct(F.transform("leaders", lambda x: x.dropFields("rank"))).alias("leaders"))
-    met = grouped.join(leaders, "element").select("set", "size", "group", F.explode("leaders").alias("leader"))
-    pairs = met.where("group != leader.group").groupBy(F.col("set").alias("b"), F.col("leader.set").alias("a")).agg(
-        F.count("*").alias("shared"), F.first(_least_shared(F.col("size"), F.col("leader.size"), percent)).alias("least"))
-    best = pairs.where("shared >= least").groupBy("b").agg(F.sort_array(F.collect_list(F.struct("shared", "a")), False).alias("best"))
-    return best.select("b", F.explode(F.slice("best", 1, LEADERS)).alias("best")).select("best.a", "b")
+    largest = lists.groupBy(*keys, group).count().groupBy(*keys).agg(
+        F.max(F.struct("count", group)).alias("top"), F.count("*").alias("groups")).where("groups > 1")
+    mixed = lists.join(largest.select(*keys, F.col(f"top.{group}").alias("top")), keys)
+    outside = mixed.where(F.col(group) != F.col("top")).select(
+        *keys, F.col("set").alias("a"), *(F.col(c).alias(f"a_{c}") for c in [group, *others]))
+    return outside.join(mixed, keys).where((F.col(group) != F.col(f"a_{group}")) & ((F.col(group) == F.col("top")) | (F.col("a") < F.col("set"))))
 
 
 def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -250,35 +332,26 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pe
     signed = written(docs.select(*kept, string, F.xxhash64(string)).mapInArrow(sign, schema), "set-signatures")
     sources = signed.groupBy(F.col("_set").alias("set")).agg(F.min("_text_hash").alias("text_hash"))
     elements = signed.agg(F.sum("n_shingles")).first()[0] or 0
-    first = written(_first_elements(texts.select("text"), elements, percent), "set-elements")
-
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_elements(texts.select("text"), elements))
+    first = written(_first_elements(texts.select("text"), elements, percent, shared), "set-elements")
     lists = first.groupBy("element").count().where("count > 1").select("element")
     first = written(first.join(lists, "element", "left_semi"), "set-elements")
-    links, groups, open_pairs = None, None, None
-    for turn in itertools.count():
-        grouped = first.withColumn("group", F.col("set")) if groups is None else written(
-            first.join(groups, F.col("set") == F.col("node"), "left").select(
-                "element", "set", "size", F.coalesce("component", "set").alias("group")), "set-elements")
-        largest = grouped.groupBy("element", "group").count().groupBy("element").agg(
-            F.max(F.struct("count", "group")).alias("top"), F.sum("count").alias("n"), F.count("*").alias("groups")).where("groups > 1")
-        if groups is not None:
-            before, (open_pairs, rows) = open_pairs, largest.select(
-                F.sum(F.expr("(n - top.count) * n").cast("double")), F.sum("n")).first()
-            if not rows or open_pairs <= OPEN_PAIRS * rows or before and open_pairs > before / 2:
-                break
-        found = _similar_pairs(texts, sources, _pairs_with_leaders(grouped, turn, percent), percent)
-        links = written(found if links is None else links.union(found), "set-links")
-        groups = connected_components(links)
-
-    # in each list, only the sets outside of its largest group still have partners to find
-    mixed = grouped.join(largest.select("element", F.col("top.group").alias("top")), "element")
-    other = mixed.where("group != top").select("element", F.col("set").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group"))
-    once = (F.col("group") == F.col("top")) | (F.col("a") < F.col("set"))
-    pairs = (other.join(mixed, "element").where((F.col("group") != F.col("a_group")) & once)
+
+    compared = written(_compared(texts, sources, _pairs_with_leaders(first), percent, shared), "set-comparisons")
+    families = written(_families(compared), "set-families")
+    links = written(compared.where("similar").select("a", "b").union(_links_to_centres(families, percent)), "set-links")
+    groups = connected_components(links)
+    links = links.union(_links_in_families(families, groups, percent))
+
+    named = first.join(families.select("set", "family"), "set", "left").join(groups, F.col("set") == F.col("node"), "left").select(
+        "element", "set", "size", "own", F.coalesce("family", "set").alias("family"), F.coalesce("component", "set").alias("group"))
+    most = F.least(F.col("size") - F.col("own"), F.col("a_size") - F.col("a_own"))
+    pairs = (_across(written(named, "set-elements"), ["element"], "family", ["size", "own", "group"])
+             .where((F.col("group") != F.col("a_group")) & ((100 + percent) * most >= percent * (F.col("size") + F.col("a_size"))))
              .groupBy(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).agg(
                  F.count("*").alias("shared"), F.first(_least_shared(F.col("size"), F.col("a_size"), percent)).alias("least"))
              .where("shared >= least").select("a", "b"))
-    groups = connected_components(links.union(_similar_pairs(texts, sources, pairs, percent)))
+    groups = connected_components(links.union(_compared(texts, sources, pairs, percent, shared).where("similar").select("a", "b")))
 
     groups = groups.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
     named = signed.join(groups, F.col("_set") == F.col("_node"), "left").withColumn("_group", F.when(

@@ -91,6 +91,24 @@ def test_similar_sets_equal_all_pairs(spark):
             texts.append(" ".join(copy))
     passage = _text(rng, "aa", 60)
     texts += [f"{passage} {_text(rng, 'bb', 60)}" for _ in range(40)]
+    _expect_all_links(spark, texts)
+
+
+def test_copies_of_copies_are_linked_through_what_they_share(spark):
+    rng = random.Random(9)
+    texts = [_text(rng, "bb", 120)]
+    for _ in range(160):  # edits and cuts pile up, so that many texts are far from the first
+        words = rng.choice(texts).split()
+        for _ in range(rng.randint(0, 4)):
+            words[rng.randrange(len(words))] = _text(rng, "cc", 1)
+        if rng.random() < 0.2:
+            start = rng.randrange(len(words))
+            del words[start:start + rng.randint(1, 15)]
+        texts.append(" ".join(words))
+    _expect_all_links(spark, texts)
+
+
+def _expect_all_links(spark, texts):
     sets = []
     for t in texts:
         w = (t or "").lower().split()
@@ -104,7 +122,10 @@ def test_similar_sets_equal_all_pairs(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = similar_sets.join_similar(df).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), g) for s, g in zip(sets, group)]
-    assert similar_sets.join_similar(df.limit(0)).count() == 0
+
+
+def test_no_texts_have_no_links(spark):
+    assert similar_sets.join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_edited_passages_are_found_and_clean_texts_left_alone(spark):
