@@ -286,15 +286,16 @@ def _links_in_families(families: DataFrame, groups: DataFrame, percent: int) ->
     ).otherwise(F.col("excess") <= F.col("most_of_all"))).select("family", "set", "reach")
     pairs = _across(lists.join(able, ["family", "set"]), ["family", "element"], "group", ["excess", "reach"]).where(
         "excess <= a_reach and a_excess <= reach")
-    return pairs.groupBy("a", "set", "a_excess", "excess").agg(F.count("*").alias("shared")).where(
-        2 * (100 + percent) * F.col("shared") >= F.col("a_excess") + F.col("excess")).select("a", F.col("set").alias("b"))
+    return pairs.groupBy(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).agg(
+        F.count("*").alias("shared"), F.first(F.col("a_excess") + F.col("excess")).alias("excess")).where(
+            2 * (100 + percent) * F.col("shared") >= F.col("excess")).select("a", "b")
 
 
 def _across(lists: DataFrame, keys: list[str], group: str, others: list[str]) -> DataFrame:
     """Pairs of sets in a list that belong to different groups; lists of one group are skipped.
 
-    Only sets outside of a list's largest group look for partners. The pair's first set is ``a``,
-    its columns start with ``a_``.
+    Only sets outside of a list's largest group look for partners. The one that looks is ``a``, its
+    columns start with ``a_``; in another list the same two may stand the other way round.
     """
     largest = lists.groupBy(*keys, group).count().groupBy(*keys).agg(
         F.max(F.struct("count", group)).alias("top"), F.count("*").alias("groups")).where("groups > 1")
