@@ -39,6 +39,20 @@ def previous_row(df: DataFrame, keys: Sequence[str], time: str, tiebreak: str,
     return out.drop("_b", "_from_before")
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str,
+                  block_bits: int = 12) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
+
+    ``order`` is a long column without nulls that differs between the rows of a key.
+    """
+    rows = df.withColumn("_b", F.shiftright(order, block_bits))
+    sums = rows.groupBy(*keys, "_b").agg(F.sum(value).alias("_sum"))
+    before = sums.select(*keys, "_b", (
+        F.sum("_sum").over(Window.partitionBy(*keys).orderBy("_b")) - F.col("_sum")).alias("_before"))
+    in_block = F.sum(value).over(Window.partitionBy(*keys, "_b").orderBy(order))
+    return rows.join(before, [*keys, "_b"]).withColumn(name, F.col("_before") + in_block).drop("_b", "_before")
+
+
 def running_max_before(df: DataFrame, groups: Sequence[str], order: str, value: str,
                        block_bits: int = 20) -> DataFrame:
     """Add ``_max_before``: the largest ``value`` among earlier rows of the group.

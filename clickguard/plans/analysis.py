@@ -10,7 +10,7 @@ from clickguard.functions.events import (calendar_minute_start, event_time, is_t
                                          minute_of_hour, utc_day)
 from clickguard.operators import attribution as A
 from clickguard.operators import profiling as P
-from clickguard.operators import summaries
+from clickguard.operators import delays, summaries
 from clickguard.operators import windows as W
 from clickguard.session import new_run_folder
 from clickguard.sources.tables import read_table
@@ -53,6 +53,17 @@ def flag_unclicked(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.flag_unclicked(d, c)
 
 
+def click_delay_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike everyone else's the time from display to click is, per address and per user.
+
+    Robots that stay below the rate and frequency thresholds still click after unusual delays.
+    """
+    ev = _events(spark, data_dir)
+    return delays.delay_deviation(delays.click_delays(
+        ev.where("eventType = 'display'").select("impressionId", "timestamp"),
+        ev.where("eventType = 'click'").select("impressionId", "timestamp", "ip", "uid")))
+
+
 def exclude_blocked_uids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived events without those of block-listed users (exact match)."""
     return A.exclude_keys(_events(spark, data_dir), read_table(spark, data_dir, "blocked_uids"))
