@@ -9,6 +9,10 @@ from a string, so it stays inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +29,31 @@ PAYLOAD_FIELDS = {
 _SQL_TYPE = {"STRING": "string", "BIGINT": "bigint"}
 
 
-def _field_ok(obj: Column, name: str, vtype: str) -> Column:
-    value = F.variant_get(obj, f"$.{name}", "variant")
-    kind = F.schema_of_variant(value)
-    return value.isNotNull() & ((kind == F.lit("VOID")) | (kind == F.lit(vtype)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it.
+
+    Spark repeats an expression wherever its name stands, so nested uses would parse a text many times.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _whole_value(array: Column) -> Column:
+    """The first element of a parsed array, if only the end mark follows it."""
+    alone = F.try_variant_get(array, "$[1]", "string").eqNullSafe("#end") & F.try_variant_get(array, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
+
+
+def _unwrapped(obj: Column) -> Column:
+    inner = F.variant_get(obj, "$.value", "variant")
+    return F.when(F.schema_of_variant(inner).startswith("OBJECT"), inner).otherwise(obj)
+
+
+def _typed(values: Column) -> Column:
+    """``ok`` and the typed fields of a struct that holds each field as a variant, null where it is missing."""
+    kinds = [F.schema_of_variant(values[name]).isin("VOID", kind) for name, kind in PAYLOAD_FIELDS.items()]
+    ok = reduce(and_, [F.coalesce(kind, F.lit(False)) for kind in kinds])
+    return _once(ok, lambda valid: F.struct(valid.alias("ok"), *[
+        F.when(valid, F.variant_get(values[n], "$", _SQL_TYPE[PAYLOAD_FIELDS[n]])).alias(n) for n in WIRE_FIELDS]))
 
 
 def decode_payload(text: str | Column, unwrap_value: bool = False) -> Column:
@@ -41,16 +66,8 @@ def decode_payload(text: str | Column, unwrap_value: bool = False) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     # The parser stops at the end of the first value. As the first element of an array that ends in
     # a mark, the text must be one whole value for the mark to come second and last.
-    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
-    alone = F.try_variant_get(array, "$[1]", "string").eqNullSafe("#end") & F.try_variant_get(array, "$[2]", "variant").isNull()
-    parsed = F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
+    parsed = _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]'))), _whole_value)
     if unwrap_value:
-        inner = F.variant_get(parsed, "$.value", "variant")
-        parsed = F.when(F.schema_of_variant(inner).startswith("OBJECT"), inner).otherwise(parsed)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    ok = is_object
-    for name, vtype in PAYLOAD_FIELDS.items():
-        ok = ok & F.coalesce(_field_ok(parsed, name, vtype), F.lit(False))
-    fields = [F.when(ok, F.variant_get(parsed, f"$.{n}", _SQL_TYPE[PAYLOAD_FIELDS[n]])).alias(n)
-              for n in WIRE_FIELDS]
-    return F.struct(ok.alias("ok"), *fields)
+        parsed = _once(parsed, _unwrapped)
+    values = _once(parsed, lambda obj: F.struct(*[F.variant_get(obj, f"$.{n}", "variant").alias(n) for n in WIRE_FIELDS]))
+    return _once(values, _typed)

@@ -55,8 +55,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     value that is not UTF-8 is a reject; ``raw`` shows its broken bytes as U+FFFD.
     """
     text = F.col("value").cast("string")
-    decoded = (records.withColumn("raw", F.make_valid_utf8(text))
-               .withColumn("_p", decode_payload(F.when(F.is_valid_utf8(text), text))))
+    # Exploded, the payload is decoded before any filter on its fields, and not once more in the filter.
+    payload = F.explode(F.array(decode_payload(F.when(F.is_valid_utf8(text), text))))
+    decoded = records.withColumn("raw", F.make_valid_utf8(text)).withColumn("_p", payload)
     return decoded.select(
         *[c for c in records.columns if c != "value"],
         F.when(F.col("_p.ok"), F.lit("ok")).otherwise(F.lit("reject")).alias("status"),

@@ -8,7 +8,7 @@ from clickguard.operators.detectors import RAPID_CLICK, Rule, fraud_alerts
 from clickguard.operators.profiling import exact_quantiles
 from clickguard.operators.windows import sliding_counts
 from clickguard.sources.dumps import read_dump_lines, read_dump_text
-from clickguard.sources.records import decode_records, read_record_files, read_topics
+from clickguard.sources.records import decode_records, read_record_files, read_topics, rejects, valid_events
 from clickguard.sources.tables import TOPIC_RECORD_SCHEMA
 from clickguard.streaming import detection, jobs
 from tests.events import events
@@ -85,6 +85,14 @@ def test_values_that_are_not_utf8_are_rejects(spark):
     assert [(r.status, r.uid) for r in decode_records(df).orderBy("kafka_offset").collect()] == [("ok", "u"), ("reject", None), ("reject", None)]
 
 
+def test_a_payload_is_parsed_once(spark, tmp_path):
+    arrive(spark, f"{tmp_path}/in", [record(0, T0, T0)])
+    decoded = decode_records(read_record_files(spark, f"{tmp_path}/in", streaming=False))
+    for rows in (decoded, valid_events(decoded), rejects(decoded)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1
+
+
 def test_line_numbers_run_across_parts_of_a_file(spark, tmp_path):
     texts = {"a.txt": [f"line {i}" + "x" * (i % 90) for i in range(3000)], "b/c.txt": ["", "é\rx", ""]}
     (tmp_path / "in" / "b").mkdir(parents=True)
