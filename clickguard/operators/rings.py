@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.operators.components import connected_components
+from clickguard.session import new_run_folder
 
 
 def is_identity(name: str) -> Column:
@@ -21,9 +22,14 @@ def rings(events: DataFrame, seq: str = "seq") -> DataFrame:
     the same ``seq`` are one event. ``ring`` is the smallest ``seq`` among the ring's events.
     Each user is named by its own smallest ``seq``, which no other user has, and users of one
     address are linked to the smallest of them, so a busy address adds one link for each user.
+    The pairs of user and address are kept as a table, so ``events`` are worked out once.
     """
+    spark = events.sparkSession
     edges = (events.where(is_identity("uid") & is_identity("ip")).select(seq, "uid", "ip").dropDuplicates([seq])
              .groupBy("uid", "ip").agg(F.min(seq).alias("first"), F.count("*").alias("n")))
+    path = new_run_folder(spark, "rings")
+    edges.write.parquet(path)
+    edges = spark.read.schema(edges.schema).parquet(path)
     users = edges.groupBy("uid").agg(F.min("first").alias("user"))
     named = edges.join(users, "uid")
     leaders = named.groupBy("ip").agg(F.min("user").alias("leader"))

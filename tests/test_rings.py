@@ -40,3 +40,12 @@ def test_rings_match_union_find(spark):
     df = events(spark, rows)
     assert sorted(tuple(r) for r in rings(df).collect()) == by_hand(rows)
     assert rings(df.limit(0)).collect() == []
+
+
+def test_events_are_worked_out_once(spark, tmp_path):
+    """The result is built from the stored pairs of user and address and not from the events again."""
+    path = f"{tmp_path}/events"
+    events(spark, [{"uid": "a", "ip": "1"}, {"uid": "b", "ip": "1"}]).write.parquet(path)
+    found = rings(spark.read.parquet(path))
+    assert found.count() == 3
+    assert not [f for f in found.inputFiles() if path in f]
