@@ -9,7 +9,6 @@ from a string, so it stays inside the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -27,33 +26,31 @@ PAYLOAD_FIELDS = {
     "impressionId": "STRING",
 }
 _SQL_TYPE = {"STRING": "string", "BIGINT": "bigint"}
+_FIELDS = ", ".join(f"{name}: variant" for name in WIRE_FIELDS)
+_VALUES = f"array<struct<{_FIELDS}, value: struct<{_FIELDS}>, `#end`: variant>>"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` names it.
-
-    Spark repeats an expression wherever its name stands, so nested uses would parse a text many times.
-    """
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def _whole_value(array: Column) -> Column:
-    """The first element of a parsed array, if only the end mark follows it."""
-    alone = F.try_variant_get(array, "$[1]", "string").eqNullSafe("#end") & F.try_variant_get(array, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
-
+def parse_payload(text: Column) -> Column:
+    """JSON text as an array for ``typed_payload``: its value, with each field as a variant, and an end mark."""
+    # The parser stops at the end of the first value. As the first element of an array that ends in
+    # a mark, the text must be one whole value for the mark to come second and last.
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"#end":0}]'))), "$", _VALUES)
 
-def _unwrapped(obj: Column) -> Column:
-    inner = F.variant_get(obj, "$.value", "variant")
-    return F.when(F.schema_of_variant(inner).startswith("OBJECT"), inner).otherwise(obj)
 
+def typed_payload(parsed: Column, unwrap_value: bool = False) -> Column:
+    """``struct<ok boolean, eventType, uid, timestamp, ip, impressionId>`` of a parsed payload.
 
-def _typed(values: Column) -> Column:
-    """``ok`` and the typed fields of a struct that holds each field as a variant, null where it is missing."""
+    It names ``parsed`` many times, and Spark repeats an expression wherever its name stands:
+    pass a column that is already computed.
+    """
+    whole = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))["#end"].isNotNull()
+    first = F.get(parsed, F.lit(0))
+    inner = first["value"]
+    values = {name: F.when(inner.isNotNull(), inner[name]).otherwise(first[name]) if unwrap_value else first[name] for name in WIRE_FIELDS}
     kinds = [F.schema_of_variant(values[name]).isin("VOID", kind) for name, kind in PAYLOAD_FIELDS.items()]
-    ok = reduce(and_, [F.coalesce(kind, F.lit(False)) for kind in kinds])
-    return _once(ok, lambda valid: F.struct(valid.alias("ok"), *[
-        F.when(valid, F.variant_get(values[n], "$", _SQL_TYPE[PAYLOAD_FIELDS[n]])).alias(n) for n in WIRE_FIELDS]))
+    ok = F.coalesce(reduce(and_, kinds, whole), F.lit(False))
+    return F.struct(ok.alias("ok"), *[
+        F.when(ok, F.try_variant_get(values[name], "$", _SQL_TYPE[PAYLOAD_FIELDS[name]])).alias(name) for name in WIRE_FIELDS])
 
 
 def decode_payload(text: str | Column, unwrap_value: bool = False) -> Column:
@@ -61,13 +58,8 @@ def decode_payload(text: str | Column, unwrap_value: bool = False) -> Column:
 
     With ``unwrap_value`` an object whose field ``value`` is itself an object
     is read from that inner object (the enveloped dump format). For invalid
-    text ``ok`` is false and every field is null.
+    text ``ok`` is false and every field is null. For many rows, ``typed_payload``
+    on a column of ``parse_payload`` is faster.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    # The parser stops at the end of the first value. As the first element of an array that ends in
-    # a mark, the text must be one whole value for the mark to come second and last.
-    parsed = _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]'))), _whole_value)
-    if unwrap_value:
-        parsed = _once(parsed, _unwrapped)
-    values = _once(parsed, lambda obj: F.struct(*[F.variant_get(obj, f"$.{n}", "variant").alias(n) for n in WIRE_FIELDS]))
-    return _once(values, _typed)
+    parsed = parse_payload(F.col(text) if isinstance(text, str) else text)
+    return F.element_at(F.transform(F.array(parsed), lambda value: typed_payload(value, unwrap_value)), 1)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.events import WIRE_FIELDS
-from clickguard.functions.payload import decode_payload
+from clickguard.functions.payload import parse_payload, typed_payload
 
 # A row's fields by position, and the whole row if it has more or fewer.
 _CSV_ROW = ", ".join(f"_{i} string" for i in range(len(WIRE_FIELDS))) + ", _bad string"
@@ -67,7 +67,8 @@ def _status(ok: Column) -> Column:
 def scan_json_lines(lines: DataFrame) -> DataFrame:
     """Typed events from JSON-lines dumps; flat or wrapped is decided per line."""
     rows = lines.where(F.col("file_name").endswith(".jsonl") & (F.trim(F.col("line")) != ""))
-    decoded = rows.withColumn("_p", decode_payload(F.col("line"), unwrap_value=True))
+    parsed = rows.withColumn("_v", F.explode(F.array(parse_payload(F.col("line")))))
+    decoded = parsed.withColumn("_p", typed_payload(F.col("_v"), unwrap_value=True))
     return decoded.select("file_name", "line_no", _status(F.col("_p.ok")).alias("status"),
                           *[F.col(f"_p.{f}").alias(f) for f in WIRE_FIELDS])
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.functions.events import WIRE_FIELDS
-from clickguard.functions.payload import decode_payload
+from clickguard.functions.payload import parse_payload, typed_payload
 from clickguard.sources.tables import TOPIC_RECORD_SCHEMA
 
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset")
@@ -55,9 +55,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     value that is not UTF-8 is a reject; ``raw`` shows its broken bytes as U+FFFD.
     """
     text = F.col("value").cast("string")
-    # Exploded, the payload is decoded before any filter on its fields, and not once more in the filter.
-    payload = F.explode(F.array(decode_payload(F.when(F.is_valid_utf8(text), text))))
-    decoded = records.withColumn("raw", F.make_valid_utf8(text)).withColumn("_p", payload)
+    # Exploded, the payload is parsed before any filter on its fields, and not once more in the filter.
+    parsed = F.explode(F.array(parse_payload(F.when(F.is_valid_utf8(text), text))))
+    decoded = records.withColumn("_v", parsed).withColumn("raw", F.make_valid_utf8(text)).withColumn("_p", typed_payload(F.col("_v")))
     return decoded.select(
         *[c for c in records.columns if c != "value"],
         F.when(F.col("_p.ok"), F.lit("ok")).otherwise(F.lit("reject")).alias("status"),

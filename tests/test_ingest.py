@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickguard.functions.payload import decode_payload
 from clickguard.plans import ingest
 from clickguard.sources.dumps import read_dump_lines, scan_csv_lines, scan_json_lines
-from clickguard.sources.records import decode_records, reject_counts
+from clickguard.sources.records import decode_records, reject_counts, valid_events
 
 FIELDS = ["eventType", "uid", "timestamp", "ip", "impressionId"]
 
@@ -45,6 +45,14 @@ def test_payload_types(spark):
     assert got == [True, False, False, False, False, False, False, False]
 
 
+def test_payloads_are_parsed_once_by_compiled_code(spark, sf001, capsys):
+    """Spark interprets lambda functions row by row, which takes longer than the parser itself."""
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    valid_events(decode_records(records)).where("timestamp IS NOT NULL").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson") == 1 and "lambda" not in plan
+
+
 def _python_csv(lines):
     """Reference CSV reading with the standard library, header per file."""
     out = {}
