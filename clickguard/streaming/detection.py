@@ -86,12 +86,8 @@ def start_prompt_alerts(records: DataFrame, output: str, checkpoint: str, rules:
     schema = events.schema
 
     def process(batch_events: DataFrame, batch: int) -> None:
-        batch_events = batch_events.persist()
-        try:
-            file_rows(batch_events, f"{output}/events", batch)
-            first, last = batch_events.agg(F.min("second"), F.max("second")).first()
-        finally:
-            batch_events.unpersist()
+        span = file_rows(batch_events, f"{output}/events", batch, first=F.min("second"), last=F.max("second"))
+        first, last = span["first"], span["last"]
         if first is not None:
             known = filed_rows(batch_events.sparkSession, f"{output}/events", schema, first - reach - 1, last)
             known = known.where(F.col("batch") <= batch).withColumn("_us", F.unix_micros("record_ts"))

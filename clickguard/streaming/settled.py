@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,12 +29,17 @@ FILED_S = 30 * 86400
 Handler = Callable[[DataFrame, "int | None", int, int], None]
 
 
-def file_rows(rows: DataFrame, path: str, batch: int) -> None:
-    """Write rows under the hour of ``second``, replacing those of an earlier attempt at the batch."""
+def file_rows(rows: DataFrame, path: str, batch: int, **found: Column) -> dict:
+    """Write rows under the hour of ``second``, replacing those of an earlier attempt at the batch.
+
+    Returns the aggregates ``found`` over them, which the write computes on its way, so that rows are read once.
+    """
+    seen = Observation()
     near = F.abs(F.col("second").cast("double") - F.col("arrival_s")) < FILED_S
     hour = F.when(near, F.floor(F.col("second") / HOUR_S).cast("string")).otherwise("other")
-    (rows.withColumn("hour", hour).withColumn("batch", F.lit(batch)).write.mode("overwrite")
+    (rows.observe(seen, *[value.alias(name) for name, value in found.items()]).withColumn("hour", hour).withColumn("batch", F.lit(batch)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(path))
+    return seen.get
 
 
 def filed_rows(spark: SparkSession, path: str, schema: T.StructType, low: int | None, high: int) -> DataFrame:
@@ -64,12 +69,8 @@ def start_settled(rows: DataFrame, output: str, checkpoint: str, handle: Handler
 
     def process(batch_rows: DataFrame, batch: int) -> None:
         spark = batch_rows.sparkSession
-        batch_rows = batch_rows.persist()
-        try:
-            file_rows(batch_rows, f"{output}/events", batch)
-            newest = batch_rows.where(F.col("second") <= F.col("arrival_s") + AHEAD_S).agg(F.max("second")).first()[0]
-        finally:
-            batch_rows.unpersist()
+        in_time = F.when(F.col("second") <= F.col("arrival_s") + AHEAD_S, F.col("second"))
+        newest = file_rows(batch_rows, f"{output}/events", batch, newest=F.max(in_time))["newest"]
         settled = spark.read.schema("settled long").parquet(f"{output}/settled/batch={batch - 1}").first()[0] if batch else None
         until = settled if newest is None else max(newest - delay_s, newest - delay_s if settled is None else settled)
         if until is not None and until != settled:

@@ -11,6 +11,7 @@ from clickguard.sources.dumps import read_dump_lines, read_dump_text
 from clickguard.sources.records import decode_records, read_record_files, read_topics, rejects, valid_events
 from clickguard.sources.tables import TOPIC_RECORD_SCHEMA
 from clickguard.streaming import detection, jobs
+from clickguard.streaming.settled import file_rows, filed_rows
 from tests.events import events
 
 T0 = 1780272000
@@ -58,6 +59,23 @@ def test_exact_alerts_wait_for_late_events(spark, tmp_path):
     assert len(lines) == 2 and all(r.value.startswith("Alert : {") for r in lines)
 
 
+def test_filed_rows_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    rows = spark.sparkContext.parallelize([(T0, T0), (T0 + 7200, T0 + 7200)], 2).mapPartitions(count)
+    rows = spark.createDataFrame(rows, "second long, arrival_s long")
+    span = {"first": F.min("second"), "last": F.max("second")}
+    assert file_rows(rows, f"{tmp_path}/events", 0, **span) == {"first": T0, "last": T0 + 7200}
+    assert computed.value == 2
+    assert file_rows(rows.where("second < 0"), f"{tmp_path}/events", 1, **span) == {"first": None, "last": None}
+    assert filed_rows(spark, f"{tmp_path}/events", rows.schema, None, T0 + 7200).count() == 2
+
+
 def test_horizon_and_thresholds_are_settings(spark, tmp_path):
     wave = [*(record(i, T0 + i, T0 + i, kind="display") for i in range(3)), record(3, T0 + 3, T0 + 3), record(4, T0 + 90, T0 + 90)]
     rule = Rule("short_ctr", horizon_s=60, min_displays=3, max_rate=0.3)
