@@ -31,13 +31,22 @@ def store_load(rows: DataFrame, store: str, load_day: dt.date) -> None:
      .option("partitionOverwriteMode", "static").partitionBy("hour").parquet(f"{store}/events/load_day={load_day}"))
 
 
+def filed_hours(spark: SparkSession, store: str, load_day: dt.date) -> set[int]:
+    """The hours under which a load's events are filed, from the names of their folders."""
+    load = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/events/load_day={load_day}")
+    fs = load.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(load)] if fs.exists(load) else []
+    return {int(name.removeprefix("hour=")) for name in names if name.startswith("hour=")}
+
+
 def affected_events(spark: SparkSession, store: str, load_day: dt.date) -> tuple[DataFrame, list[int]]:
     """The stored events that the load can affect or that count towards those, and the hours that it affects."""
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in AD_EVENTS_SCHEMA)
     events = spark.read.schema(f"{fields}, load_day date, hour int").parquet(f"{store}/events")
-    later = F.explode(F.array(*[hour_of(F.try_add("timestamp", F.lit(3600 * n))) for n in REACH]))
-    new = events.where(F.col("load_day") == F.lit(load_day)).select(later.alias("hour")).distinct()
-    hours = sorted(r.hour for r in new.collect() if r.hour is not None)
+    first, last = FIRST_S // 3600, LAST_S // 3600
+    # The latest of the undated events before the first hour can affect the hours after it.
+    filed = [first - 1 if h == UNDATED else h for h in filed_hours(spark, store, load_day)]
+    hours = sorted({h + n if first <= h + n <= last else UNDATED for h in filed for n in REACH})
     read = sorted({h - n for h in hours for n in REACH if h != UNDATED} | {UNDATED})
     return events.where((F.col("load_day") <= F.lit(load_day)) & F.col("hour").isin(read)), hours
 

@@ -63,3 +63,27 @@ def test_a_load_reads_only_the_hours_it_affects(spark, sf0001, tmp_path):
     assert "hour#" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
     read = {r.hour for r in needed.select("hour").distinct().collect()}
     assert first in read and read <= {daily.UNDATED, *range(first - 2, first + 3)}
+
+
+def test_the_hours_of_a_load_are_known_without_reading_its_events(spark, tmp_path):
+    day = dt.date(2026, 6, 1)
+    daily.store_load(events(spark, [{"seq": 1, "timestamp": 7200}, {"seq": 2, "timestamp": 1780444800}, {"seq": 3}]), str(tmp_path), day)
+    spark.sparkContext.setJobGroup("affected hours", "affected hours")
+    try:
+        _, hours = daily.affected_events(spark, str(tmp_path), day)
+        _, none = daily.affected_events(spark, str(tmp_path), dt.date(2026, 6, 2))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    first, known = daily.FIRST_S // 3600, 1780444800 // 3600
+    assert hours == [daily.UNDATED, first, first + 1, known, known + 1, known + 2] and none == []
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("affected hours")) == []
+
+
+@pytest.mark.parametrize("early,late", [(daily.FIRST_S - 1, daily.FIRST_S), (daily.LAST_S, daily.LAST_S + 1)])
+def test_a_late_event_counts_across_the_limits_of_dated_hours(spark, tmp_path, early, late):
+    # made up for the test: the first of two quick clicks arrives a day after the second
+    for number, time in enumerate((late, early), 1):
+        daily.store_load(events(spark, [{"seq": number, "timestamp": time, "eventType": "click", "uid": "u"}]), str(tmp_path), dt.date(2026, 6, number))
+        daily.replay_load(spark, str(tmp_path), dt.date(2026, 6, number))
+    found = daily.changes(spark, str(tmp_path)).select("load_day", "seq", "change").collect()
+    assert list(map(tuple, found)) == [(dt.date(2026, 6, 2), 1, "added")]
