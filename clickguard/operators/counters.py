ctr_threshold_sweep: sort each event once and share it among the horizons

Symptom: With little memory, the sweep spilled about ten times its input to disk.
Evidence: It shuffled every event once per horizon as well as per key type, and the running counters sorted the events for their join and again for the rank within a second. Over 1.6 million events (0.06 GB) on 8 cores with 1 GB of memory, 602 MB were spilled.
Fix: The counters rank the events before the join, which then finds them in its order. Only the counts per key and second are kept for each horizon, and the events meet them all in one join.
Effect: at 1 GB of input CPU 1217 -> 845 s, shuffle 8.87 -> 6.84 GB, spill 0.70 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 6367 -> 4202 s, shuffle 53.07 -> 40.15 GB, spill 4.37 -> 1.10 GB, read 2.38 -> 2.38 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 1342 -> 805 MB; with hot keys, at 1 GB of input CPU 1189 -> 794 s, shuffle 7.81 -> 5.97 GB, spill 0.70 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -16,8 +16,8 @@ the event's time, the work is split instead:
 1. per (key, time) counts, combined map-side before they move: a small table
    bounded by the distinct times of a key, on which the range frame and the
    run prefix sums are computed;
-2. a join of the events to that table on (key, time) and a rank within each
-   (key, time) group, which share the events' only shuffle.
+2. a rank of the events within each (key, time) group and a join to that table
+   on (key, time), which share the events' only shuffle and sort.
 
 Only the small per-(key, time) table is ever grouped by key alone; the wide
 event rows cross the network once.
@@ -31,14 +31,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def expiring_counters(df: DataFrame, keys: Sequence[str], time: str, horizon: int | Mapping | None,
+def expiring_counters(df: DataFrame, keys: Sequence[str], time: str, horizon: int | Mapping | Sequence[int] | None,
                       order: Sequence[str], display: str | None = None,
                       wanted: Column | None = None) -> DataFrame:
     """Add ``reset_no``, ``n``, ``displays`` and ``clicks`` to every row.
 
     ``keys`` are the grouping columns, ``time`` a non-null integral column in
     whole units, ``horizon`` the expiry in those units (``None`` never
-    expires; a mapping gives each value of the first key its own), ``order``
+    expires; a mapping gives each value of the first key its own; with a
+    sequence every row is returned once for each, named in ``horizon``), ``order``
     the tie-break columns within one time and ``display`` a boolean column
     marking displays (without it displays and clicks are 0 and ``n``). Rows
     whose keys or time are null must be removed by the caller. With ``wanted``
@@ -54,21 +55,29 @@ def expiring_counters(df: DataFrame, keys: Sequence[str], time: str, horizon: in
     per_time = rows.groupBy(*keys, time).agg(
         F.count(F.lit(1)).alias("_cnt"), F.sum("_disp").alias("_dcnt"),
         F.count_if(known).alias("_known"), F.sum(F.when(known, F.col("_disp")).otherwise(0)).alias("_dknown"))
-    per_time = per_time.withColumn("reset_no", _older(keys, time, horizon))
-    earlier_in_run = (Window.partitionBy(*keys, "reset_no").orderBy(time)
+    counted = keys
+    if isinstance(horizon, Sequence):
+        # Only these counts are kept for each horizon; the rows meet them all in one join.
+        per_time = per_time.withColumn("horizon", F.explode(F.array(*map(F.lit, horizon))))
+        counted, horizon = ["horizon", *keys], {h: h for h in horizon}
+    per_time = per_time.withColumn("reset_no", _older(counted, time, horizon))
+    earlier_in_run = (Window.partitionBy(*counted, "reset_no").orderBy(time)
                       .rowsBetween(Window.unboundedPreceding, -1))
     per_time = per_time.select(
-        *keys, time, "reset_no",
+        *counted, time, "reset_no",
         (F.coalesce(F.sum("_cnt").over(earlier_in_run), F.lit(0)) + F.col("_known")).alias("_n0"),
         (F.coalesce(F.sum("_dcnt").over(earlier_in_run), F.lit(0)) + F.col("_dknown")).alias("_d0"))
 
+    # Ranked before the join, the rows are in its order already and are not sorted again.
     same_time = Window.partitionBy(*keys, time).orderBy(*order)
-    out = (rows if wanted is None else rows.where(wanted)).join(per_time, [*keys, time])
-    out = (out.withColumn("n", F.col("_n0") + F.row_number().over(same_time))
-              .withColumn("displays", F.col("_d0") + F.sum("_disp").over(
-                  same_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("clicks", F.col("n") - F.col("displays")))
-    return out.drop("_disp", "_n0", "_d0")
+    ranked = (rows if wanted is None else rows.where(wanted)).select(
+        "*", F.row_number().over(same_time).alias("_n"),
+        F.sum("_disp").over(same_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_d"))
+    out = (ranked.join(per_time, [*keys, time])
+           .withColumn("n", F.col("_n0") + F.col("_n"))
+           .withColumn("displays", F.col("_d0") + F.col("_d"))
+           .withColumn("clicks", F.col("n") - F.col("displays")))
+    return out.drop("_disp", "_n0", "_d0", "_n", "_d")
 
 
 def _older(keys: Sequence[str], time: str, horizon: int | Mapping | None) -> Column:

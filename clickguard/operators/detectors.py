@@ -134,13 +134,12 @@ def ctr_threshold_sweep(events: DataFrame, horizons_s: Sequence[int] = (60, CTR_
     The counters depend on the horizon alone, so all settings share them. A
     setting under which nothing alerts has a row of zeros.
     """
-    counters = F.array(*[F.struct(F.lit(k).alias("key_type"), F.lit(h).alias("horizon_s"), F.col(k).cast("string").alias("key"))
-                         for k in key_types for h in horizons_s])
+    counters = F.array(*[F.struct(F.lit(k).alias("key_type"), F.col(k).cast("string").alias("key")) for k in key_types])
     rows = (events.where(F.col("timestamp").isNotNull())
             .select("seq", "timestamp", is_type("display").alias("_is_display"), F.explode(counters).alias("_c"))
             .where(F.col("_c.key").isNotNull())
-            .select("seq", "_c.key_type", "_c.horizon_s", "_c.key", "_is_display", "timestamp"))
-    counted = expiring_counters(rows, ["horizon_s", "key_type", "key"], "timestamp", {h: h for h in horizons_s}, ["seq"], "_is_display")
+            .select("seq", "_c.key_type", "_c.key", "_is_display", "timestamp"))
+    counted = expiring_counters(rows, ["key_type", "key"], "timestamp", horizons_s, ["seq"], "_is_display").withColumnRenamed("horizon", "horizon_s")
     limits = F.array(*[F.struct(F.lit(d).alias("min_displays"), F.lit(r).alias("rate_pct")) for d in min_displays for r in rates_pct])
     setting = ["key_type", "horizon_s", "min_displays", "rate_pct"]
     hits = (counted.where(F.col("displays") >= min(min_displays)).select("*", F.inline(limits))

@@ -95,6 +95,34 @@ def test_never_expiring_counters(spark):
         assert r["displays"] == r["seq"] // 2 + 1
 
 
+def test_several_horizons_equal_one_at_a_time(spark):
+    rnd = random.Random(4)
+    rows = [(seq, rnd.choice(["hot", "hot", "a", "b"]), rnd.randint(0, 300), rnd.choice([True, False, None])) for seq in range(1000)]
+    df = spark.createDataFrame(rows + rows[:50], "seq long, key string, t long, display boolean")
+    columns = ["seq", "t", "reset_no", "n", "displays", "clicks"]
+    together = counters.expiring_counters(df, ["key"], "t", [5, 60], ["seq"], "display")
+    for horizon in (5, 60):
+        alone = counters.expiring_counters(df, ["key"], "t", horizon, ["seq"], "display")
+        found = together.where(F.col("horizon") == horizon)
+        assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, alone.select(columns).collect()))
+
+
+def test_events_are_sorted_once_for_rank_and_join(spark):
+    df = spark.createDataFrame([(1, "k", 0, True)], "seq long, key string, t long, display boolean")
+    counted = counters.expiring_counters(df.hint("merge"), ["key"], "t", 60, ["seq"], "display")
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("row_number()")  # the plan is printed from its last step
+
+
+def test_threshold_sweep_skips_null_keys_and_counts_repeated_events(spark):
+    # made up for the test: ten displays and two clicks at once, with a null address, and one event without a time
+    rows = [{"seq": n, "eventType": "display" if n < 10 else "click", "uid": "u", "timestamp": 5} for n in range(12)]
+    sweep = D.ctr_threshold_sweep(events(spark, rows + rows[-1:] + [{"seq": 12, "eventType": "click", "uid": "u"}]))
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in sweep.collect()}
+    assert len(found) == 24
+    assert {k: v for k, v in found.items() if v != (0, 0)} == {("uid", h, 10, 10): (2, 1) for h in (60, 3600)} | {("uid", h, 10, 20): (1, 1) for h in (60, 3600)}
+
+
 def test_gap_rule_differs_from_timer_rule(spark):
     df = clicks_at(spark, [0, 1, 2, 3, 4])
     assert positions(D.rapid_click_gap_alerts(df, "uid", 2)) == [2, 3, 4, 5]
